@@ -132,14 +132,42 @@ def heavy_zone_pairs(trips: DataFrame, k: int = 20, counters: int = 400) -> Data
     )
 
 
-def stratified_sample(df: DataFrame, fraction: float, seed: int, id_cols: list[str]) -> DataFrame:
-    """Bernoulli sample where each row's draw is a hash of its identity and the seed.
+def _uniform(cols, seed: int):
+    """A pseudo-random number in [0, 1) from a hash of ``cols`` and ``seed``."""
+    h = F.xxhash64(*cols, F.lit(seed))
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
-    Every row has the same chance ``fraction``, strata of n rows get close to
-    n * fraction rows, and the same input, fraction and seed always give the
-    same rows whatever the partitioning.
-    """
-    h = F.xxhash64(*[F.col(c) for c in id_cols], F.lit(seed))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
-    return df.where(u < F.lit(fraction))
 
+def stratified_sample(
+    df: DataFrame, fraction: float, seed: int, id_cols: list[str], strata_cols: list
+) -> DataFrame:
+    """Reproducible sample with close to ``fraction`` of every stratum and one chance for every row.
+
+    Each row gets a hash-based draw u in [0, 1).  A stratum of n rows keeps
+    its k rows with the smallest draws, k being n * fraction rounded up or
+    down at random (so a row's chance is exactly ``fraction``).  Only rows
+    with u below a margin over ``fraction`` are ranked, so the per-stratum
+    window sees about n * fraction rows, not n.  The same input, fraction and
+    seed give the same rows whatever the partitioning.
+    """
+    strata = [F.col(c) if isinstance(c, str) else c for c in strata_cols]
+    names = [f"_s{i}" for i in range(len(strata))]
+    with_s = df.withColumns({n: c for n, c in zip(names, strata)}).withColumn(
+        "_u", _uniform([F.col(c) for c in id_cols], seed)
+    )
+    sizes = with_s.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    target = F.col("_n") * F.lit(fraction)
+    sizes = sizes.withColumn(
+        "_k",
+        (F.floor(target) + (_uniform([F.col(n) for n in names], seed + 1) < target - F.floor(target)).cast("int")),
+    ).withColumn(
+        "_t",
+        F.least(
+            F.lit(1.0),
+            F.lit(fraction) + F.lit(6.0) * F.sqrt(F.lit(fraction * (1 - fraction)) / F.col("_n")) + F.lit(2.0) / F.col("_n"),
+        ),
+    )
+    cands = with_s.join(sizes, [with_s[n].eqNullSafe(sizes[n]) for n in names]).where(F.col("_u") < F.col("_t"))
+    w = Window.partitionBy(*[with_s[n] for n in names]).orderBy(F.col("_u"), *[F.col(c) for c in id_cols])
+    ranked = cands.withColumn("_r", F.row_number().over(w))
+    return ranked.where(F.col("_r") <= F.col("_k")).select(*df.columns)

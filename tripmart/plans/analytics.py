@@ -53,9 +53,10 @@ def approx_top_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_trip_extract(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible 1% sample of clean trips; each trip is drawn with the same chance."""
+    """A reproducible 1% sample of clean trips per feed and pickup date; each trip has the same chance."""
     trips = _t(spark, tables_dir).consolidated()
-    return sketches.stratified_sample(trips, fraction, seed, ["taxi_type", *TRIP_KEY])
+    strata = ["taxi_type", temporal.pickup_date()]
+    return sketches.stratified_sample(trips, fraction, seed, ["taxi_type", *TRIP_KEY], strata)
 
 
 def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
