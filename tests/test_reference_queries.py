@@ -49,13 +49,34 @@ CASES = [
     ("redelivery_corrections", reports.redelivery_corrections, R.REDELIVERY_CORRECTIONS_SQL),
     ("bronze_duplicate_rows", reports.bronze_duplicate_rows, R.BRONZE_DUPLICATE_ROWS_SQL),
     ("invalid_trip_quarantine", jobs.invalid_trip_quarantine, R.INVALID_TRIP_QUARANTINE_SQL),
+    ("monthly_null_drift", reports.monthly_null_drift, R.MONTHLY_NULL_DRIFT_SQL),
+    ("profile_trip_columns", reports.profile_trip_columns, R.PROFILE_TRIP_COLUMNS_SQL),
 ]
 
+# The cleaning and fact queries again on the small tables with nulls, repeated rows and repeated keys.
+ODD_CASES = [c for c in CASES if c[0] in {
+    "clean_yellow", "clean_green", "consolidated_trips", "revenue_fact", "demand_fact", "deduplicated_trips",
+    "tied_deliveries", "audit_row_counts", "redelivery_corrections", "zone_dim_duplicates", "trips_with_zones",
+    "top_pickup_zones_daily", "trip_duration_percentiles_by_borough",
+}]
+
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, sf01, duck01, name, query, sql):
     assert_same_rows(query(spark, sf01), duck01, sql)
 
 
+@pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name, query, sql):
+    import os
+
+    from tests.conftest import duck_for
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows folder next to the scale folders")
+    assert_same_rows(query(spark, odd), duck_for(odd), sql)
+
+
 def test_sorted_extract_is_ordered(spark, sf01, duck01):
     assert_same_rows(reports.sorted_revenue_extract(spark, sf01), duck01, R.SORTED_DAILY_REVENUE_SQL, ordered=True)

@@ -584,3 +584,47 @@ SELECT 'green', ingestion_ts, year, month, count(*),
        count(DISTINCT (VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID))
 FROM green_trips g GROUP BY 2, 3, 4
 """
+
+MONTHLY_NULL_DRIFT_SQL = """
+WITH y AS (
+  UNPIVOT (SELECT year, month, count(*) AS row_count, count(COLUMNS(* EXCLUDE (ingestion_ts, year, month)))
+           FROM yellow_trips GROUP BY year, month)
+  ON COLUMNS(* EXCLUDE (year, month, row_count)) INTO NAME column_name VALUE non_null_count
+), g AS (
+  UNPIVOT (SELECT year, month, count(*) AS row_count, count(COLUMNS(* EXCLUDE (ingestion_ts, year, month)))
+           FROM green_trips GROUP BY year, month)
+  ON COLUMNS(* EXCLUDE (year, month, row_count)) INTO NAME column_name VALUE non_null_count
+)
+SELECT 'yellow' AS taxi_type, year, month, column_name, row_count, non_null_count,
+       1 - non_null_count / row_count AS null_share FROM y
+UNION ALL
+SELECT 'green', year, month, column_name, row_count, non_null_count, 1 - non_null_count / row_count FROM g
+"""
+
+# Numeric (int, bigint, double) columns of each landed trip table, in stored order.
+YELLOW_NUMERIC_COLUMNS = (
+    "VendorID", "passenger_count", "trip_distance", "RatecodeID", "PULocationID", "DOLocationID",
+    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+    "cbd_congestion_fee", "year", "month",
+)
+GREEN_NUMERIC_COLUMNS = (
+    "VendorID", "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+    "improvement_surcharge", "total_amount", "payment_type", "trip_type", "congestion_surcharge",
+    "cbd_congestion_fee", "year", "month",
+)
+
+
+def _profile(table: str, columns) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count({c}) AS count, "
+        f"avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS stddev, "
+        f"min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max FROM {table}"
+        for c in columns
+    )
+
+
+PROFILE_TRIP_COLUMNS_SQL = (
+    _profile("yellow_trips", YELLOW_NUMERIC_COLUMNS) + "\nUNION ALL\n" + _profile("green_trips", GREEN_NUMERIC_COLUMNS)
+)
