@@ -147,3 +147,14 @@ def test_fare_model_beats_the_mean(spark, sf01):
     r = analytics.fare_amount_model(spark, sf01).first()
     assert r.model_rmse < 0.5 * r.baseline_rmse
     assert r.r2 == pytest.approx(1 - r.model_rmse**2 / r.baseline_rmse**2)
+
+
+def test_schema_drift_one_sided_columns(spark, sf001):
+    from tripmart.plans import reports
+
+    rows = reports.schema_drift_report(spark, sf001).collect()
+    conformed = {r.column_name: r.only_in for r in rows if r.layer == "conformed" and r.only_in}
+    assert conformed == {"airport_fee": "yellow", "ehail_fee": "green", "trip_type": "green"}
+    raw = {r.column_name: r for r in rows if r.layer == "raw"}
+    assert raw["tpep_pickup_datetime"].yellow_type == "timestamp_ntz" and raw["tpep_pickup_datetime"].only_in == "yellow"
+    assert raw["VendorID"].in_yellow and raw["VendorID"].in_green and raw["VendorID"].only_in is None

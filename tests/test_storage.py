@@ -78,3 +78,43 @@ def test_layer_jobs_store_what_the_lazy_plan_computes(spark, sf001, scratch):
     before = {tuple(r) for r in run.read("gold_trips").collect()}
     layers.build_gold_trips(spark, {f: run.layout.silver(f) for f in layers.FEEDS}, run.layout.gold_trips)
     assert {tuple(r) for r in run.read("gold_trips").collect()} == before
+
+
+def test_backfill_stops_at_a_missing_file_and_resumes(spark, scratch):
+    """Raw files and ledger are made up for the test."""
+    import pytest
+
+    from tests.fixtures import LOAD1, LOAD2, yellow_row
+    from tripmart.feeds import LEDGER_SCHEMA, YELLOW
+    from tripmart.plans import landing
+    from tripmart.plans.layers import Layout
+
+    root = _folder(scratch, "backfill")
+    raw = spark.createDataFrame(
+        [yellow_row(1, "2025-01-06 10:00:00", "2025-01-06 10:05:00", 1, 2, 1, 1.0, 5.0, 0.0, 5.0, None, 1)],
+        YELLOW.landed_schema,
+    ).drop("ingestion_ts", "year", "month")
+    ledger = spark.createDataFrame(
+        [
+            (1, "yellow", 2025, 1, "yellow_tripdata_2025-01.parquet", LOAD1),
+            (2, "yellow", 2025, 2, "yellow_tripdata_2025-02.parquet", LOAD1.replace(hour=7)),
+            (3, "yellow", 2025, 1, "yellow_tripdata_2025-01.parquet", LOAD2),
+        ],
+        LEDGER_SCHEMA,
+    )
+
+    def path_for(e):
+        return f"{root}/raw/{e.load_id}/{e.file_name}"
+
+    raw.write.parquet(path_for(landing.PlanEntry(1, "yellow", 2025, 1, "yellow_tripdata_2025-01.parquet", "")))
+    raw.union(raw).write.parquet(path_for(landing.PlanEntry(3, "yellow", 2025, 1, "yellow_tripdata_2025-01.parquet", "")))
+    layout = Layout(root)
+    with pytest.raises(FileNotFoundError, match="2/yellow_tripdata_2025-02.parquet"):
+        landing.backfill(spark, ledger, path_for, layout)
+    assert spark.read.parquet(layout.bronze(YELLOW)).count() == 1
+    raw.write.parquet(path_for(landing.PlanEntry(2, "yellow", 2025, 2, "yellow_tripdata_2025-02.parquet", "")))
+    first = {r.load_id: (r.action, r.rows_landed) for r in landing.backfill(spark, ledger, path_for, layout).collect()}
+    assert first == {1: ("skipped", 1), 2: ("landed", 1), 3: ("landed", 2)}
+    again = {r.load_id: r.action for r in landing.backfill(spark, ledger, path_for, layout).collect()}
+    assert set(again.values()) == {"skipped"}
+    assert spark.read.parquet(layout.bronze(YELLOW)).count() == 4
