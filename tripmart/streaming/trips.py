@@ -33,18 +33,14 @@ def landing_stream(
     feed: Feed,
     drop_glob: str,
     ledger: DataFrame,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Raw files arriving under ``drop_glob`` (``.../<load_id>/<file>/...``), stamped from the ledger.
 
     The load id is read from each file's folder; the ledger gives that
     landing's stamp and file period.
     """
-    raw = (
-        spark.readStream.schema(feed.raw_schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(drop_glob)
-    )
+    raw = _file_stream(spark, feed.raw_schema, drop_glob, max_files_per_trigger)
     load_id = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/[^/]+/[^/]+$", 1).cast("bigint")
     tagged = raw.withColumn("load_id", load_id)
     stamps = ledger.select("load_id", "ingestion_ts", "year", "month")
@@ -62,13 +58,18 @@ def start_landing(stream: DataFrame, bronze_path: str, checkpoint: str):
     )
 
 
-def landed_stream(spark: SparkSession, feed: Feed, drop_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_stream(
+    spark: SparkSession, feed: Feed, drop_glob: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Landed rows (raw columns plus stamp and period) arriving as files."""
-    return (
-        spark.readStream.schema(feed.landed_schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(drop_glob)
-    )
+    return _file_stream(spark, feed.landed_schema, drop_glob, max_files_per_trigger)
+
+
+def _file_stream(spark: SparkSession, schema, glob: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(glob)
 
 
 # Latest delivery per trip ------------------------------------------------
@@ -148,9 +149,12 @@ def revenue_sink(feeds_by_name: dict[str, Feed], changelogs: dict[str, str], fac
 
         def write(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            rows = _flatten(batch, feed)
+            rows = _flatten(batch, feed).persist()
             rows.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{changelogs[name]}/batch_id={batch_id}")
-            touched = rows.select("pickup_date").distinct()
+            touched = spark.createDataFrame(
+                [(r.pickup_date,) for r in rows.select("pickup_date").distinct().collect()], "pickup_date date"
+            )
+            rows.unpersist()
             changes = read_changelog(spark, changelogs[name], feed, batch_id)
             in_touched = changes.join(F.broadcast(touched), "pickup_date", "left_semi")
             clean = refine.validate(compact_changelog(in_touched, feed))
