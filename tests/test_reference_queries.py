@@ -51,6 +51,15 @@ CASES = [
     ("invalid_trip_quarantine", jobs.invalid_trip_quarantine, R.INVALID_TRIP_QUARANTINE_SQL),
     ("monthly_null_drift", reports.monthly_null_drift, R.MONTHLY_NULL_DRIFT_SQL),
     ("profile_trip_columns", reports.profile_trip_columns, R.PROFILE_TRIP_COLUMNS_SQL),
+    ("landed_yellow", reports.landed_yellow, R.LANDED_YELLOW_SQL),
+    ("conformed_yellow", reports.conformed_yellow, R.CONFORMED_YELLOW_SQL),
+    ("conformed_green", reports.conformed_green, R.CONFORMED_GREEN_SQL),
+    ("latest_yellow_deliveries", reports.latest_yellow_deliveries, R.LATEST_YELLOW_DELIVERIES_SQL),
+    ("latest_yellow_with_times", reports.latest_yellow_with_times, R.LATEST_YELLOW_WITH_TIMES_SQL),
+    ("pickup_zone_dimension", reports.pickup_zone_dimension, R.PICKUP_ZONE_DIMENSION_SQL),
+    ("hourly_demand_groups", reports.hourly_demand_groups, R.HOURLY_DEMAND_GROUPS_SQL),
+    ("demand_with_pickup_labels", reports.demand_with_pickup_labels, R.DEMAND_WITH_PICKUP_LABELS_SQL),
+    ("trip_calendar", reports.trip_calendar, R.TRIP_CALENDAR_SQL),
 ]
 
 # The cleaning and fact queries again on the small tables with nulls, repeated rows and repeated keys.

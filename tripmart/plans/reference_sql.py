@@ -628,3 +628,65 @@ def _profile(table: str, columns) -> str:
 PROFILE_TRIP_COLUMNS_SQL = (
     _profile("yellow_trips", YELLOW_NUMERIC_COLUMNS) + "\nUNION ALL\n" + _profile("green_trips", GREEN_NUMERIC_COLUMNS)
 )
+
+LANDED_YELLOW_SQL = "SELECT * FROM yellow_trips"
+
+CONFORMED_YELLOW_SQL = CLEAN_TRIPS_CTE + f"""
+SELECT vendor_id, {_utc('pickup_ts', 'dropoff_ts')}, passenger_count, trip_distance, ratecode_id,
+       store_and_fwd_flag, pu_location_id, do_location_id, payment_type, fare_amount, extra,
+       mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+       congestion_surcharge, airport_fee, cbd_congestion_fee, ingestion_ts, year, month,
+       trip_duration_seconds
+FROM yellow_conformed
+"""
+
+CONFORMED_GREEN_SQL = CLEAN_TRIPS_CTE + f"""
+SELECT vendor_id, {_utc('pickup_ts', 'dropoff_ts')}, store_and_fwd_flag, ratecode_id,
+       pu_location_id, do_location_id, passenger_count, trip_distance, fare_amount, extra,
+       mta_tax, tip_amount, ehail_fee, tolls_amount, improvement_surcharge, total_amount,
+       payment_type, trip_type, congestion_surcharge, cbd_congestion_fee, ingestion_ts, year,
+       month, trip_duration_seconds
+FROM green_conformed
+"""
+
+_YELLOW_CONFORMED_COLUMNS = f"""
+SELECT vendor_id, {_utc('pickup_ts', 'dropoff_ts')}, passenger_count, trip_distance, ratecode_id,
+       store_and_fwd_flag, pu_location_id, do_location_id, payment_type, fare_amount, extra,
+       mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+       congestion_surcharge, airport_fee, cbd_congestion_fee, ingestion_ts, year, month,
+       trip_duration_seconds
+"""
+
+LATEST_YELLOW_DELIVERIES_SQL = CLEAN_TRIPS_CTE + _YELLOW_CONFORMED_COLUMNS + "FROM yellow_dedup"
+
+LATEST_YELLOW_WITH_TIMES_SQL = (
+    CLEAN_TRIPS_CTE
+    + _YELLOW_CONFORMED_COLUMNS
+    + "FROM yellow_dedup WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL"
+)
+
+PICKUP_ZONE_DIMENSION_SQL = """
+SELECT CAST(LocationID AS INTEGER) AS pu_location_id, Borough AS pu_borough, Zone AS pu_zone,
+       service_zone AS pu_service_zone
+FROM taxi_zones
+"""
+
+HOURLY_DEMAND_GROUPS_SQL = CLEAN_TRIPS_CTE + """
+SELECT pickup_day, pickup_hour, pickup_weekday_iso, taxi_type, pu_location_id, do_location_id,
+       trip_count, total_trip_distance, total_trip_duration, total_passenger_count
+FROM demand_groups
+"""
+
+DEMAND_WITH_PICKUP_LABELS_SQL = CLEAN_TRIPS_CTE + """
+SELECT d.pu_location_id, d.pickup_day, d.pickup_hour, d.pickup_weekday_iso, d.taxi_type, d.do_location_id,
+       d.trip_count, d.total_trip_distance, d.total_trip_duration, d.total_passenger_count,
+       z.borough AS pu_borough, z.zone AS pu_zone, z.service_zone AS pu_service_zone
+FROM demand_groups d LEFT JOIN zones z ON d.pu_location_id = z.location_id
+"""
+
+TRIP_CALENDAR_SQL = CLEAN_TRIPS_CTE + f"""
+SELECT taxi_type, vendor_id, {_utc('pickup_ts', 'dropoff_ts')}, pu_location_id, do_location_id,
+       trip_duration_seconds, CAST(pickup_ts AS DATE) AS pickup_date,
+       CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, CAST(isodow(pickup_ts) AS INTEGER) AS pickup_weekday_iso
+FROM trips
+"""

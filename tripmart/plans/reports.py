@@ -295,3 +295,66 @@ def unknown_zone_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return reports.fact_reconciliation(t.revenue_fact(), t.demand_fact())
+
+
+# Pipeline stages as their own queries ------------------------------------
+
+
+def landed_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed yellow table read under its declared schema (every month, every delivery)."""
+    return _t(spark, tables_dir).landed(YELLOW)
+
+
+def conformed_yellow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every yellow delivery renamed, cast and given its duration; nothing dropped."""
+    return _t(spark, tables_dir).conformed(YELLOW)
+
+
+def conformed_green(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir).conformed(GREEN)
+
+
+def latest_yellow_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per yellow trip, its winning delivery, before validation."""
+    return _t(spark, tables_dir).deduplicated(YELLOW)
+
+
+def latest_yellow_with_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winning yellow deliveries that have both a pickup and a dropoff time."""
+    from tripmart.functions import rules
+
+    return _t(spark, tables_dir).deduplicated(YELLOW).where(rules.has_times())
+
+
+def pickup_zone_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone dimension narrowed to id and labels, prefixed for the pickup role."""
+    return combine.role_dimension(_t(spark, tables_dir).zone_dim(), "pu")
+
+
+def hourly_demand_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demand measures per day, hour, weekday, feed and zone pair, before labels."""
+    from tripmart.operators import facts
+
+    return facts.hourly_demand(_t(spark, tables_dir).consolidated())
+
+
+def demand_with_pickup_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand groups with only the pickup zone's labels attached."""
+    from tripmart.operators import facts
+
+    t = _t(spark, tables_dir)
+    return t.with_zones(facts.hourly_demand(t.consolidated()), ("pu",))
+
+
+def trip_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consolidated trip: its duration and the pickup's date, hour and ISO weekday."""
+    from tripmart.functions import temporal
+
+    return _t(spark, tables_dir).consolidated().select(
+        "taxi_type",
+        *TRIP_KEY,
+        "trip_duration_seconds",
+        temporal.pickup_date().alias("pickup_date"),
+        temporal.pickup_hour().alias("pickup_hour"),
+        temporal.weekday_iso().alias("pickup_weekday_iso"),
+    )

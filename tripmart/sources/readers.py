@@ -41,6 +41,16 @@ def read_raw_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def monthly_file_path(raw_root: str, feed: Feed, year: int, month: int) -> str:
+    """Where a feed's raw file for one month lives: ``{root}/{feed}_tripdata_{YYYY}-{MM}.parquet``."""
+    return f"{raw_root.rstrip('/')}/{feed.file_name(year, month)}"
+
+
+def read_monthly_file(spark: SparkSession, raw_root: str, feed: Feed, year: int, month: int) -> DataFrame:
+    """One feed-month raw file under ``raw_root``, month zero-padded in the name."""
+    return read_raw_file(spark, monthly_file_path(raw_root, feed, year, month))
+
+
 def read_landed_trips(spark: SparkSession, path: str, feed: Feed, check: bool = True) -> DataFrame:
     """All landed rows of a feed (every month, every delivery) under its declared schema.
 
