@@ -60,6 +60,7 @@ CASES = [
     ("hourly_demand_groups", reports.hourly_demand_groups, R.HOURLY_DEMAND_GROUPS_SQL),
     ("demand_with_pickup_labels", reports.demand_with_pickup_labels, R.DEMAND_WITH_PICKUP_LABELS_SQL),
     ("trip_calendar", reports.trip_calendar, R.TRIP_CALENDAR_SQL),
+    ("schema_drift_report", reports.schema_drift_report, R.SCHEMA_DRIFT_REPORT_SQL),
 ]
 
 # The cleaning and fact queries again on the small tables with nulls, repeated rows and repeated keys.

@@ -690,3 +690,37 @@ SELECT taxi_type, vendor_id, {_utc('pickup_ts', 'dropoff_ts')}, pu_location_id,
        CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, CAST(isodow(pickup_ts) AS INTEGER) AS pickup_weekday_iso
 FROM trips
 """
+
+
+def _inventory(source: str, zone_typed_as: str) -> str:
+    """Column name, Spark type name and non-NULL count of every column of ``source``."""
+    return f"""(
+  SELECT t.column_name,
+         CASE t.column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+              WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN '{zone_typed_as}'
+              WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(t.column_type) END AS type,
+         n.non_null
+  FROM (UNPIVOT (SELECT typeof(COLUMNS(*)) FROM (SELECT * FROM {source} LIMIT 1))
+        ON COLUMNS(*) INTO NAME column_name VALUE column_type) t
+  JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {source})
+        ON COLUMNS(*) INTO NAME column_name VALUE non_null) n USING (column_name)
+)"""
+
+
+def _drift(layer: str, yellow: str, green: str, zone_typed_as: str) -> str:
+    return f"""
+SELECT '{layer}' AS layer, coalesce(y.column_name, g.column_name) AS column_name,
+       y.column_name IS NOT NULL AS in_yellow, g.column_name IS NOT NULL AS in_green,
+       y.type AS yellow_type, g.type AS green_type, y.non_null AS yellow_non_null, g.non_null AS green_non_null,
+       CASE WHEN g.column_name IS NULL THEN 'yellow' WHEN y.column_name IS NULL THEN 'green' END AS only_in
+FROM {_inventory(yellow, zone_typed_as)} y FULL OUTER JOIN {_inventory(green, zone_typed_as)} g
+  ON y.column_name = g.column_name
+"""
+
+
+SCHEMA_DRIFT_REPORT_SQL = (
+    CLEAN_TRIPS_CTE
+    + _drift("raw", "yellow_trips", "green_trips", "timestamp_ntz")
+    + "UNION ALL"
+    + _drift("conformed", "yellow_silver", "green_silver", "timestamp")
+)
