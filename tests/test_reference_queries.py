@@ -61,6 +61,8 @@ CASES = [
     ("demand_with_pickup_labels", reports.demand_with_pickup_labels, R.DEMAND_WITH_PICKUP_LABELS_SQL),
     ("trip_calendar", reports.trip_calendar, R.TRIP_CALENDAR_SQL),
     ("schema_drift_report", reports.schema_drift_report, R.SCHEMA_DRIFT_REPORT_SQL),
+    ("silver_layer_refresh", jobs.silver_layer_refresh, R.SILVER_LAYER_COUNTS_SQL),
+    ("gold_layer_refresh", jobs.gold_layer_refresh, R.GOLD_LAYER_COUNTS_SQL),
 ]
 
 # The cleaning and fact queries again on the small tables with nulls, repeated rows and repeated keys.

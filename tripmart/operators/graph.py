@@ -61,8 +61,8 @@ def pagerank(
         .checkpoint()
     )
     rank = nodes.select("id", F.lit(1.0 / n).alias("rank"), "out_trips").checkpoint()
-    for _ in range(max_rounds):
-        dangling = rank.where(F.col("out_trips") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    dangling = rank.where(F.col("out_trips") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    for i in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             transitions.join(rank.select(F.col("id").alias("src"), "rank"), "src")
@@ -78,11 +78,18 @@ def pagerank(
                 "old",
                 (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             )
-            .checkpoint()
         )
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        # Cut lineage every few rounds; in between the round's result is cached.
+        new = new.checkpoint() if i % 5 == 4 else new.cache()
+        # One pass gives both the change and the next round's dangling mass.
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("out_trips") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
+        ).first()
+        rank.unpersist()
         rank = new.drop("old")
-        if delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             break
     return rank.join(nodes.select("id", "in_trips"), "id").select(
         F.col("id").cast("int").alias("location_id"),

@@ -724,3 +724,33 @@ SCHEMA_DRIFT_REPORT_SQL = (
     + "UNION ALL"
     + _drift("conformed", "yellow_silver", "green_silver", "timestamp")
 )
+
+SILVER_LAYER_COUNTS_SQL = CLEAN_TRIPS_CTE + """
+SELECT 'silver_yellow' AS dataset, count(*) AS rows FROM yellow_silver
+UNION ALL SELECT 'silver_green', count(*) FROM green_silver
+UNION ALL SELECT 'silver_zones', count(*) FROM zones
+"""
+
+GOLD_LAYER_COUNTS_SQL = CLEAN_TRIPS_CTE + """
+SELECT 'gold_trips' AS dataset, count(*) AS rows FROM trips
+UNION ALL SELECT 'gold_revenue_fact', count(*) FROM revenue_fact
+UNION ALL SELECT 'gold_zone_dim', count(*) FROM zones
+UNION ALL SELECT 'gold_demand_fact', count(*) FROM demand_fact
+UNION ALL SELECT 'published_revenue', count(*) FROM revenue_fact
+UNION ALL SELECT 'published_demand', count(*) FROM demand_fact
+"""
+
+MART_REFRESH_COUNTS_SQL = CLEAN_TRIPS_CTE + """
+SELECT 'bronze_yellow' AS dataset, count(*) AS rows FROM yellow_trips
+UNION ALL SELECT 'bronze_green', count(*) FROM green_trips
+UNION ALL SELECT 'bronze_zones', count(*) FROM taxi_zones
+UNION ALL SELECT 'silver_yellow', count(*) FROM yellow_silver
+UNION ALL SELECT 'silver_green', count(*) FROM green_silver
+UNION ALL SELECT 'silver_zones', count(*) FROM zones
+UNION ALL SELECT 'gold_trips', count(*) FROM trips
+UNION ALL SELECT 'gold_revenue_fact', count(*) FROM revenue_fact
+UNION ALL SELECT 'gold_zone_dim', count(*) FROM zones
+UNION ALL SELECT 'gold_demand_fact', count(*) FROM demand_fact
+UNION ALL SELECT 'published_revenue', count(*) FROM revenue_fact
+UNION ALL SELECT 'published_demand', count(*) FROM demand_fact
+"""
