@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, TRIP_KEY
 from tripmart.functions import temporal
-from tripmart.operators import graph, sketches
+from tripmart.operators import graph
 from tripmart.plans import analytics
 from tripmart.plans.tables import TripTables
 

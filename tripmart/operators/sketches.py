@@ -67,8 +67,6 @@ def _misra_gries_partition(counters: int):
         return reduced[reduced > 0]
 
     def run(batches):
-        import pandas as pd
-
         summary = None
         for batch in batches:
             if not len(batch):

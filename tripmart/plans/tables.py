@@ -15,13 +15,10 @@ from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.feeds import (
     CONSOLIDATED_NAMES,
     FEEDS,
-    GREEN,
-    YELLOW,
     ZONE_LABELS,
     ZONE_RAW_COLUMNS,
     Feed,
@@ -104,9 +101,3 @@ class TripTables:
         labels = [f"{r}_{c}" for r in ("pu", "do") for c in ZONE_LABELS]
         return self.with_zones(self.consolidated()).select(*CONSOLIDATED_NAMES, *labels)
 
-
-def tag(df: DataFrame, feed: Feed) -> DataFrame:
-    return df.withColumn("taxi_type", F.lit(feed.name))
-
-
-__all__ = ["TripTables", "ZONE_FILE_STAMP", "YELLOW", "GREEN", "tag"]
