@@ -158,3 +158,10 @@ def test_schema_drift_one_sided_columns(spark, sf001):
     raw = {r.column_name: r for r in rows if r.layer == "raw"}
     assert raw["tpep_pickup_datetime"].yellow_type == "timestamp_ntz" and raw["tpep_pickup_datetime"].only_in == "yellow"
     assert raw["VendorID"].in_yellow and raw["VendorID"].in_green and raw["VendorID"].only_in is None
+
+
+def test_components_include_ids_seen_only_beside_a_null(spark):
+    trips = spark.createDataFrame([(1, 2), (3, None), (None, 4)], "pu_location_id int, do_location_id int")
+    got = {r.location_id: (r.component_id, r.component_size) for r in graph.connected_components(
+        graph.flow_edges(trips), nodes=graph.zone_ids(trips)).collect()}
+    assert got == {1: (1, 2), 2: (1, 2), 3: (3, 1), 4: (4, 1)}

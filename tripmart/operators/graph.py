@@ -99,11 +99,24 @@ def pagerank(
     )
 
 
-def connected_components(edges: DataFrame, min_trips: int = 1, max_rounds: int = 1000) -> DataFrame:
+def zone_ids(trips: DataFrame) -> DataFrame:
+    """Every non-NULL zone id seen as pickup or dropoff, even on trips whose other end is NULL."""
+    return (
+        trips.select(F.col("pu_location_id").alias("id"))
+        .union(trips.select(F.col("do_location_id").alias("id")))
+        .where(F.col("id").isNotNull())
+        .distinct()
+    )
+
+
+def connected_components(
+    edges: DataFrame, min_trips: int = 1, max_rounds: int = 1000, nodes: DataFrame | None = None
+) -> DataFrame:
     """Undirected components: each node labelled with the smallest id it connects to.
 
     Edges join distinct ids whose trips in both directions add up to at least
     ``min_trips``.  Labels spread by min-propagation until no label changes.
+    ``nodes`` (column ``id``) defaults to the ids on the edges.
     """
     und = (
         edges.where(F.col("src") != F.col("dst"))
@@ -114,7 +127,8 @@ def connected_components(edges: DataFrame, min_trips: int = 1, max_rounds: int =
         .select("a", "b")
     )
     both = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = flow_nodes(edges).select("id", F.col("id").alias("label")).checkpoint()
+    nodes = flow_nodes(edges) if nodes is None else nodes
+    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         incoming = (
             both.join(labels.select(F.col("id").alias("a"), "label"), "a")

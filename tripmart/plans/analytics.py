@@ -66,7 +66,8 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_flow_components(spark: SparkSession, tables_dir: str, min_trips: int = 1) -> DataFrame:
     """Connected components of the undirected zone trip network."""
-    return graph.connected_components(graph.flow_edges(_t(spark, tables_dir).consolidated()), min_trips)
+    trips = _t(spark, tables_dir).consolidated()
+    return graph.connected_components(graph.flow_edges(trips), min_trips, nodes=graph.zone_ids(trips))
 
 
 def zone_demand_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
