@@ -165,3 +165,28 @@ def test_components_include_ids_seen_only_beside_a_null(spark):
     got = {r.location_id: (r.component_id, r.component_size) for r in graph.connected_components(
         graph.flow_edges(trips), nodes=graph.zone_ids(trips)).collect()}
     assert got == {1: (1, 2), 2: (1, 2), 3: (3, 1), 4: (4, 1)}
+
+
+def test_demand_clusters_are_a_kmeans_fixed_point(spark, sf01, trips01):
+    from tripmart.operators import models
+
+    clusters = {r.location_id: r for r in analytics.zone_demand_clusters(spark, sf01).collect()}
+    profiles = {
+        r.pu_location_id: np.array([r.profile.get(h, 0.0) for h in range(168)])
+        for r in models.hour_of_week_profiles(trips01).collect()
+    }
+    assert set(clusters) == set(profiles)
+    assert len({r.cluster for r in clusters.values()}) <= 4
+    for r in clusters.values():
+        total = r.weekday_day_share + r.weekday_night_share + r.weekend_share
+        assert total == pytest.approx(1.0)
+    members = defaultdict(list)
+    for z, r in clusters.items():
+        members[r.cluster].append(profiles[z])
+    centroids = {c: np.mean(v, axis=0) for c, v in members.items()}
+    misplaced = 0
+    for z, r in clusters.items():
+        d = {c: np.linalg.norm(profiles[z] - m) for c, m in centroids.items()}
+        if d[r.cluster] > min(d.values()) + 1e-9:
+            misplaced += 1
+    assert misplaced <= 0.02 * len(clusters)
