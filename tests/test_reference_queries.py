@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tripmart.plans import jobs, reference_sql as R, reports
+from tripmart.plans import analytics, jobs, reference_sql as R, reports
 
 CASES = [
     ("clean_yellow", reports.clean_yellow, R.SILVER_YELLOW_SQL),
@@ -63,6 +63,7 @@ CASES = [
     ("schema_drift_report", reports.schema_drift_report, R.SCHEMA_DRIFT_REPORT_SQL),
     ("silver_layer_refresh", jobs.silver_layer_refresh, R.SILVER_LAYER_COUNTS_SQL),
     ("gold_layer_refresh", jobs.gold_layer_refresh, R.GOLD_LAYER_COUNTS_SQL),
+    ("hourly_demand_forecast", analytics.hourly_demand_forecast, R.HOURLY_DEMAND_FORECAST_SQL),
 ]
 
 # The cleaning and fact queries again on the small tables with nulls, repeated rows and repeated keys.

@@ -754,3 +754,29 @@ UNION ALL SELECT 'gold_demand_fact', count(*) FROM demand_fact
 UNION ALL SELECT 'published_revenue', count(*) FROM revenue_fact
 UNION ALL SELECT 'published_demand', count(*) FROM demand_fact
 """
+
+# Forecast for the week from 2025-03-25: the mean of the same hour over the four weeks before.
+HOURLY_DEMAND_FORECAST_SQL = CLEAN_TRIPS_CTE + """
+, h AS (
+  SELECT z.borough AS pu_borough, date_trunc('hour', t.pickup_ts) AS hour_start
+  FROM trips t LEFT JOIN zones z ON t.pu_location_id = z.location_id
+), counts AS (
+  SELECT pu_borough, hour_start, count(*) AS n FROM h GROUP BY 1, 2
+), boroughs AS (
+  SELECT DISTINCT pu_borough FROM h WHERE hour_start < TIMESTAMP '2025-03-25 00:00:00'
+), hours AS (
+  SELECT unnest(range(TIMESTAMP '2025-03-25 00:00:00', TIMESTAMP '2025-04-01 00:00:00', INTERVAL 1 HOUR)) AS hour_start
+), grid AS (
+  SELECT b.pu_borough, s.hour_start FROM boroughs b CROSS JOIN hours s
+)
+SELECT g.pu_borough, timezone('UTC', g.hour_start) AS hour_start,
+       coalesce((SELECT c.n FROM counts c WHERE c.pu_borough IS NOT DISTINCT FROM g.pu_borough
+                 AND c.hour_start = g.hour_start), 0) AS actual,
+       coalesce((SELECT c.n FROM counts c WHERE c.pu_borough IS NOT DISTINCT FROM g.pu_borough
+                 AND c.hour_start = g.hour_start - INTERVAL 7 DAY), 0) AS baseline,
+       coalesce((SELECT sum(c.n) FROM counts c WHERE c.pu_borough IS NOT DISTINCT FROM g.pu_borough
+                 AND c.hour_start IN (g.hour_start - INTERVAL 7 DAY, g.hour_start - INTERVAL 14 DAY,
+                                      g.hour_start - INTERVAL 21 DAY, g.hour_start - INTERVAL 28 DAY)), 0) / 4.0
+         AS forecast
+FROM grid g
+"""
