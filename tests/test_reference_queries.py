@@ -64,6 +64,7 @@ CASES = [
     ("silver_layer_refresh", jobs.silver_layer_refresh, R.SILVER_LAYER_COUNTS_SQL),
     ("gold_layer_refresh", jobs.gold_layer_refresh, R.GOLD_LAYER_COUNTS_SQL),
     ("hourly_demand_forecast", analytics.hourly_demand_forecast, R.HOURLY_DEMAND_FORECAST_SQL),
+    ("zone_flow_components", analytics.zone_flow_components, R.ZONE_FLOW_COMPONENTS_SQL),
 ]
 
 # The cleaning and fact queries again on the small tables with nulls, repeated rows and repeated keys.

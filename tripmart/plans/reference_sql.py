@@ -780,3 +780,26 @@ SELECT g.pu_borough, timezone('UTC', g.hour_start) AS hour_start,
          AS forecast
 FROM grid g
 """
+
+# Components of the undirected zone network (min_trips = 1) by transitive reachability.
+ZONE_FLOW_COMPONENTS_SQL = CLEAN_TRIPS_CTE + """
+, nodes AS (
+  SELECT pu_location_id AS id FROM trips WHERE pu_location_id IS NOT NULL
+  UNION SELECT do_location_id FROM trips WHERE do_location_id IS NOT NULL
+), links AS (
+  SELECT pu_location_id AS a, do_location_id AS b FROM trips
+  WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL AND pu_location_id <> do_location_id
+  UNION SELECT do_location_id, pu_location_id FROM trips
+  WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL AND pu_location_id <> do_location_id
+), reach AS (
+  WITH RECURSIVE r(id, other) AS (
+    SELECT id, id FROM nodes
+    UNION
+    SELECT r.id, l.b FROM r JOIN links l ON r.other = l.a
+  )
+  SELECT id, min(other) AS component_id FROM r GROUP BY id
+)
+SELECT CAST(id AS INTEGER) AS location_id, CAST(component_id AS INTEGER) AS component_id,
+       count(*) OVER (PARTITION BY component_id) AS component_size
+FROM reach
+"""
