@@ -52,6 +52,9 @@ def test_publish_twice_and_with_a_new_column(spark, scratch):
     catalog.publish_table(spark, df.withColumn("extra", F.lit(1.5)), name, root)
     assert spark.table(name).columns == ["k", "v", "extra"]
     assert catalog.export_table(spark, name).count() == 2
+    assert {r.extra for r in spark.table(name).collect()} == {1.5}
+    catalog.publish_table(spark, df.select("k"), name, root)
+    assert spark.table(name).columns == ["k"] and spark.table(name).count() == 2
 
 
 def test_extract_prunes_date_partitions(spark, scratch):

@@ -1,14 +1,16 @@
 """Publishing facts as catalog tables and extracting them for reporting.
 
 A publish writes the fact to a new, immutable version folder and then points
-the catalog table at it.  When the columns are unchanged the pointer moves
-with one ``ALTER TABLE ... SET LOCATION``, so readers see the old or the new
-version and never a mix.  When the columns changed, the table definition is
-recreated over the new folder, which accepts added or removed columns; the
-data folders are never partially written, so a reader still never mixes the
-two versions.  Tables are external (they name their location), so the catalog
-never owns or deletes data and a leftover warehouse folder cannot block a
-republish.
+the catalog table at it.  When the columns are unchanged, or new columns are
+only appended, the table stays in place: ``ALTER TABLE ... ADD COLUMNS`` then
+one ``ALTER TABLE ... SET LOCATION`` moves the pointer, so readers see the old
+or the new version and never a mix.  When columns are removed or changed, the
+table definition is recreated over the new folder; the data folders are never
+partially written, so a reader still never mixes the two versions' rows.
+Between the two statements of an appending change, a reader may see the old
+rows with the new column as NULL.  Tables are external (they name their
+location), so the catalog never owns or deletes data and a leftover warehouse
+folder cannot block a republish.
 """
 
 from __future__ import annotations
@@ -44,7 +46,12 @@ def publish_table(
     df.write.mode("errorifexists").parquet(version_path)
     table = qualified(name, database)
     new_schema = spark.read.parquet(version_path).schema
-    if spark.catalog.tableExists(name, database) and spark.table(table).schema == new_schema:
+    old_schema = spark.table(table).schema if spark.catalog.tableExists(name, database) else None
+    if old_schema is not None and _only_adds_columns(old_schema, new_schema):
+        added = new_schema.fields[len(old_schema.fields):]
+        if added:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version_path}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
@@ -54,6 +61,14 @@ def publish_table(
     return table
 
 
+def _only_adds_columns(old, new) -> bool:
+    """True when ``new`` is ``old`` followed by zero or more extra columns."""
+    n = len(old.fields)
+    return len(new.fields) >= n and [(f.name, f.dataType) for f in new.fields[:n]] == [
+        (f.name, f.dataType) for f in old.fields
+    ]
+
+
 def export_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Every row and column of a published table, in no particular order."""
     return spark.sql(f"SELECT * FROM {qualified(name, database)}")
