@@ -12,10 +12,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, GREEN, YELLOW, ZONE_DIM_SCHEMA, Feed
-from tripmart.operators import audit
 from tripmart.plans import layers
 from tripmart.plans.layers import DEMAND_TABLE, REVENUE_TABLE, Layout
 from tripmart.plans.tables import TripTables
@@ -167,18 +165,11 @@ def invalid_trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns the review columns of the stored quarantine table.
     """
-    from functools import reduce
-
-    from tripmart.plans.reports import QUARANTINE_COLUMNS
+    from tripmart.plans.reports import QUARANTINE_COLUMNS, invalid_trip_quarantine_rows
 
     r = _run(spark, tables_dir, "quarantine")
-    frames = [
-        audit.quarantine(r.tables.deduplicated(feed)).withColumn("taxi_type", F.lit(feed.name)) for feed in FEEDS
-    ]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    writers.overwrite_partitioned(rows, r.layout.quarantine, ("taxi_type",))
-    stored = spark.read.parquet(r.layout.quarantine)
-    return stored.select(*QUARANTINE_COLUMNS)
+    writers.overwrite_partitioned(invalid_trip_quarantine_rows(spark, tables_dir), r.layout.quarantine, ("taxi_type",))
+    return spark.read.parquet(r.layout.quarantine).select(*QUARANTINE_COLUMNS)
 
 
 # Modelling jobs --------------------------------------------------------
