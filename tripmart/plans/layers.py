@@ -1,7 +1,7 @@
 """The stored pipeline: landing, cleaning and modelling jobs.
 
 Each job reads the stored output of the one before it, writes one dataset and
-returns the number of rows it stored (counted from the stored copy).  Paths
+returns the number of rows it stored (counted by the write itself).  Paths
 are arguments; ``Layout`` names the conventional places under one root.
 
 Landing appends (a reload duplicates rows; cleaning absorbs that), cleaning
@@ -128,8 +128,7 @@ def build_silver(spark: SparkSession, feed: Feed, bronze_path: str, silver_path:
     pin_utc(spark)
     landed = readers.read_landed_trips(spark, bronze_path, feed)
     clean = refine.clean_trips(landed, feed)
-    writers.overwrite_partitioned(clean, silver_path, ("year", "month"))
-    return stored_rows(spark, silver_path)
+    return writers.overwrite_partitioned(clean, silver_path, ("year", "month"))
 
 
 def read_silver(spark: SparkSession, feed: Feed, silver_path: str) -> DataFrame:
@@ -139,8 +138,7 @@ def read_silver(spark: SparkSession, feed: Feed, silver_path: str) -> DataFrame:
 def build_silver_zones(spark: SparkSession, bronze_zones_path: str, silver_path: str) -> int:
     """Conform the landed zone lookup; no dedup or filtering."""
     landed = readers.read_landed_zones(spark, bronze_zones_path)
-    writers.overwrite_snapshot(refine.conform_zones(landed), silver_path)
-    return stored_rows(spark, silver_path)
+    return writers.overwrite_snapshot(refine.conform_zones(landed), silver_path)
 
 
 # Modelling -------------------------------------------------------------
@@ -149,8 +147,7 @@ def build_silver_zones(spark: SparkSession, bronze_zones_path: str, silver_path:
 def build_gold_trips(spark: SparkSession, silver_paths: dict[Feed, str], gold_trips_path: str) -> int:
     """Align every feed's stored silver trips and replace the consolidated table."""
     frames = {feed: read_silver(spark, feed, path) for feed, path in silver_paths.items()}
-    writers.overwrite_partitioned(combine.consolidate(frames), gold_trips_path, ("year", "month"))
-    return stored_rows(spark, gold_trips_path)
+    return writers.overwrite_partitioned(combine.consolidate(frames), gold_trips_path, ("year", "month"))
 
 
 def read_gold_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -161,15 +158,13 @@ def build_revenue_fact(spark: SparkSession, gold_trips_path: str, fact_path: str
     """Daily revenue fact from the stored consolidated table, laid out by pickup date."""
     pin_utc(spark)
     fact = facts.daily_revenue(read_gold_trips(spark, gold_trips_path))
-    writers.overwrite_partitioned(fact, fact_path, ("pickup_date",))
-    return stored_rows(spark, fact_path)
+    return writers.overwrite_partitioned(fact, fact_path, ("pickup_date",))
 
 
 def build_zone_dim(spark: SparkSession, silver_zones_path: str, dim_path: str) -> int:
     """Copy the conformed zone lookup unchanged into the zone dimension."""
     zones = readers.read_declared(spark, silver_zones_path, ZONE_DIM_SCHEMA)
-    writers.overwrite_snapshot(zones, dim_path)
-    return stored_rows(spark, dim_path)
+    return writers.overwrite_snapshot(zones, dim_path)
 
 
 def build_demand_fact(
@@ -184,8 +179,7 @@ def build_demand_fact(
     trips = read_gold_trips(spark, gold_trips_path)
     zones = readers.read_declared(spark, dim_path, ZONE_DIM_SCHEMA)
     fact = facts.demand_fact(trips, zones, with_averages)
-    writers.overwrite_partitioned(fact, fact_path, ("pickup_day",))
-    return stored_rows(spark, fact_path)
+    return writers.overwrite_partitioned(fact, fact_path, ("pickup_day",))
 
 
 def read_revenue_fact(spark: SparkSession, path: str) -> DataFrame:

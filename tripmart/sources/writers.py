@@ -9,7 +9,16 @@ still split an oversized partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """Attach a row counter that the write itself fills in, so no second scan is needed."""
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
 def append_partitioned(df: DataFrame, path: str, partition_by=("year", "month")) -> None:
@@ -22,8 +31,9 @@ def append_partitioned(df: DataFrame, path: str, partition_by=("year", "month"))
     )
 
 
-def overwrite_partitioned(df: DataFrame, path: str, partition_by) -> None:
-    """Replace a whole partitioned table, removing every stale partition."""
+def overwrite_partitioned(df: DataFrame, path: str, partition_by) -> int:
+    """Replace a whole partitioned table, removing every stale partition; returns rows written."""
+    df, obs = _observed(df)
     (
         df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
@@ -31,6 +41,7 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_by) -> None:
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    return obs.get["rows"]
 
 
 def overwrite_partitions_dynamic(df: DataFrame, path: str, partition_by) -> None:
@@ -44,6 +55,8 @@ def overwrite_partitions_dynamic(df: DataFrame, path: str, partition_by) -> None
     )
 
 
-def overwrite_snapshot(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned table; no history is kept."""
+def overwrite_snapshot(df: DataFrame, path: str) -> int:
+    """Replace an unpartitioned table; no history is kept.  Returns rows written."""
+    df, obs = _observed(df)
     df.write.mode("overwrite").parquet(path)
+    return obs.get["rows"]
