@@ -94,3 +94,25 @@ def test_demand_averages_skip_nulls(spark):
     trips = combine.align_feed(refine.clean_trips(spark.createDataFrame(rows, YELLOW.landed_schema), YELLOW), YELLOW)
     r = facts.hourly_demand(trips, with_averages=True).first()
     assert (r.trip_count, r.total_passenger_count, r.avg_passenger_count) == (2, 3, 3.0)
+
+
+def test_jobs_read_meter_times_as_utc_across_a_clock_change(spark, scratch):
+    rows = [yellow_row(1, "2025-03-09 01:55:00", "2025-03-09 03:05:00", 1, 2, 1, 1.0, 5.0, 0.0, 5.0, LOAD1, 3)]
+    root = write_tables(spark, os.path.join(scratch, "dst"), rows, [], [(1, "A", "a", "x")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        trip = TripTables(spark, root).consolidated().first()
+        assert trip.trip_duration_seconds == 4200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_an_empty_landing_gives_empty_tables_that_read_back(spark, scratch):
+    from tripmart.plans import layers
+
+    root = write_tables(spark, os.path.join(scratch, "empty"), [], [], [(1, "A", "a", "x")])
+    silver = os.path.join(scratch, "empty-silver")
+    assert layers.build_silver(spark, YELLOW, os.path.join(root, "yellow_trips.parquet"), silver) == 0
+    back = layers.read_silver(spark, YELLOW, silver)
+    assert back.count() == 0 and back.columns == YELLOW.conformed_names

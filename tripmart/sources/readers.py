@@ -8,6 +8,7 @@ than silently reading as NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,15 +25,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def stored_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names found in the files under ``path``, merged over all footers."""
-    return spark.read.option("mergeSchema", "true").parquet(path).columns
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names found in the files under ``path``, merged over all footers.
+
+    None when the table holds no data file yet (an empty table has nothing to check).
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).columns
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, check: bool = True) -> DataFrame:
     """Read Parquet under a declared schema, failing clearly if a column is absent."""
     if check:
-        require_columns(stored_columns(spark, path), schema.fieldNames(), path)
+        found = stored_columns(spark, path)
+        if found is not None:
+            require_columns(found, schema.fieldNames(), path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
