@@ -121,3 +121,27 @@ def test_backfill_stops_at_a_missing_file_and_resumes(spark, scratch):
     again = {r.load_id: r.action for r in landing.backfill(spark, ledger, path_for, layout).collect()}
     assert set(again.values()) == {"skipped"}
     assert spark.read.parquet(layout.bronze(YELLOW)).count() == 4
+
+
+def test_landed_months_with_different_column_types_are_conformed(spark, scratch):
+    """Two made-up monthly landings: passenger_count stored as bigint, then as double."""
+    from tests.fixtures import LOAD1, LOAD2, yellow_row
+    from tripmart.feeds import YELLOW
+    from tripmart.operators import refine
+    from tripmart.sources import readers
+
+    path = _folder(scratch, "drift")
+    jan = spark.createDataFrame(
+        [yellow_row(1, "2025-01-06 10:00:00", "2025-01-06 10:05:00", 1, 2, 2, 1.0, 5.0, 0.0, 5.0, LOAD1, 1)],
+        YELLOW.landed_schema,
+    )
+    feb = spark.createDataFrame(
+        [yellow_row(1, "2025-02-06 10:00:00", "2025-02-06 10:05:00", 1, 2, 3, 1.0, 5.0, 0.0, 5.0, LOAD2, 2)],
+        YELLOW.landed_schema,
+    ).withColumn("month", F.lit(2)).withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    writers.append_partitioned(jan, path)
+    writers.append_partitioned(feb, path)
+    landed = readers.read_landed_trips(spark, path, YELLOW)
+    assert landed.schema == YELLOW.landed_schema
+    clean = refine.clean_trips(landed, YELLOW)
+    assert sorted(r.passenger_count for r in clean.collect()) == [2, 3]

@@ -8,8 +8,11 @@ than silently reading as NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.feeds import (
@@ -66,9 +69,61 @@ def read_landed_trips(spark: SparkSession, path: str, feed: Feed, check: bool =
     """All landed rows of a feed (every month, every delivery) under its declared schema.
 
     Only the columns the feed description names are read; columns that a
-    later file adds are ignored here and reported by the drift audits.
+    later file adds are ignored here and reported by the drift audits.  When
+    monthly files disagree on a column's physical type, the footers cannot be
+    merged; each file period is then read with its own schema, cast to the
+    declared types and the periods are unioned.
     """
-    return read_declared(spark, path, feed.landed_schema, check)
+    try:
+        return read_declared(spark, path, feed.landed_schema, check)
+    except Exception as e:
+        if not _is_type_conflict(e):
+            raise
+    return read_by_period(spark, path, feed.landed_schema)
+
+
+def _is_type_conflict(e: Exception) -> bool:
+    # The merge failure surfaces from the JVM either converted or as a raw Java error.
+    text = str(e)
+    return "CANNOT_MERGE_SCHEMAS" in text or "CANNOT_MERGE_INCOMPATIBLE_DATA_TYPE" in text
+
+
+def partition_dirs(spark: SparkSession, path: str) -> list[tuple[str, dict[str, str]]]:
+    """The leaf ``k=v`` folders under a partitioned table, with their partition values."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+
+    def walk(p, values):
+        subdirs = [st.getPath() for st in fs.listStatus(p) if st.isDirectory() and "=" in st.getPath().getName()]
+        if not subdirs:
+            if values:
+                out.append((p.toString(), values))
+            return
+        for d in subdirs:
+            k, v = d.getName().split("=", 1)
+            walk(d, {**values, k: v})
+
+    walk(root, {})
+    return out
+
+
+def read_by_period(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read each partition folder with its own stored schema, cast to ``schema``, and union."""
+    frames = []
+    types = {f.name: f.dataType for f in schema.fields}
+    for folder, values in partition_dirs(spark, path):
+        part = spark.read.parquet(folder)
+        present = set(part.columns) | set(values)
+        require_columns(sorted(present), schema.fieldNames(), folder)
+        cols = [
+            (F.lit(values[n]) if n in values else F.col(n)).cast(types[n]).alias(n) for n in schema.fieldNames()
+        ]
+        frames.append(part.select(*cols))
+    if not frames:
+        return spark.createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
