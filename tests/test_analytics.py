@@ -190,3 +190,17 @@ def test_demand_clusters_are_a_kmeans_fixed_point(spark, sf01, trips01):
         if d[r.cluster] > min(d.values()) + 1e-9:
             misplaced += 1
     assert misplaced <= 0.02 * len(clusters)
+
+
+def test_split_strata_pick_the_same_rows(spark, trips01):
+    from tripmart.operators import sketches
+
+    strata = ["taxi_type", temporal.pickup_date()]
+    ids = ["taxi_type", *TRIP_KEY]
+    whole = sketches.stratified_sample(trips01, 0.2, 5, ids, strata)
+    split = sketches.stratified_sample(trips01, 0.2, 5, ids, strata, rows_per_bucket=7)
+
+    def key(df):
+        return sorted(map(tuple, df.select(*ids).collect()), key=str)
+
+    assert key(whole) == key(split)

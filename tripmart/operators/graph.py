@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import materialize
+
 
 def flow_edges(trips: DataFrame) -> DataFrame:
     """Directed edge weights: trips from pickup zone u to dropoff zone v (self-loops kept)."""
@@ -42,7 +44,7 @@ def pagerank(
     until the L1 change falls below ``tol``.  Returns id, pagerank, out_trips, in_trips.
     """
     spark = edges.sparkSession
-    edges = edges.checkpoint()
+    edges = materialize(edges)
     out_w = edges.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("out_trips"))
     in_w = edges.groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("in_trips"))
     nodes = (
@@ -50,17 +52,17 @@ def pagerank(
         .join(out_w, "id", "left")
         .join(in_w, "id", "left")
         .select("id", F.coalesce("out_trips", F.lit(0)).alias("out_trips"), F.coalesce("in_trips", F.lit(0)).alias("in_trips"))
-        .checkpoint()
     )
+    nodes = materialize(nodes)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "location_id int, pagerank double, out_trips bigint, in_trips bigint")
     transitions = (
         edges.join(out_w, edges.src == out_w.id)
         .select("src", "dst", (F.col("w") / F.col("out_trips")).alias("p"))
-        .checkpoint()
     )
-    rank = nodes.select("id", F.lit(1.0 / n).alias("rank"), "out_trips").checkpoint()
+    transitions = materialize(transitions)
+    rank = materialize(nodes.select("id", F.lit(1.0 / n).alias("rank"), "out_trips"))
     dangling = rank.where(F.col("out_trips") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
@@ -80,7 +82,7 @@ def pagerank(
             )
         )
         # Cut lineage every few rounds; in between the round's result is cached.
-        new = new.checkpoint() if i % 5 == 4 else new.cache()
+        new = materialize(new) if i % 5 == 4 else new.cache()
         # One pass gives both the change and the next round's dangling mass.
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
@@ -126,19 +128,18 @@ def connected_components(
         .where(F.col("w") >= min_trips)
         .select("a", "b")
     )
-    both = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    both = materialize(und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     nodes = flow_nodes(edges) if nodes is None else nodes
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    labels = materialize(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         incoming = (
             both.join(labels.select(F.col("id").alias("a"), "label"), "a")
             .groupBy(F.col("b").alias("id"))
             .agg(F.min("label").alias("nl"))
         )
-        new = (
+        new = materialize(
             labels.join(incoming, "id", "left")
             .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
-            .checkpoint()
         )
         changed = new.where(F.col("changed")).limit(1).count()
         labels = new.drop("changed")

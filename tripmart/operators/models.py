@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import temporal
+from tripmart.session import materialize
 
 
 def split_by_month(df: DataFrame, cutoff: datetime | str) -> tuple[DataFrame, DataFrame]:
@@ -45,8 +46,8 @@ def regression_report(
     spark = usable.sparkSession
     data = usable.withColumn("label", F.col(label).cast("double"))
     train, test = split_by_month(data, cutoff)
-    train = train.checkpoint()
-    test = test.checkpoint()
+    train = materialize(train)
+    test = materialize(test)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
     n_train, mean = stats["n"], stats["mean"]
     n_test = test.count()
@@ -153,7 +154,8 @@ def demand_clusters(trips: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
         F.aggregate(F.map_values(F.map_filter("profile", lambda h, s: h >= 120)), F.lit(0.0), lambda a, b: a + b).alias(
             "weekend_share"
         ),
-    ).checkpoint()
+    )
+    vec = materialize(vec)
     n = vec.count()
     if n == 0:
         return vec.select(

@@ -9,6 +9,8 @@ task's state to ``counters`` entries per month.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,15 +139,23 @@ def _uniform(cols, seed: int):
 
 
 def stratified_sample(
-    df: DataFrame, fraction: float, seed: int, id_cols: list[str], strata_cols: list
+    df: DataFrame,
+    fraction: float,
+    seed: int,
+    id_cols: list[str],
+    strata_cols: list,
+    rows_per_bucket: int = 250_000,
 ) -> DataFrame:
     """Reproducible sample with close to ``fraction`` of every stratum and one chance for every row.
 
     Each row gets a hash-based draw u in [0, 1).  A stratum of n rows keeps
     its k rows with the smallest draws, k being n * fraction rounded up or
     down at random (so a row's chance is exactly ``fraction``).  Only rows
-    with u below a margin over ``fraction`` are ranked, so the per-stratum
-    window sees about n * fraction rows, not n.  The same input, fraction and
+    with u below a margin t over ``fraction`` are ranked.  To keep a huge
+    stratum from landing in one task, its candidates are spread over enough
+    sub-ranges of [0, t) to hold about ``rows_per_bucket`` each: a row's rank
+    is the count of candidates in lower sub-ranges plus its rank inside its
+    own.  Small strata use a single sub-range.  The same input, fraction and
     seed give the same rows whatever the partitioning.
     """
     strata = [F.col(c) if isinstance(c, str) else c for c in strata_cols]
@@ -164,8 +174,28 @@ def stratified_sample(
             F.lit(1.0),
             F.lit(fraction) + F.lit(6.0) * F.sqrt(F.lit(fraction * (1 - fraction)) / F.col("_n")) + F.lit(2.0) / F.col("_n"),
         ),
+    ).withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") * F.col("_t") / rows_per_bucket)).cast("int"))
+    sizes = sizes.select(*[F.col(n).alias(f"{n}_z") for n in names], "_k", "_t", "_nb")
+    on_stratum = [F.col(n).eqNullSafe(F.col(f"{n}_z")) for n in names]
+    cands = (
+        with_s.join(sizes, reduce(lambda a, b: a & b, on_stratum))
+        .drop(*[f"{n}_z" for n in names])
+        .where(F.col("_u") < F.col("_t"))
+        .withColumn("_b", F.least(F.floor(F.col("_u") / F.col("_t") * F.col("_nb")), F.col("_nb") - 1).cast("int"))
     )
-    cands = with_s.join(sizes, [with_s[n].eqNullSafe(sizes[n]) for n in names]).where(F.col("_u") < F.col("_t"))
-    w = Window.partitionBy(*[with_s[n] for n in names]).orderBy(F.col("_u"), *[F.col(c) for c in id_cols])
-    ranked = cands.withColumn("_r", F.row_number().over(w))
-    return ranked.where(F.col("_r") <= F.col("_k")).select(*df.columns)
+    # One row per stratum: cheap to inspect.  Only strata too large for one task are split.
+    if sizes.agg(F.max("_nb")).first()[0] in (None, 1):
+        whole = Window.partitionBy(*names).orderBy(F.col("_u"), *[F.col(c) for c in id_cols])
+        ranked = cands.withColumn("_r", F.row_number().over(whole))
+        return ranked.where(F.col("_r") <= F.col("_k")).select(*df.columns)
+    per_bucket = cands.groupBy(*names, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    before = per_bucket.withColumn(
+        "_before",
+        F.sum("_c").over(Window.partitionBy(*names).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select(*[F.col(n).alias(f"{n}_p") for n in names], F.col("_b").alias("_b_p"), "_before")
+    in_bucket = Window.partitionBy(*names, "_b").orderBy(F.col("_u"), *[F.col(c) for c in id_cols])
+    ranked = cands.withColumn("_r", F.row_number().over(in_bucket))
+    on_bucket = [F.col(n).eqNullSafe(F.col(f"{n}_p")) for n in names] + [F.col("_b") == F.col("_b_p")]
+    joined = ranked.join(before, reduce(lambda a, b: a & b, on_bucket))
+    rank = F.coalesce(F.col("_before"), F.lit(0)) + F.col("_r")
+    return joined.where(rank <= F.col("_k")).select(*df.columns)

@@ -13,7 +13,7 @@ from tripmart.feeds import FEEDS, TRIP_KEY
 from tripmart.functions import temporal
 from tripmart.operators import combine, graph, models, sketches
 from tripmart.plans.tables import TripTables
-from tripmart.session import checkpoint_root
+from tripmart.session import checkpoint_root, materialize
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TripTables:
@@ -54,7 +54,9 @@ def approx_top_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_trip_extract(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible 1% sample of clean trips per feed and pickup date; each trip has the same chance."""
-    trips = _t(spark, tables_dir).consolidated()
+    # The sampler reads its input in several branches; materialize it once rather than
+    # re-running deduplication for each branch.
+    trips = materialize(_t(spark, tables_dir).consolidated())
     strata = ["taxi_type", temporal.pickup_date()]
     return sketches.stratified_sample(trips, fraction, seed, ["taxi_type", *TRIP_KEY], strata)
 

@@ -29,7 +29,7 @@ from tripmart.operators import combine, facts, refine
 from tripmart.plans import layers
 from tripmart.plans.landing import path_exists, plan_entries
 from tripmart.plans.layers import Layout
-from tripmart.session import pin_utc
+from tripmart.session import materialize, pin_utc
 from tripmart.sources import readers, writers
 
 MERGED_LOADS_SCHEMA = "load_id bigint, feed string, ingestion_ts timestamp"
@@ -102,7 +102,7 @@ def merge_feed(
     Returns the touched trip keys with their pickup date and file period (old
     and new), for the gold refresh.
     """
-    winners = refine.keep_latest(refine.conform_trips(new_rows, feed), feed).checkpoint()
+    winners = materialize(refine.keep_latest(refine.conform_trips(new_rows, feed), feed))
     keys = _keys(winners)
     old = layers.read_silver(spark, feed, silver_path)
     old_hit = old.join(keys, _key_match(old, keys), "left_semi")
@@ -110,12 +110,11 @@ def merge_feed(
     affected = old_hit.select("year", "month").union(valid_new.select("year", "month")).distinct()
     kept = old.join(affected, ["year", "month"], "left_semi").join(keys, _key_match(old, keys), "left_anti")
     content = kept.unionByName(valid_new.select(*feed.conformed_names))
-    touched = (
+    touched = materialize(
         old_hit.select(*TRIP_KEY, "year", "month")
         .unionByName(winners.select(*TRIP_KEY, "year", "month"))
         .withColumn("pickup_date", temporal.pickup_date())
         .withColumn("taxi_type", F.lit(feed.name))
-        .checkpoint()
     )
     replace_partitions(spark, content, silver_path, ["year", "month"], affected, work)
     return touched
@@ -168,10 +167,10 @@ def refresh_gold_incremental(spark: SparkSession, layout: Layout, touched: DataF
     """Rewrite the consolidated table's touched file periods and both facts' touched dates."""
     pin_utc(spark)
     work = f"{layout.state}/work"
-    touched = touched.checkpoint()
+    touched = materialize(touched)
     months = touched.select("year", "month").distinct()
     # Trips without a pickup time are never valid, so they touch no fact date.
-    dates = touched.where(F.col("pickup_date").isNotNull()).select("pickup_date").distinct().checkpoint()
+    dates = materialize(touched.where(F.col("pickup_date").isNotNull()).select("pickup_date").distinct())
 
     silver = {f: layers.read_silver(spark, f, layout.silver(f)) for f in FEEDS}
     trips_content = combine.consolidate({f: df.join(months, ["year", "month"], "left_semi") for f, df in silver.items()})

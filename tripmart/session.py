@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -45,3 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/tripmart-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder once and continue from the stored copy.
+
+    The rows are persisted first, so the checkpoint job writes them instead of
+    computing the whole plan a second time.  The result survives the loss of
+    an executor (unlike a local checkpoint) and has a one-step lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
