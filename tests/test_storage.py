@@ -145,3 +145,17 @@ def test_landed_months_with_different_column_types_are_conformed(spark, scratch)
     assert landed.schema == YELLOW.landed_schema
     clean = refine.clean_trips(landed, YELLOW)
     assert sorted(r.passenger_count for r in clean.collect()) == [2, 3]
+
+
+def test_feed_filter_reaches_the_scan_and_dates_prune(spark, scratch):
+    path = _folder(scratch, "demand")
+    df = spark.createDataFrame(
+        [("2025-01-02", "green", 1), ("2025-01-02", "yellow", 2), ("2025-03-01", "green", 3)],
+        "d string, taxi_type string, trip_count int",
+    ).withColumn("pickup_day", F.to_date("d")).drop("d")
+    writers.overwrite_partitioned(df, path, ("pickup_day",))
+    out = catalog.extract_date_range(spark.read.parquet(path), "pickup_day", "2025-01-01", "2025-01-31", "green")
+    assert [r.trip_count for r in out.collect()] == [1]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(taxi_type,green)" in plan
+    assert "PartitionFilters: [isnotnull(pickup_day" in plan
