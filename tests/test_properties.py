@@ -118,3 +118,19 @@ def test_landing_a_file_again_changes_no_clean_trip(spark, sf001, scratch):
     before = {tuple(r) for r in t.silver(YELLOW).collect()}
     after = {tuple(r) for r in TripTables(spark, root).silver(YELLOW).collect()}
     assert before == after
+
+
+def test_row_order_and_partitioning_do_not_change_clean_trips(spark, sf001, scratch):
+    import os
+
+    from tripmart.plans.tables import TripTables
+
+    t = TripTables(spark, sf001)
+    root = os.path.join(scratch, "shuffled")
+    for name in ("green_trips", "taxi_zones", "trip_loads"):
+        spark.read.parquet(t.path(name)).write.parquet(f"{root}/{name}.parquet")
+    landed = spark.read.parquet(t.path("yellow_trips"))
+    landed.orderBy(F.rand(17)).repartition(7).write.parquet(f"{root}/yellow_trips.parquet")
+    before = {tuple(map(_norm, r)) for r in t.silver(YELLOW).collect()}
+    after = {tuple(map(_norm, r)) for r in TripTables(spark, root).silver(YELLOW).collect()}
+    assert before == after
