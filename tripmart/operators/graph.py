@@ -40,6 +40,7 @@ def pagerank(
 ) -> DataFrame:
     """PageRank over weighted edges, dangling mass spread evenly; ranks sum to 1.
 
+    Raises if ``max_rounds`` rounds do not settle it.
     Iterates ``rank'(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N)``
     until the L1 change falls below ``tol``.  Returns id, pagerank, out_trips, in_trips.
     """
@@ -63,6 +64,7 @@ def pagerank(
     )
     transitions = materialize(transitions)
     rank = materialize(nodes.select("id", F.lit(1.0 / n).alias("rank"), "out_trips"))
+    held = rank
     dangling = rank.where(F.col("out_trips") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for i in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
@@ -88,12 +90,17 @@ def pagerank(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("out_trips") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
-        rank.unpersist()
-        rank = new.drop("old")
+        held.unpersist()
+        held, rank = new, new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
-    return rank.join(nodes.select("id", "in_trips"), "id").select(
+    else:
+        held.unpersist()
+        raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds; raise max_rounds or tol")
+    settled = materialize(rank)
+    held.unpersist()
+    return settled.join(nodes.select("id", "in_trips"), "id").select(
         F.col("id").cast("int").alias("location_id"),
         F.col("rank").alias("pagerank"),
         F.col("out_trips").cast("bigint"),
@@ -111,40 +118,59 @@ def zone_ids(trips: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(
-    edges: DataFrame, min_trips: int = 1, max_rounds: int = 1000, nodes: DataFrame | None = None
-) -> DataFrame:
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """Every linked id with the smallest id of its connected component.
+
+    ``pairs`` has integer columns ``a`` and ``b``; direction, repeats and loops do
+    not matter, and ids without a link to another id are not returned.  Each
+    round first hangs every larger neighbour, then every smaller one, on the least
+    id next to it, so the number of rounds follows the logarithm of the longest
+    path.  Rounds end when no link changes; there is no cap on them.
+    """
+    links = materialize(
+        pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    before = None
+    while True:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        hung = (
+            both.join(least, "a")
+            .where("b > a")
+            .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+            .distinct()
+        )
+        least = hung.groupBy("a").agg(F.min("b").alias("m"))
+        links = materialize(
+            hung.join(least, "a")
+            .where("b <> m")
+            .select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .union(least.select("a", F.col("m").alias("b")))
+            .distinct()
+        )
+        now = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+        if now == before:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("label")).union(
+                links.select(F.col("b").alias("id"), F.col("b").alias("label")).distinct()
+            )
+        before = now
+
+
+def connected_components(edges: DataFrame, min_trips: int = 1, nodes: DataFrame | None = None) -> DataFrame:
     """Undirected components: each node labelled with the smallest id it connects to.
 
     Edges join distinct ids whose trips in both directions add up to at least
-    ``min_trips``.  Labels spread by min-propagation until no label changes.
-    ``nodes`` (column ``id``) defaults to the ids on the edges.
+    ``min_trips``.  ``nodes`` (column ``id``) defaults to the ids on the edges.
     """
-    und = (
+    linked = (
         edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w")
-        .groupBy("a", "b")
+        .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.sum("w").alias("w"))
         .where(F.col("w") >= min_trips)
         .select("a", "b")
     )
-    both = materialize(und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     nodes = flow_nodes(edges) if nodes is None else nodes
-    labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        incoming = (
-            both.join(labels.select(F.col("id").alias("a"), "label"), "a")
-            .groupBy(F.col("b").alias("id"))
-            .agg(F.min("label").alias("nl"))
-        )
-        new = materialize(
-            labels.join(incoming, "id", "left")
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
-        )
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.drop("changed")
-        if changed == 0:
-            break
+    labels = nodes.join(component_labels(linked), "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").cast("int").alias("location_id"),
