@@ -17,7 +17,7 @@ def create(folder: str, label: str, ending: str) -> tuple[str, NativeFile]:
     path = f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}.{ending}"
     system, place = FileSystem.from_uri(path)
     system.create_dir(place.rpartition("/")[0], recursive=True)
-    return path, system.open_output_stream(place)
+    return path, system.open_output_stream(place, compression=None)
 
 
 def open_file(path: str) -> NativeFile:
