@@ -49,3 +49,9 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text + " end")], "doc_id bigint, text string")
     assert sorted((r.n_words, r.n_removed) for r in substrings.without_repeats(docs).collect()) == [(40, 40), (40, 40), (41, 40)]
     assert substrings.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_white_space_around_a_cut_stays():
+    ranges = [{"start": 1, "stop": 3}, {"start": 2, "stop": 4}]
+    assert substrings.cut(b" a\tb c d\n e  f ", ranges)[:3] == (6, 3, b"a e  f")
+    assert substrings.cut(b" a  b ", None)[:3] == (2, 0, b" a  b ")

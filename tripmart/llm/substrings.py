@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import slices, utf8
 from tripmart.llm.wordindex import WordIndex, window_counts
-from tripmart.llm.words import gram_hashes, hashed_words, mix64, sliding_min
+from tripmart.llm.words import gram_hashes, hashed_words, mix64, sliding_min, word_spans
 from tripmart.session import materialize
 
 WINDOW = 35
@@ -201,37 +201,47 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     return found
 
 
-def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut(text: bytes, ranges: list[dict] | None) -> tuple[int, int, bytes, str]:
+    """Words in all and removed, the text without them, and the digest of the words left.
+
+    What stays of a text keeps its white space; parts that come together get one space.
+    """
+    starts, ends = word_spans(np.frombuffer(text, np.uint8))
+    gone = np.zeros(len(starts), bool)
+    for x in ranges or ():
+        gone[x["start"] : x["stop"]] = True
+    removed = int(gone.sum())
+    if removed:
+        heads, stops = _runs(gone)
+        kept = ~gone[heads]
+        text = b" ".join(text[a:b] for a, b in zip(starts[heads[kept]].tolist(), ends[stops[kept] - 1].tolist(), strict=True))
+    return len(starts), removed, text, sha256(b" ".join(text.split())).hexdigest()
+
+
+def _cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts, totals, removed = [], [], []
-        for text, ranges in zip(utf8(batch, "text"), batch.column("ranges").to_pylist(), strict=True):
-            words = text.split()
-            gone = np.zeros(len(words), bool)
-            for x in ranges or ():
-                gone[x["start"] : x["stop"]] = True
-            totals.append(len(words))
-            removed.append(int(gone.sum()))
-            texts.append(b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g) if removed[-1] else b" ".join(words))
-        own = [i for i, x in enumerate(batch.schema.names) if x not in ("text", "ranges")]
+        found = [cut(*x) for x in zip(utf8(batch, "text"), batch.column("ranges").to_pylist(), strict=True)]
+        totals, removed, texts, digests = zip(*found, strict=True)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(i) for i in own]
-            + [pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts).cast(pa.string()), pa.array([sha256(x).hexdigest() for x in texts])],
-            [batch.schema.names[i] for i in own] + ["n_words", "n_removed", "kept_text", "kept_sha256"],
+            [batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts).cast(pa.string()), pa.array(digests)],
+            ["row", *_FOUND],
         )
 
 
+_FOUND = {"n_words": "bigint", "n_removed": "bigint", "kept_text": "string", "kept_sha256": "string"}
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every document with ``n_words``, ``n_removed``, ``kept_text`` and its ``kept_sha256``.
+    """Every document with ``n_words``, ``n_removed``, ``kept_text`` and ``kept_sha256``.
 
-    The kept words are joined by one space.  A NULL text has no words.  Repeated rows
-    repeat each other's words, so their windows are removed from all of them.
-    ``doc_id`` is passed through as it is; an empty table gives an empty result.
+    The digest is that of the kept words joined by one space.  A NULL text has no words.
+    Repeated rows repeat each other's words, so their windows are removed from all of
+    them.  The other columns of ``docs`` stay, except ``text`` and those named like a
+    result; an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", "text", *text_keys(F.col("text")))
+    others = [F.col(f"`{x}`") for x in docs.columns if x != "text" and x not in _FOUND]
+    texts = docs.select(F.struct(*others).alias("row"), F.col("text"), *text_keys(F.col("text")))
     ranges = repeated_ranges(texts.select(*KEY, "text"), window).groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    kind = dict(docs.dtypes)["doc_id"]
-    return (
-        texts.join(ranges, KEY, "left")
-        .select("doc_id", "text", "ranges")
-        .mapInArrow(_kept, f"doc_id {kind}, n_words bigint, n_removed bigint, kept_text string, kept_sha256 string")
-    )
+    joined = texts.join(ranges, KEY, "left").select("row", "text", "ranges")
+    schema = joined.select("row", *[F.lit(None).cast(kind).alias(name) for name, kind in _FOUND.items()]).schema
+    return joined.mapInArrow(_cuts, schema).select("row.*", *_FOUND)
