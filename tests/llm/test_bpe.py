@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tripmart.llm import bpe, pieces
+from tripmart.llm import bpe, pieces, tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +35,17 @@ def test_matches_the_library(path, library):
         assert model.decode(ids) == library.decode(known.ids, skip_special_tokens=False)
 
 
+def test_word_store_matches_the_library(library):
+    store = tokenizer.word_store(library, np.dtype("<u2"))
+    texts = odd_texts()
+    for at in range(0, len(texts), 100):
+        part = texts[at : at + 100]
+        expected = [x.ids for x in library.encode_batch(part, add_special_tokens=False)]
+        assert [np.frombuffer(x, "<u2").tolist() for x in store(part)] == expected
+
+
 def test_store_starts_anew_when_full(path, library, monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_PIECES", 3)
+    monkeypatch.setattr(pieces, "MAX_WORDS", 3)
     model = bpe.BytePairs(path)
     for text in odd_texts()[:50]:
         assert np.frombuffer(model.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids

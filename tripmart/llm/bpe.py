@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.batches import slices, utf8
-from tripmart.llm.pieces import PieceStore
+from tripmart.llm.pieces import WordStore
 
 #: How the vocabulary's texts are split before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -65,7 +65,7 @@ class BytePairs:
         self.keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.ranks, self.merged = np.append(values[order, 0], _NONE), np.append(values[order, 1], 0)
         self._cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.store = PieceStore(self._encode_pieces, tuple(self.special))
+        self.store = WordStore(self._encode_texts, lambda words: self._encode_texts([" " + x for x in words]), tuple(self.special))
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged id of each pair; no rank where either is missing (-1)."""
@@ -180,15 +180,15 @@ class BytePairs:
                     out[word] = flat[a:b]
         return out
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_texts(self, texts: list[str]) -> list[bytes]:
         cut = []
-        for piece in pieces:
+        for text in texts:
             parts: list[bytes | int] = []
-            for text in self._cut.split(piece) if self._cut else [piece]:
-                if text in self.special:
-                    parts.append(self.special[text])
-                else:
-                    parts += [x.encode() for x in SPLIT.findall(text)]
+            if any(x in text for x in self.special):
+                for part in self._cut.split(text):
+                    parts += [self.special[part]] if part in self.special else [x.encode() for x in SPLIT.findall(part)]
+            else:
+                parts = [x.encode() for x in SPLIT.findall(text)]
             cut.append(parts)
         known = self._merge_words(list({x for parts in cut for x in parts if isinstance(x, bytes)}))
         return [b"".join(known[x] if isinstance(x, bytes) else x.to_bytes(4, "little") for x in parts) for parts in cut]

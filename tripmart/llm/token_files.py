@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import shared_files
 from tripmart.llm.batches import slices, utf8
 from tripmart.llm.ordering import slice_edges, slice_number
-from tripmart.llm.pieces import PieceStore
-from tripmart.llm.tokenizer import load_json
+from tripmart.llm.tokenizer import load_json, word_store
 from tripmart.session import materialize
 
 SEQUENCE = 2048
@@ -119,8 +118,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_json(tokenizer_path)
         width = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        special = tuple(x.content for x in tokenizer.get_added_tokens_decoder().values())
-        store = PieceStore(lambda new: [np.array(x.ids, width).tobytes() for x in tokenizer.encode_batch(new, add_special_tokens=False)], special)
+        store = word_store(tokenizer, width)
         writer, at = None, (-1, 0)
 
         def closed() -> pa.RecordBatch:
