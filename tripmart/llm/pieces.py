@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: Words kept per task; the store starts anew when it is full.
-MAX_WORDS = 400_000
+MAX_WORDS = 1000000
 
 
 class WordStore:
