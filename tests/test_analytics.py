@@ -204,3 +204,15 @@ def test_split_strata_pick_the_same_rows(spark, trips01):
         return sorted(map(tuple, df.select(*ids).collect()), key=str)
 
     assert key(whole) == key(split)
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(1, 1500).selectExpr("id AS a", "id + 1 AS b")
+    labels = graph.component_labels(edges).collect()
+    assert len(labels) == 1500 and {r.label for r in labels} == {1}
+
+
+def test_unsettled_pagerank_raises(spark):
+    edges = spark.createDataFrame([(1, 2, 5), (2, 3, 1), (3, 1, 2), (3, 2, 9)], "src int, dst int, w bigint")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graph.pagerank(edges, max_rounds=2)

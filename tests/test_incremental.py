@@ -28,6 +28,8 @@ def test_merge_then_refresh_equals_full_rebuild(spark, scratch):
     later = [r for r in GOLDEN_YELLOW if r not in first]
     # A later delivery that makes the only 2025-01-06 09:00 trip invalid, emptying nothing else.
     later.append(yellow_row(1, "2025-01-06 09:00:00", "2025-01-06 09:05:00", 2, 99, None, 0.5, 0.0, 0.0, 0.0, LOAD2, 2))
+    month = YELLOW.landed_schema.fieldNames().index("month")
+    later = [(*r[:month], 2, *r[month + 1 :]) for r in later]  # one file, so one period
     root = os.path.join(scratch, f"inc-{uuid.uuid4().hex[:8]}")
     tables = write_tables(spark, f"{root}/tables", first, GOLDEN_GREEN, GOLDEN_ZONES)
     layout = Layout(f"{root}/store")
@@ -69,3 +71,44 @@ def test_merge_then_refresh_equals_full_rebuild(spark, scratch):
     again = incremental.merge_new_landings(spark, ledger2, layout)
     assert again.count() == 0
     assert _files(layout.revenue_fact) == after
+
+
+def _store(spark, scratch, rows):
+    root = os.path.join(scratch, f"inc-{uuid.uuid4().hex[:8]}")
+    tables = write_tables(spark, f"{root}/tables", rows, GOLDEN_GREEN, GOLDEN_ZONES)
+    layout, t = Layout(f"{root}/store"), TripTables(spark, tables)
+    for f in FEEDS:
+        writers.append_partitioned(t.landed(f), layout.bronze(f))
+    layers.land_zones(t.zone_rows(), layout.bronze_zones, t.zone_stamp)
+    layers.refresh_silver(spark, layout)
+    layers.refresh_gold(spark, layout)
+    return layout
+
+
+def test_invalid_news_touch_nothing_and_a_failed_refresh_is_made_up_for(spark, scratch, monkeypatch):
+    first = [yellow_row(1, "2025-01-05 09:00:00", "2025-01-05 09:05:00", 1, 2, 1, 1.0, 9.0, 0.0, 9.0, LOAD1, 1)]
+    layout = _store(spark, scratch, first)
+    kept = _files(layout.revenue_fact)
+    news = [
+        yellow_row(1, "2025-01-05 10:00:00", "2025-01-05 10:05:00", 1, 2, 1, 0.0, 9.0, 0.0, 9.0, LOAD2, 2),
+        yellow_row(1, "2025-03-03 10:00:00", "2025-03-03 10:05:00", 1, 2, 1, 1.0, -9.0, 0.0, 9.0, LOAD2, 2),
+        yellow_row(1, "2025-02-02 10:00:00", "2025-02-02 10:05:00", 1, 2, 1, 1.0, 9.0, 0.0, 9.0, LOAD2, 2),
+    ]
+    writers.append_partitioned(spark.createDataFrame(news, YELLOW.landed_schema), layout.bronze(YELLOW))
+    ledger = spark.createDataFrame(
+        [(3, "yellow", 2025, 2, "y2", LOAD2)],
+        "load_id bigint, feed string, year int, month int, file_name string, ingestion_ts timestamp",
+    )
+    incremental.merge_new_landings(spark, ledger, layout)
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental.facts, "daily_revenue", lambda *_: 1 / 0)
+        try:
+            incremental.refresh_gold_incremental(spark, layout)
+        except ZeroDivisionError:
+            pass
+    incremental.merge_new_landings(spark, ledger, layout)
+    incremental.refresh_gold_incremental(spark, layout)
+    after = _files(layout.revenue_fact)
+    assert kept <= after and {p.split("pickup_date=")[1][:10] for p in after - kept} == {"2025-02-02"}
+    assert not os.path.exists(f"{layout.revenue_fact}/pickup_date=2025-03-03")
+    assert incremental.pending_trips(spark, layout).count() == 0

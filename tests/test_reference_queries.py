@@ -19,6 +19,10 @@ CASES = [
     ("vendor_daily_revenue", reports.vendor_daily_revenue, R.VENDOR_DAILY_REVENUE_SQL),
     ("payment_mix_daily", reports.payment_mix_daily, R.PAYMENT_MIX_DAILY_SQL),
     ("borough_daily_revenue", reports.borough_daily_revenue, R.BOROUGH_DAILY_REVENUE_SQL),
+    ("weekly_revenue_by_borough", reports.weekly_revenue_by_borough, R.WEEKLY_REVENUE_BY_BOROUGH_SQL),
+    ("fare_breakdown_monthly", reports.fare_breakdown_monthly, R.FARE_BREAKDOWN_MONTHLY_SQL),
+    ("zone_hourly_balance", reports.zone_hourly_balance, R.ZONE_HOURLY_BALANCE_SQL),
+    ("trips_in_progress_hourly", reports.trips_in_progress_hourly, R.TRIPS_IN_PROGRESS_HOURLY_SQL),
     ("borough_flow_monthly", reports.borough_flow_monthly, R.BOROUGH_FLOW_MONTHLY_SQL),
     ("service_zone_revenue", reports.service_zone_revenue, R.SERVICE_ZONE_REVENUE_SQL),
     ("monthly_revenue_rollup", reports.monthly_revenue_rollup, R.MONTHLY_REVENUE_ROLLUP_SQL),

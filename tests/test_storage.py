@@ -7,8 +7,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tripmart.plans import layers
-from tripmart.sources import catalog, writers
+from tests.fixtures import GOLDEN_ZONES, LOAD1, write_tables, yellow_row
+from tripmart.feeds import YELLOW
+from tripmart.plans import jobs, layers, reports
+from tripmart.sources import catalog, readers, writers
 
 
 def _rounded(row):
@@ -159,3 +161,42 @@ def test_feed_filter_reaches_the_scan_and_dates_prune(spark, scratch):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(taxi_type,green)" in plan
     assert "PartitionFilters: [isnotnull(pickup_day" in plan
+
+
+def test_no_valid_trip_gives_empty_tables(spark, scratch):
+    row = yellow_row(1, "2025-01-05 10:00:00", "2025-01-05 10:05:00", 1, 2, 1, 0.0, 9.0, 0.0, 9.0, LOAD1, 1)
+    tables = write_tables(spark, f"{scratch}/none-{uuid.uuid4().hex[:8]}", [row], [], GOLDEN_ZONES)
+    for job in (jobs.gold_trips, jobs.gold_revenue_fact, jobs.gold_demand_fact):
+        assert job(spark, tables).count() == 0
+    assert jobs.invalid_trip_quarantine(spark, tables).count() == 1
+
+
+def test_nothing_to_quarantine(spark, scratch):
+    row = yellow_row(1, "2025-01-05 10:00:00", "2025-01-05 10:05:00", 1, 2, 1, 1.0, 9.0, 0.0, 9.0, LOAD1, 1)
+    tables = write_tables(spark, f"{scratch}/none-{uuid.uuid4().hex[:8]}", [row], [], GOLDEN_ZONES)
+    assert jobs.invalid_trip_quarantine(spark, tables).count() == 0
+
+
+def test_stored_types_are_cast(spark, scratch):
+    """All files may store a count as a fraction, and one month's files may differ."""
+    row = yellow_row(1, "2025-01-05 10:00:00", "2025-01-05 10:05:00", 1, 2, 3, 1.0, 9.0, 0.0, 9.0, LOAD1, 1)
+    landed = spark.createDataFrame([row], YELLOW.landed_schema)
+    path = f"{scratch}/types-{uuid.uuid4().hex[:8]}"
+    other = landed.withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    writers.append_partitioned(other, path)
+    assert [r.passenger_count for r in readers.read_landed_trips(spark, path, YELLOW).collect()] == [3]
+    writers.append_partitioned(landed, path)
+    assert [r.passenger_count for r in readers.read_landed_trips(spark, path, YELLOW).collect()] == [3, 3]
+
+
+def test_reports_read_a_stored_mart(spark, sf001):
+    run = jobs.MartRun(spark, sf001)
+    run.revenue_fact()
+    run.zone_dim()
+    stored = {r.report: (r.rows, r.trips) for r in reports.refresh_reports(spark, run.layout.root).collect()}
+    assert set(stored) == set(reports.STORED_REPORTS)
+    for name in ("borough_daily_revenue", "revenue_day_over_day", "distance_histogram"):
+        fresh = reports.STORED_REPORTS[name](spark, sf001)
+        read = reports.STORED_REPORTS[name](spark, run.layout.root)
+        assert "landed" not in read._jdf.queryExecution().toString() and "row_number" not in read._jdf.queryExecution().toString()
+        assert stored[name][0] == fresh.count() == read.count()

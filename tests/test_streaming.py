@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.fixtures import LOAD1, LOAD2, yellow_row
 from tripmart.feeds import YELLOW
 from tripmart.streaming import trips as st
@@ -64,3 +67,33 @@ def test_latest_trips_survive_a_restart_without_double_counting(spark, scratch):
     _run(start())
     _run(start())
     assert [r.vendor_id for r in st.current_silver(spark, f"{root}/changes", YELLOW).collect()] == [2]
+
+
+def test_a_file_without_a_ledger_entry_waits_for_it(spark, scratch):
+    root = os.path.join(scratch, f"ledger-{uuid.uuid4().hex[:8]}")
+    row = yellow_row(1, "2025-01-06 10:00:00", "2025-01-06 10:05:00", 1, 2, 1, 1.0, 5.0, 0.0, 5.0, LOAD1, 1)
+    for load in (1, 2):
+        _drop(spark, f"{root}/drop", load, [row])
+    entries = [(load, LOAD1, 2025, 1) for load in (1, 2)]
+
+    def land(known):
+        ledger = spark.createDataFrame(known, "load_id bigint, ingestion_ts timestamp, year int, month int")
+        stream = st.landing_stream(spark, YELLOW, f"{root}/drop/*/*/*.parquet", ledger)
+        return st.start_landing(stream, f"{root}/landed", f"{root}/ckpt")
+
+    with pytest.raises(StreamingQueryException, match="no ledger entry for load 2"):
+        land(entries[:1]).awaitTermination()
+    _run(land(entries))
+    assert spark.read.parquet(f"{root}/landed").count() == 2
+
+
+def test_future_pickups_do_not_move_the_watermark(spark, scratch):
+    root = os.path.join(scratch, f"future-{uuid.uuid4().hex[:8]}")
+    row = lambda pickup, pu: yellow_row(1, pickup, pickup, pu, 2, 1, 1.0, 5.0, 0.0, 5.0, LOAD1, 1)
+    for n, rows in enumerate([[row("2031-01-01 00:00:00", 5)], [row("2025-01-01 10:15:00", 7)], [row("2025-01-09 10:15:00", 8)], [row("2025-01-10 10:15:00", 8)]], 1):
+        _drop(spark, f"{root}/drop", n, rows)
+        windows = st.hourly_pickup_windows(st.landed_stream(spark, YELLOW, f"{root}/drop/*/*/*.parquet"), YELLOW, "1 day")
+        _run(st.start_windows(windows, f"{root}/out", f"{root}/ckpt"))
+    assert 7 in {r.pu_location_id for r in spark.read.parquet(f"{root}/out").collect()}
+    landed = spark.read.schema(YELLOW.landed_schema).parquet(f"{root}/drop/*/*/*.parquet")
+    assert [r.pu_location_id for r in st.future_pickups(landed, YELLOW).collect()] == [5]

@@ -73,8 +73,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "gold":
         _counts(layers.refresh_gold(spark, layout, args.database))
     elif args.command == "merge":
-        touched = incremental.merge_new_landings(spark, readers.read_ledger(spark, args.ledger), layout)
-        incremental.refresh_gold_incremental(spark, layout, touched)
+        incremental.merge_new_landings(spark, readers.read_ledger(spark, args.ledger), layout)
+        incremental.refresh_gold_incremental(spark, layout)
     return 0
 
 

@@ -8,7 +8,7 @@ take it with zone labels attached (``combine.attach_zone_labels``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.feeds import TRIP_KEY
@@ -43,6 +43,93 @@ def borough_daily_revenue(labelled: DataFrame) -> DataFrame:
     )
 
 
+def weekly_revenue_by_borough(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy(F.trunc(temporal.pickup_date(), "week").alias("week_start"), "taxi_type", "pu_borough").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.avg("total_amount").alias("avg_revenue"),
+    )
+
+
+FARE_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "cbd_congestion_fee",
+    "ehail_fee",
+)
+
+
+def fare_breakdown_monthly(trips: DataFrame) -> DataFrame:
+    """Monthly sums of the amount paid and of its parts; a trip's gap is what its parts leave open."""
+    gap = F.col("total_amount") - sum((F.coalesce(F.col(c), F.lit(0.0)) for c in FARE_PARTS[1:]), F.coalesce(F.col(FARE_PARTS[0]), F.lit(0.0)))
+    return (
+        trips.withColumn("gap", gap)
+        .groupBy(temporal.pickup_year().alias("pickup_year"), temporal.pickup_month().alias("pickup_month"), "taxi_type")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            *[F.sum(c).alias(c) for c in ("total_amount", *FARE_PARTS)],
+            F.count_if(F.isnan("gap") | (F.abs("gap") > 0.005)).alias("mismatched_trips"),
+            F.coalesce(F.round(F.sum("gap"), 2), F.lit(0.0)).alias("unexplained_amount"),
+        )
+    )
+
+
+def zone_hourly_balance(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per zone and clock hour; the balance runs from midnight."""
+
+    def event(at: str, zone: str, departures: int) -> Column:
+        return F.struct(
+            F.date_trunc("hour", at).alias("hour_start"),
+            F.col(zone).alias("location_id"),
+            F.lit(departures).alias("departures"),
+            F.lit(1 - departures).alias("arrivals"),
+        )
+
+    day = Window.partitionBy("taxi_type", "location_id", F.to_date("hour_start")).orderBy("hour_start")
+    events = F.array(event("pickup_ts", "pu_location_id", 1), event("dropoff_ts", "do_location_id", 0))
+    return (
+        trips.select("taxi_type", F.inline(events))
+        .groupBy("hour_start", "taxi_type", "location_id")
+        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+        .withColumn("day_balance", F.sum(F.col("arrivals") - F.col("departures")).over(day))
+    )
+
+
+def trips_in_progress_hourly(trips: DataFrame) -> DataFrame:
+    """Peak and mean number of trips under way in every clock hour that any trip touches.
+
+    A trip is cut at the hours it crosses, so each hour is counted by itself.
+    """
+    hour = 3_600_000_000
+    start, end = F.unix_micros("pickup_ts"), F.unix_micros("dropoff_ts")
+    parts = (
+        trips.where(F.col("dropoff_ts") > F.col("pickup_ts"))
+        .select("taxi_type", start.alias("start"), end.alias("end"))
+        .select("*", F.explode(F.sequence(F.floor(F.col("start") / hour), F.floor((F.col("end") - 1) / hour))).alias("hour"))
+        .select("taxi_type", "hour", F.greatest("start", F.col("hour") * hour).alias("start"), F.least("end", (F.col("hour") + 1) * hour).alias("end"))
+    )
+    changes = F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), (F.col("end") - F.col("start")).alias("length")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("bigint").alias("length")),
+    )
+    so_far = Window.partitionBy("taxi_type", "hour").orderBy("at")
+    return (
+        parts.select("taxi_type", "hour", F.inline(changes))
+        .groupBy("taxi_type", "hour", "at")
+        .agg(F.sum("change").alias("change"), F.sum("length").alias("length"))
+        .withColumn("under_way", F.sum("change").over(so_far))
+        .groupBy("taxi_type", "hour")
+        .agg(F.max("under_way").alias("peak_trips"), (F.sum("length") / hour).alias("avg_trips"))
+        .select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "taxi_type", "peak_trips", "avg_trips")
+    )
+
+
 def borough_flow_monthly(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(
         temporal.pickup_year().alias("pickup_year"),
@@ -112,20 +199,15 @@ def revenue_rolling_7day(revenue_fact: DataFrame) -> DataFrame:
 
 def revenue_day_over_day(revenue_fact: DataFrame) -> DataFrame:
     """Revenue against exactly one calendar day earlier for the same feed."""
-    prev = revenue_fact.select(
-        F.date_add("pickup_date", 1).alias("pickup_date"),
-        "taxi_type",
-        F.col("total_trip_revenue").alias("prev_revenue"),
-    )
-    j = revenue_fact.select("pickup_date", "taxi_type", F.col("total_trip_revenue").alias("revenue")).join(
-        prev, ["pickup_date", "taxi_type"], "left"
-    )
+    day_before = Window.partitionBy("taxi_type").orderBy(F.unix_date("pickup_date")).rangeBetween(-1, -1)
     change = F.col("revenue") - F.col("prev_revenue")
-    return j.select(
+    return revenue_fact.select(
         "pickup_date",
         "taxi_type",
-        "revenue",
-        "prev_revenue",
+        F.col("total_trip_revenue").alias("revenue"),
+        F.max("total_trip_revenue").over(day_before).alias("prev_revenue"),
+    ).select(
+        "*",
         change.alias("change"),
         F.when(F.col("prev_revenue") != 0, change / F.col("prev_revenue")).alias("change_ratio"),
     )

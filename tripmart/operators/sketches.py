@@ -183,11 +183,6 @@ def stratified_sample(
         .where(F.col("_u") < F.col("_t"))
         .withColumn("_b", F.least(F.floor(F.col("_u") / F.col("_t") * F.col("_nb")), F.col("_nb") - 1).cast("int"))
     )
-    # One row per stratum: cheap to inspect.  Only strata too large for one task are split.
-    if sizes.agg(F.max("_nb")).first()[0] in (None, 1):
-        whole = Window.partitionBy(*names).orderBy(F.col("_u"), *[F.col(c) for c in id_cols])
-        ranked = cands.withColumn("_r", F.row_number().over(whole))
-        return ranked.where(F.col("_r") <= F.col("_k")).select(*df.columns)
     per_bucket = cands.groupBy(*names, "_b").agg(F.count(F.lit(1)).alias("_c"))
     before = per_bucket.withColumn(
         "_before",

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tripmart.feeds import FEEDS, TRIP_KEY
 from tripmart.functions import temporal
 from tripmart.operators import combine, graph, models, sketches
-from tripmart.plans.tables import TripTables
+from tripmart.plans.tables import TripTables, open_tables
 from tripmart.session import checkpoint_root, materialize
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TripTables:
     checkpoint_root(spark)
-    return TripTables(spark, tables_dir)
+    return open_tables(spark, tables_dir)
 
 
 def approx_distinct_trips_by_zone(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -68,8 +68,11 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_flow_components(spark: SparkSession, tables_dir: str, min_trips: int = 1) -> DataFrame:
     """Connected components of the undirected zone trip network."""
-    trips = _t(spark, tables_dir).consolidated()
-    return graph.connected_components(graph.flow_edges(trips), min_trips, nodes=graph.zone_ids(trips))
+    pairs = materialize(
+        _t(spark, tables_dir).consolidated().groupBy("pu_location_id", "do_location_id").agg(F.count(F.lit(1)).alias("w"))
+    )
+    edges = pairs.dropna().select(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst"), "w")
+    return graph.connected_components(edges, min_trips, nodes=graph.zone_ids(pairs))
 
 
 def zone_demand_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:

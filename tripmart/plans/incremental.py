@@ -13,6 +13,9 @@ read), then swapped in with a dynamic partition overwrite; partitions left
 without rows are cleared with a static-partition ``INSERT OVERWRITE``.  A
 trip's pickup time is part of its key, so the pickup dates a merge touches
 are exactly the dates whose facts can change.
+
+The touched trips are stored before silver changes, and stay pending until a gold
+refresh has used them.  So a run that fails in between is completed by the next one.
 """
 
 from __future__ import annotations
@@ -96,11 +99,13 @@ def merge_feed(
     new_rows: DataFrame,
     silver_path: str,
     work: str,
-) -> DataFrame:
+    touched_path: str,
+) -> None:
     """Upsert and delete one feed's silver trips by key from the rows of newer landings.
 
-    Returns the touched trip keys with their pickup date and file period (old
-    and new), for the gold refresh.
+    First stores the trips that leave or enter silver, with their pickup date and
+    file period, at ``touched_path``.  Newer deliveries that are invalid and replace
+    nothing touch no partition.
     """
     winners = materialize(refine.keep_latest(refine.conform_trips(new_rows, feed), feed))
     keys = _keys(winners)
@@ -110,21 +115,22 @@ def merge_feed(
     affected = old_hit.select("year", "month").union(valid_new.select("year", "month")).distinct()
     kept = old.join(affected, ["year", "month"], "left_semi").join(keys, _key_match(old, keys), "left_anti")
     content = kept.unionByName(valid_new.select(*feed.conformed_names))
-    touched = materialize(
+    touched = (
         old_hit.select(*TRIP_KEY, "year", "month")
-        .unionByName(winners.select(*TRIP_KEY, "year", "month"))
+        .unionByName(valid_new.select(*TRIP_KEY, "year", "month"))
         .withColumn("pickup_date", temporal.pickup_date())
         .withColumn("taxi_type", F.lit(feed.name))
     )
+    touched.write.parquet(touched_path)
     replace_partitions(spark, content, silver_path, ["year", "month"], affected, work)
-    return touched
 
 
 def merge_new_landings(spark: SparkSession, ledger: DataFrame, layout: Layout) -> DataFrame:
     """Merge every landed but not yet merged ledger entry into the stored silver tables.
 
     Entries are taken in ``load_id`` order; an entry already merged is
-    skipped, so repeating a merge changes nothing.  Returns the touched trips.
+    skipped, so repeating a merge changes nothing.  Returns the touched trips that
+    no gold refresh has used yet.
     """
     pin_utc(spark)
     done = merged_loads(spark, layout)
@@ -132,42 +138,52 @@ def merge_new_landings(spark: SparkSession, ledger: DataFrame, layout: Layout) -
     last_done = done.agg(F.max("ingestion_ts")).first()[0]
     pending = [e for e in plan_entries(ledger) if e.load_id not in done_ids]
     work = f"{layout.state}/work"
-    touched = []
     if not pending:
-        return spark.createDataFrame(
-            [], f"{', '.join(f'{k} {t}' for k, t in _KEY_TYPES)}, year int, month int, pickup_date date, taxi_type string"
-        )
+        return pending_trips(spark, layout)
     if last_done is not None:
         first_new = ledger.where(F.col("load_id") == pending[0].load_id).select("ingestion_ts").first()[0]
         if first_new <= last_done:
             raise ValueError("new landings must be newer than every merged landing")
     for f in FEEDS:
-        ids = [e.load_id for e in pending if e.feed == f.name]
-        if not ids:
+        entries = [e for e in pending if e.feed == f.name]
+        if not entries:
             continue
-        stamps = ledger.where(F.col("load_id").isin(ids)).select("ingestion_ts")
-        landed = readers.read_landed_trips(spark, layout.bronze(f), f)
+        stamps = ledger.where(F.col("load_id").isin([e.load_id for e in entries])).select("ingestion_ts")
+        # The file periods prune the scan to the new landings' folders.
+        periods = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in sorted({(e.year, e.month) for e in entries})])
+        landed = readers.read_landed_trips(spark, layout.bronze(f), f).where(periods)
         new_rows = landed.join(F.broadcast(stamps), "ingestion_ts").select(*f.landed_schema.fieldNames())
-        touched.append(merge_feed(spark, f, new_rows, layout.silver(f), work))
+        merge_feed(spark, f, new_rows, layout.silver(f), work, f"{layout.state}/touched/batch={uuid.uuid4().hex}")
     record = ledger.where(F.col("load_id").isin([e.load_id for e in pending])).select("load_id", "feed", "ingestion_ts")
     record.write.mode("append").parquet(f"{layout.state}/merged_loads")
-    return reduce(lambda a, b: a.unionByName(b), touched)
+    return pending_trips(spark, layout)
 
 
-_KEY_TYPES = (
-    ("vendor_id", "int"),
-    ("pickup_ts", "timestamp"),
-    ("dropoff_ts", "timestamp"),
-    ("pu_location_id", "int"),
-    ("do_location_id", "int"),
+TOUCHED_SCHEMA = (
+    "vendor_id int, pickup_ts timestamp, dropoff_ts timestamp, pu_location_id int, do_location_id int, "
+    "year int, month int, pickup_date date, taxi_type string, batch string"
 )
 
 
-def refresh_gold_incremental(spark: SparkSession, layout: Layout, touched: DataFrame) -> None:
-    """Rewrite the consolidated table's touched file periods and both facts' touched dates."""
+def pending_trips(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Trips touched by merges that no gold refresh has used yet."""
+    path, used = f"{layout.state}/touched", f"{layout.state}/refreshed"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], TOUCHED_SCHEMA)
+    touched = spark.read.schema(TOUCHED_SCHEMA).parquet(path)
+    if not path_exists(spark, used):
+        return touched
+    return touched.join(spark.read.schema("batch string").parquet(used).distinct(), "batch", "left_anti")
+
+
+def refresh_gold_incremental(spark: SparkSession, layout: Layout, touched: DataFrame | None = None) -> None:
+    """Rewrite the consolidated table's touched file periods and both facts' touched dates.
+
+    ``touched`` defaults to all pending trips, which then count as used.
+    """
     pin_utc(spark)
     work = f"{layout.state}/work"
-    touched = materialize(touched)
+    touched = materialize(pending_trips(spark, layout) if touched is None else touched)
     months = touched.select("year", "month").distinct()
     # Trips without a pickup time are never valid, so they touch no fact date.
     dates = materialize(touched.where(F.col("pickup_date").isNotNull()).select("pickup_date").distinct())
@@ -186,4 +202,5 @@ def refresh_gold_incremental(spark: SparkSession, layout: Layout, touched: DataF
     replace_partitions(
         spark, demand, layout.demand_fact, ["pickup_day"], dates.select(F.col("pickup_date").alias("pickup_day")), work
     )
+    touched.select("batch").distinct().write.mode("append").parquet(f"{layout.state}/refreshed")
 

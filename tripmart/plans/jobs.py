@@ -168,8 +168,9 @@ def invalid_trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripmart.plans.reports import QUARANTINE_COLUMNS, invalid_trip_quarantine_rows
 
     r = _run(spark, tables_dir, "quarantine")
-    writers.overwrite_partitioned(invalid_trip_quarantine_rows(spark, tables_dir), r.layout.quarantine, ("taxi_type",))
-    return spark.read.parquet(r.layout.quarantine).select(*QUARANTINE_COLUMNS)
+    rows = invalid_trip_quarantine_rows(spark, tables_dir)
+    writers.overwrite_partitioned(rows, r.layout.quarantine, ("taxi_type",))
+    return readers.read_declared(spark, r.layout.quarantine, rows.schema).select(*QUARANTINE_COLUMNS)
 
 
 # Modelling jobs --------------------------------------------------------
@@ -272,3 +273,16 @@ def extract_demand_range(
     r = _run(spark, tables_dir, "extract-demand")
     r.demand_fact()
     return catalog.extract_date_range(r.read("gold_demand_fact"), "pickup_day", start_day, end_day, taxi_type)
+
+
+# Reports ---------------------------------------------------------------
+
+
+def mart_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the mart once, then store every trip report from it."""
+    from tripmart.plans.reports import refresh_reports
+
+    r = _run(spark, tables_dir, "reports")
+    r.revenue_fact()
+    r.zone_dim()
+    return refresh_reports(spark, r.layout.root)

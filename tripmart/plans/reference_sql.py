@@ -234,6 +234,60 @@ FROM trips t LEFT JOIN zones z ON t.pu_location_id = z.location_id
 GROUP BY 1, 2, 3
 """
 
+WEEKLY_REVENUE_BY_BOROUGH_SQL = CLEAN_TRIPS_CTE + """
+SELECT CAST(date_trunc('week', CAST(t.pickup_ts AS DATE)) AS DATE) AS week_start, t.taxi_type,
+       z.borough AS pu_borough, count(*) AS trip_count, sum(t.total_amount) AS total_revenue,
+       avg(t.total_amount) AS avg_revenue
+FROM trips t LEFT JOIN zones z ON t.pu_location_id = z.location_id
+GROUP BY 1, 2, 3
+"""
+
+FARE_BREAKDOWN_MONTHLY_SQL = CLEAN_TRIPS_CTE + """
+, gaps AS (
+  SELECT *, total_amount - (coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+         + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+         + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0) + coalesce(cbd_congestion_fee, 0)
+         + coalesce(ehail_fee, 0)) AS gap
+  FROM trips)
+SELECT CAST(year(pickup_ts) AS INTEGER) AS pickup_year, CAST(month(pickup_ts) AS INTEGER) AS pickup_month, taxi_type,
+       count(*) AS trip_count, sum(total_amount) AS total_amount, sum(fare_amount) AS fare_amount,
+       sum(extra) AS extra, sum(mta_tax) AS mta_tax, sum(tip_amount) AS tip_amount,
+       sum(tolls_amount) AS tolls_amount, sum(improvement_surcharge) AS improvement_surcharge,
+       sum(congestion_surcharge) AS congestion_surcharge, sum(airport_fee) AS airport_fee,
+       sum(cbd_congestion_fee) AS cbd_congestion_fee, sum(ehail_fee) AS ehail_fee,
+       count(*) FILTER (CAST(gap AS VARCHAR) = 'nan' OR abs(gap) > 0.005) AS mismatched_trips,
+       coalesce(round(sum(gap), 2), 0) AS unexplained_amount
+FROM gaps GROUP BY 1, 2, 3
+"""
+
+ZONE_HOURLY_BALANCE_SQL = CLEAN_TRIPS_CTE + """
+, events AS (
+  SELECT date_trunc('hour', pickup_ts) AS hour_start, taxi_type, pu_location_id AS location_id, 1 AS d, 0 AS a FROM trips
+  UNION ALL
+  SELECT date_trunc('hour', dropoff_ts), taxi_type, do_location_id, 0, 1 FROM trips),
+hours AS (SELECT hour_start, taxi_type, location_id, sum(d) AS departures, sum(a) AS arrivals FROM events GROUP BY 1, 2, 3)
+SELECT hour_start, taxi_type, location_id, CAST(departures AS BIGINT) AS departures, CAST(arrivals AS BIGINT) AS arrivals,
+       CAST(sum(arrivals - departures) OVER (
+         PARTITION BY taxi_type, location_id, CAST(hour_start AS DATE) ORDER BY hour_start) AS BIGINT) AS day_balance
+FROM hours
+"""
+
+TRIPS_IN_PROGRESS_HOURLY_SQL = CLEAN_TRIPS_CTE + """
+, parts AS (
+  SELECT taxi_type, h AS hour_start, greatest(pickup_ts, h) AS a, least(dropoff_ts, h + INTERVAL 1 HOUR) AS b
+  FROM (SELECT taxi_type, pickup_ts, dropoff_ts,
+               unnest(range(date_trunc('hour', pickup_ts), dropoff_ts, INTERVAL 1 HOUR)) AS h
+        FROM trips WHERE dropoff_ts > pickup_ts)),
+steps AS (
+  SELECT taxi_type, hour_start, moment, sum(change) AS change FROM (
+    SELECT taxi_type, hour_start, a AS moment, 1 AS change FROM parts UNION ALL SELECT taxi_type, hour_start, b, -1 FROM parts)
+  GROUP BY 1, 2, 3),
+counts AS (SELECT taxi_type, hour_start, sum(change) OVER (PARTITION BY taxi_type, hour_start ORDER BY moment) AS n FROM steps),
+lengths AS (SELECT taxi_type, hour_start, sum(epoch_us(b) - epoch_us(a)) / 3600000000.0 AS avg_trips FROM parts GROUP BY 1, 2)
+SELECT c.hour_start, c.taxi_type, CAST(max(c.n) AS BIGINT) AS peak_trips, CAST(any_value(l.avg_trips) AS DOUBLE) AS avg_trips
+FROM counts c JOIN lengths l USING (taxi_type, hour_start) GROUP BY 1, 2
+"""
+
 BOROUGH_FLOW_MONTHLY_SQL = CLEAN_TRIPS_CTE + """
 SELECT CAST(year(pickup_ts) AS INTEGER) AS pickup_year, CAST(month(pickup_ts) AS INTEGER) AS pickup_month,
        pu_borough, do_borough, count(*) AS trip_count, sum(total_amount) AS total_revenue,

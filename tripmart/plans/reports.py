@@ -2,8 +2,8 @@
 
 Each function takes a session and a folder of tables (see
 ``tripmart.plans.tables``) and returns a lazy DataFrame: the whole chain from
-landed rows to the report is one Spark plan.  Against a stored mart, call the
-operators in ``tripmart.operators`` on the stored consolidated table instead.
+landed rows to the report is one Spark plan.  Given the root of a stored mart,
+reports read its consolidated trips, revenue fact and zone dimension instead.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, GREEN, TRIP_KEY, YELLOW
 from tripmart.operators import audit, combine, reports
-from tripmart.plans.tables import TripTables
+from tripmart.plans.tables import TripTables, open_tables
+from tripmart.sources import writers
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TripTables:
-    return TripTables(spark, tables_dir)
+    return open_tables(spark, tables_dir)
 
 
 # Cleaning layer, lazily ------------------------------------------------
@@ -223,6 +224,26 @@ def borough_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.borough_daily_revenue(_labelled(spark, tables_dir, ("pu",)))
 
 
+def weekly_revenue_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per week (from Monday), feed and pickup borough."""
+    return reports.weekly_revenue_by_borough(_labelled(spark, tables_dir, ("pu",)))
+
+
+def fare_breakdown_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue per feed by fare component, with what the components leave open."""
+    return reports.fare_breakdown_monthly(_t(spark, tables_dir).consolidated())
+
+
+def zone_hourly_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxis arriving in and leaving each zone per hour, with the day's balance so far."""
+    return reports.zone_hourly_balance(_t(spark, tables_dir).consolidated())
+
+
+def trips_in_progress_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips are under way at once per feed and hour: the peak and the average."""
+    return reports.trips_in_progress_hourly(_t(spark, tables_dir).consolidated())
+
+
 def borough_flow_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.borough_flow_monthly(_labelled(spark, tables_dir))
 
@@ -358,3 +379,42 @@ def trip_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
         temporal.pickup_hour().alias("pickup_hour"),
         temporal.weekday_iso().alias("pickup_weekday_iso"),
     )
+
+
+#: The reports that a refresh of the stored mart keeps as tables.
+STORED_REPORTS = {
+    "vendor_daily_revenue": vendor_daily_revenue,
+    "borough_daily_revenue": borough_daily_revenue,
+    "weekly_revenue_by_borough": weekly_revenue_by_borough,
+    "payment_mix_daily": payment_mix_daily,
+    "revenue_rolling_7day": revenue_rolling_7day,
+    "revenue_day_over_day": revenue_day_over_day,
+    "busiest_hour_per_day": busiest_hour_per_day,
+    "top_pickup_zones_daily": top_pickup_zones_daily,
+    "pickup_zone_hourly_demand": pickup_zone_hourly_demand,
+    "weekday_hour_profile": weekday_hour_profile,
+    "monthly_revenue_rollup": monthly_revenue_rollup,
+    "service_zone_revenue": service_zone_revenue,
+    "borough_flow_monthly": borough_flow_monthly,
+    "top_zone_pairs_monthly": top_zone_pairs_monthly,
+    "trip_duration_percentiles_by_borough": trip_duration_percentiles_by_borough,
+    "distance_histogram": distance_histogram,
+    "passenger_count_distribution": passenger_count_distribution,
+}
+
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store every report of the mart at ``root`` as a table under ``reports/``.
+
+    Returns ``report``, its stored ``rows``, and ``trips``, the sum of its ``trip_count`` (NULL
+    if it has no such column or no rows).
+    """
+    found = []
+    for name, report in STORED_REPORTS.items():
+        path = f"{root.rstrip('/')}/reports/{name}"
+        rows = report(spark, root)
+        writers.overwrite_snapshot(rows, path)
+        trips = F.sum("trip_count") if "trip_count" in rows.columns else F.lit(None)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        found.append((name, *stored.agg(F.count(F.lit(1)), trips.cast("bigint")).first()))
+    return spark.createDataFrame(found, "report string, rows bigint, trips bigint")

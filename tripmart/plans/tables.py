@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.feeds import (
     CONSOLIDATED_NAMES,
     FEEDS,
+    ZONE_DIM_SCHEMA,
     ZONE_LABELS,
     ZONE_RAW_COLUMNS,
     Feed,
     struct,
 )
 from tripmart.operators import combine, facts, refine
+from tripmart.plans import layers
+from tripmart.plans.landing import path_exists
 from tripmart.session import pin_utc
 from tripmart.sources import readers
 
@@ -101,3 +104,34 @@ class TripTables:
         labels = [f"{r}_{c}" for r in ("pu", "do") for c in ZONE_LABELS]
         return self.with_zones(self.consolidated()).select(*CONSOLIDATED_NAMES, *labels)
 
+
+class StoredTables(TripTables):
+    """The same layers, read from a stored mart instead of derived from landed rows."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.layout = layers.Layout(root)
+
+    def landed(self, feed: Feed) -> DataFrame:
+        return readers.read_landed_trips(self.spark, self.layout.bronze(feed), feed)
+
+    def landed_raw(self, feed: Feed) -> DataFrame:
+        return self.spark.read.parquet(self.layout.bronze(feed))
+
+    def silver(self, feed: Feed) -> DataFrame:
+        return layers.read_silver(self.spark, feed, self.layout.silver(feed))
+
+    def silver_zones(self) -> DataFrame:
+        return readers.read_declared(self.spark, self.layout.zone_dim, ZONE_DIM_SCHEMA)
+
+    def consolidated(self) -> DataFrame:
+        return layers.read_gold_trips(self.spark, self.layout.gold_trips)
+
+    def revenue_fact(self) -> DataFrame:
+        return layers.read_revenue_fact(self.spark, self.layout.revenue_fact)
+
+
+def open_tables(spark: SparkSession, folder: str) -> TripTables:
+    """The layers of a folder: a stored mart if it holds one, else a folder of landed tables."""
+    stored = path_exists(spark, layers.Layout(folder).gold_trips)
+    return StoredTables(spark, folder) if stored else TripTables(spark, folder)

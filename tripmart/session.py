@@ -24,9 +24,9 @@ def pin_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this cluster.
 
-    Read from ``spark.checkpoint.dir``.  When the session has none, the
-    warehouse folder (also shared by every executor) hosts one, and it is
-    registered so that ``DataFrame.checkpoint`` works too.
+    Read from ``spark.checkpoint.dir``.  A session on one machine may have none; the
+    warehouse folder then hosts one.  On a cluster that folder may lie on the driver's
+    own disk, so the setting is required there.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -35,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

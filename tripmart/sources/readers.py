@@ -28,13 +28,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names found in the files under ``path``, merged over all footers.
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema of the files under ``path``, merged over all footers.
 
     None when the table holds no data file yet (an empty table has nothing to check).
     """
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path).columns
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
     except AnalysisException as e:
         if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -42,14 +42,25 @@ def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, check: bool = True) -> DataFrame:
-    """Read Parquet under a declared schema, failing clearly if a column is absent."""
-    if check:
-        found = stored_columns(spark, path)
-        if found is not None:
-            require_columns(found, schema.fieldNames(), path)
+    """Read Parquet under a declared schema, failing clearly if a column is absent.
+
+    Columns stored with another type are read as stored and cast.
+    """
+    found = stored_schema(spark, path) if check else None
+    if found is not None:
+        require_columns(found.fieldNames(), schema.fieldNames(), path)
+        if any(found[f.name].dataType != f.dataType for f in schema.fields):
+            return _cast(spark.read.schema(found).parquet(path), schema, {})
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _cast(stored: DataFrame, schema: T.StructType, values: dict[str, str]) -> DataFrame:
+    """The declared columns with plain casts; ``values`` gives those that folder names hold."""
+    return stored.select(
+        *[(F.lit(values[f.name]) if f.name in values else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
 def read_raw_file(spark: SparkSession, path: str) -> DataFrame:
     """One raw monthly trip file, with the schema stored in it; extra columns pass through."""
     return spark.read.parquet(path)
@@ -69,10 +80,9 @@ def read_landed_trips(spark: SparkSession, path: str, feed: Feed, check: bool =
     """All landed rows of a feed (every month, every delivery) under its declared schema.
 
     Only the columns the feed description names are read; columns that a
-    later file adds are ignored here and reported by the drift audits.  When
-    monthly files disagree on a column's physical type, the footers cannot be
-    merged; each file period is then read with its own schema, cast to the
-    declared types and the periods are unioned.
+    later file adds are ignored here and reported by the drift audits.  Columns
+    stored with another type are cast.  When files disagree on a type, their
+    footers cannot be merged; they are then read in groups that agree.
     """
     try:
         return read_declared(spark, path, feed.landed_schema, check)
@@ -110,17 +120,22 @@ def partition_dirs(spark: SparkSession, path: str) -> list[tuple[str, dict[str,
 
 
 def read_by_period(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read each partition folder with its own stored schema, cast to ``schema``, and union."""
+    """Read files in groups that agree on their types, cast each to ``schema``, and union them.
+
+    A group is a partition folder, or a single file where a folder's files disagree.
+    """
     frames = []
-    types = {f.name: f.dataType for f in schema.fields}
     for folder, values in partition_dirs(spark, path):
-        part = spark.read.parquet(folder)
-        present = set(part.columns) | set(values)
-        require_columns(sorted(present), schema.fieldNames(), folder)
-        cols = [
-            (F.lit(values[n]) if n in values else F.col(n)).cast(types[n]).alias(n) for n in schema.fieldNames()
-        ]
-        frames.append(part.select(*cols))
+        try:
+            parts = [spark.read.option("mergeSchema", "true").parquet(folder)]
+        except Exception as e:
+            if not _is_type_conflict(e):
+                raise
+            files = spark.read.schema(schema).parquet(folder).inputFiles()
+            parts = [spark.read.parquet(file) for file in files]
+        for part in parts:
+            require_columns(sorted({*part.columns, *values}), schema.fieldNames(), folder)
+            frames.append(_cast(part, schema, values))
     if not frames:
         return spark.createDataFrame([], schema)
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -2,15 +2,17 @@
 
 Every replace is a static overwrite set on the writer itself, so session
 settings cannot turn it into a dynamic one: all old partitions go.  Before a
-partitioned write, rows are clustered by the partition columns with a
+partitioned replace, rows are clustered by the partition columns with a
 ``rebalance`` hint, so each task writes few files and adaptive execution can
-still split an oversized partition.
+still split an oversized partition.  A landed file has one period, so appending
+it needs no clustering.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -21,14 +23,17 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def _rows(obs: Observation, df: DataFrame, path: str) -> int:
+    """Rows counted by a finished write, or else (an empty input may report nothing) in its files."""
+    try:
+        return obs.get["rows"]
+    except Py4JJavaError:
+        return df.sparkSession.read.schema(df.schema).parquet(path).count()
+
+
 def append_partitioned(df: DataFrame, path: str, partition_by=("year", "month")) -> None:
     """Append rows under ``year=/month=``; landing a file twice doubles its rows."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("append")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitioned(df: DataFrame, path: str, partition_by) -> int:
@@ -41,7 +46,7 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_by) -> int:
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return obs.get["rows"]
+    return _rows(obs, df, path)
 
 
 def overwrite_partitions_dynamic(df: DataFrame, path: str, partition_by) -> None:
@@ -59,4 +64,4 @@ def overwrite_snapshot(df: DataFrame, path: str) -> int:
     """Replace an unpartitioned table; no history is kept.  Returns rows written."""
     df, obs = _observed(df)
     df.write.mode("overwrite").parquet(path)
-    return obs.get["rows"]
+    return _rows(obs, df, path)

@@ -38,13 +38,16 @@ def landing_stream(
     """Raw files arriving under ``drop_glob`` (``.../<load_id>/<file>/...``), stamped from the ledger.
 
     The load id is read from each file's folder; the ledger gives that
-    landing's stamp and file period.
+    landing's stamp and file period.  A file without a ledger entry fails the batch, so
+    it lands once the entry is there and the stream is restarted.
     """
     raw = _file_stream(spark, feed.raw_schema, drop_glob, max_files_per_trigger)
     load_id = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/[^/]+/[^/]+$", 1).cast("bigint")
     tagged = raw.withColumn("load_id", load_id)
     stamps = ledger.select("load_id", "ingestion_ts", "year", "month")
-    return tagged.join(stamps, "load_id").select(*feed.raw_schema.fieldNames(), "ingestion_ts", "year", "month")
+    missing = F.raise_error(F.concat(F.lit("no ledger entry for load "), F.coalesce(F.col("load_id").cast("string"), F.lit("?"))))
+    stamp = F.when(F.col("ingestion_ts").isNull(), missing.cast("timestamp")).otherwise(F.col("ingestion_ts"))
+    return tagged.join(stamps, "load_id", "left").select(*feed.raw_schema.fieldNames(), stamp.alias("ingestion_ts"), "year", "month")
 
 
 def start_landing(stream: DataFrame, bronze_path: str, checkpoint: str):
@@ -243,8 +246,12 @@ def start_alerts(alerts: DataFrame, path: str, checkpoint: str):
 
 
 def hourly_pickup_windows(landed: DataFrame, feed: Feed, watermark: str = "2 days") -> DataFrame:
-    """Pickups per zone in hourly event-time windows; rows later than the watermark are dropped."""
-    conformed = refine.conform_trips(landed, feed).where(F.col("pickup_ts").isNotNull())
+    """Pickups per zone in hourly event-time windows; rows later than the watermark are dropped.
+
+    A pickup dated after its own landing can't be right and would make every later row
+    count as late, so such rows are left to ``future_pickups``.
+    """
+    conformed = refine.conform_trips(landed, feed).where(F.col("pickup_ts") <= F.col("ingestion_ts"))
     return (
         conformed.withWatermark("pickup_ts", watermark)
         .groupBy(F.window("pickup_ts", "1 hour"), "pu_location_id")
@@ -260,6 +267,12 @@ def hourly_pickup_windows(landed: DataFrame, feed: Feed, watermark: str = "2 day
     )
 
 
+def future_pickups(landed: DataFrame, feed: Feed) -> DataFrame:
+    """Arriving rows whose pickup lies after their landing, which no window counts."""
+    conformed = refine.conform_trips(landed, feed).where(F.col("pickup_ts") > F.col("ingestion_ts"))
+    return conformed.select(F.lit(feed.name).alias("taxi_type"), "ingestion_ts", "year", "month", *TRIP_KEY)
+
+
 def start_windows(windows: DataFrame, path: str, checkpoint: str):
     return (
         windows.writeStream.format("parquet")
