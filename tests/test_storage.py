@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 
 from pyspark.sql import functions as F
@@ -200,3 +201,24 @@ def test_reports_read_a_stored_mart(spark, sf001):
         read = reports.STORED_REPORTS[name](spark, run.layout.root)
         assert "landed" not in read._jdf.queryExecution().toString() and "row_number" not in read._jdf.queryExecution().toString()
         assert stored[name][0] == fresh.count() == read.count()
+
+
+def test_readers_always_find_a_whole_version(spark, scratch):
+    """A reader polls while versions with and without a column replace each other."""
+    root, name = _folder(scratch, "poll"), f"poll_{uuid.uuid4().hex[:8]}"
+    old = spark.createDataFrame([(1, 1.5)], "k int, v double")
+    catalog.publish_table(spark, old, name, root)
+    seen, stop = set(), threading.Event()
+
+    def poll():
+        while not stop.is_set():
+            seen.add(tuple(tuple(r.asDict().items()) for r in spark.table(name).collect()))
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for _ in range(4):
+        catalog.publish_table(spark, old.select(F.lit(2).alias("k")), name, root)
+        catalog.publish_table(spark, old, name, root)
+    stop.set()
+    reader.join()
+    assert seen <= {((("k", 1), ("v", 1.5)),), ((("k", 2),),)} and seen

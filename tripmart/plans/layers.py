@@ -235,8 +235,3 @@ def refresh_gold(spark: SparkSession, layout: Layout, database: str | None = Non
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     """A small ``(dataset, rows)`` report of what a refresh stored."""
     return spark.createDataFrame(counts, "dataset string, rows bigint")
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-

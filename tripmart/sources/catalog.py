@@ -1,16 +1,8 @@
-"""Publishing facts as catalog tables and extracting them for reporting.
+"""Publishing facts in the catalog and extracting them for reporting.
 
-A publish writes the fact to a new, immutable version folder and then points
-the catalog table at it.  When the columns are unchanged, or new columns are
-only appended, the table stays in place: ``ALTER TABLE ... ADD COLUMNS`` then
-one ``ALTER TABLE ... SET LOCATION`` moves the pointer, so readers see the old
-or the new version and never a mix.  When columns are removed or changed, the
-table definition is recreated over the new folder; the data folders are never
-partially written, so a reader still never mixes the two versions' rows.
-Between the two statements of an appending change, a reader may see the old
-rows with the new column as NULL.  Tables are external (they name their
-location), so the catalog never owns or deletes data and a leftover warehouse
-folder cannot block a republish.
+A publish writes the fact to a new, immutable version folder, then replaces the
+catalog's view of it in one statement.  Readers see the old or the new version, with
+that version's columns, at every moment.  The catalog never owns or deletes data.
 """
 
 from __future__ import annotations
@@ -26,11 +18,6 @@ def qualified(name: str, database: str | None) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
-def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
-
-
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
@@ -38,37 +25,20 @@ def publish_table(
     root: str,
     database: str | None = None,
 ) -> str:
-    """Write ``df`` as a new version under ``root/name`` and make table ``name`` show it.
+    """Write ``df`` as a new version under ``root/name`` and make ``name`` show it.
 
-    Returns the qualified table name.
+    Returns the qualified name.
     """
     version_path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version_path)
     table = qualified(name, database)
-    new_schema = spark.read.parquet(version_path).schema
-    old_schema = spark.table(table).schema if spark.catalog.tableExists(name, database) else None
-    if old_schema is not None and _only_adds_columns(old_schema, new_schema):
-        added = new_schema.fields[len(old_schema.fields):]
-        if added:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version_path}'")
-        spark.sql(f"REFRESH TABLE {table}")
-    else:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new_schema.fields)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{version_path}'")
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {table}")  # a table of that name from elsewhere; views replace each other
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{version_path}`")
     return table
 
 
-def _only_adds_columns(old, new) -> bool:
-    """True when ``new`` is ``old`` followed by zero or more extra columns."""
-    n = len(old.fields)
-    return len(new.fields) >= n and [(f.name, f.dataType) for f in new.fields[:n]] == [
-        (f.name, f.dataType) for f in old.fields
-    ]
-
-
 def export_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Every row and column of a published table, in no particular order."""
     return spark.sql(f"SELECT * FROM {qualified(name, database)}")
