@@ -44,10 +44,9 @@ def regression_report(
     the prediction), model_rmse and r2 = 1 - model_rmse^2 / baseline_rmse^2.
     """
     spark = usable.sparkSession
-    data = usable.withColumn("label", F.col(label).cast("double"))
+    # Only what the model needs is stored, once, and both parts are read from it.
+    data = materialize(usable.select("taxi_type", "pickup_ts", F.col(label).cast("double").alias("label"), *numeric_features))
     train, test = split_by_month(data, cutoff)
-    train = materialize(train)
-    test = materialize(test)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
     n_train, mean = stats["n"], stats["mean"]
     n_test = test.count()

@@ -1,10 +1,9 @@
 """Approximate aggregates and reproducible sampling over trips.
 
-Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
-Greenwald-Khanna sketch; both merge partial states map-side, so memory per
-group is fixed whatever the group's size.  Heavy zone pairs use a
-Misra-Gries summary kept per task and merged across tasks, which bounds each
-task's state to ``counters`` entries per month.
+All sketches are Spark's own aggregates: HyperLogLog for distinct counts (small for
+small groups), Greenwald-Khanna for quantiles and frequent items for heavy zone
+pairs.  Their partial states merge before the shuffle, so memory per group is
+bounded whatever the group's size.
 """
 
 from __future__ import annotations
@@ -17,13 +16,16 @@ from pyspark.sql import functions as F
 from tripmart.functions import temporal
 
 
-def approx_distinct_keys(
-    df: DataFrame, group_cols: list, key_cols: list[str], rsd: float = 0.01
-) -> DataFrame:
-    """Per group: estimated distinct keys (NULL parts counting as a value) and exact rows."""
-    key = F.struct(*[F.col(c) for c in key_cols])
+def approx_distinct_keys(df: DataFrame, group_cols: list, key_cols: list[str], log_size: int = 13) -> DataFrame:
+    """Per group: estimated distinct keys (NULL parts counting as a value) and exact rows.
+
+    A sketch has at most ``2 ** log_size`` registers; its standard error is about
+    ``1.04 / sqrt(2 ** log_size)``.
+    """
+    # The hash skips NULLs, so each part is hashed with whether it is one.
+    key = F.xxhash64(*[x for c in key_cols for x in (F.col(c).isNull(), F.col(c))])
     return df.groupBy(*group_cols).agg(
-        F.approx_count_distinct(key, rsd).alias("est_trips"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, log_size)).alias("est_trips"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -53,81 +55,26 @@ def approx_quantiles(
     )
 
 
-def _misra_gries_partition(counters: int):
-    """Per task: a Misra-Gries summary per month, updated one Arrow batch at a time."""
-    keys = ["pickup_year", "pickup_month", "pu_location_id", "do_location_id"]
-
-    def cut(summary):
-        # Keep at most `counters` entries per month by subtracting the (counters+1)-th count.
-        sizes = summary.groupby(level=[0, 1]).transform("size")
-        if (sizes <= counters).all():
-            return summary
-        kth = summary.groupby(level=[0, 1]).transform(
-            lambda c: c.nlargest(counters + 1).iloc[-1] if len(c) > counters else 0
-        )
-        reduced = summary - kth
-        return reduced[reduced > 0]
-
-    def run(batches):
-        summary = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            counts = batch.groupby(keys, sort=False).size()
-            summary = counts if summary is None else summary.add(counts, fill_value=0)
-            summary = cut(summary)
-        if summary is None or summary.empty:
-            return
-        out = summary.rename("c").reset_index()
-        yield out.astype(
-            {"pickup_year": "int32", "pickup_month": "int32", "pu_location_id": "int32", "do_location_id": "int32", "c": "int64"}
-        )
-
-    return run
-
-
-def heavy_zone_pairs(trips: DataFrame, k: int = 20, counters: int = 400) -> DataFrame:
+def heavy_zone_pairs(trips: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
     """Approximate k heaviest (pickup, dropoff) zone pairs per pickup month, feeds combined.
 
-    Each task summarises its rows with ``counters`` Misra-Gries counters per
-    month; summaries merge by adding counters and cutting at the
-    (counters+1)-th largest.  Every estimate undercounts by at most
-    N / (counters + 1) for a month of N trips.  To centre the error, half that
-    bound is added back, so ``|est - true| <= N / (2 (counters + 1))``.
+    One aggregate keeps ``tracked`` pairs per month.  An estimate is off by a few
+    ``N / tracked`` at most for a month of N trips, and exact while fewer pairs occur.
     """
-    pairs = trips.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull()).select(
-        temporal.pickup_year().alias("pickup_year"),
-        temporal.pickup_month().alias("pickup_month"),
-        "pu_location_id",
-        "do_location_id",
-    )
-    month_trips = pairs.groupBy("pickup_year", "pickup_month").agg(F.count(F.lit(1)).alias("month_trips"))
-    schema = "pickup_year int, pickup_month int, pu_location_id int, do_location_id int, c bigint"
-    local = pairs.mapInPandas(_misra_gries_partition(counters), schema)
-    merged = local.groupBy("pickup_year", "pickup_month", "pu_location_id", "do_location_id").agg(
-        F.sum("c").alias("c")
-    )
-    month = Window.partitionBy("pickup_year", "pickup_month")
-    by_count = month.orderBy(F.col("c").desc())
-    cut = merged.withColumn("_r", F.row_number().over(by_count)).withColumn(
-        "_cut", F.max(F.when(F.col("_r") == counters + 1, F.col("c"))).over(month)
-    )
-    kept = cut.withColumn("c", F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).where(F.col("c") > 0)
-    est = kept.join(month_trips, ["pickup_year", "pickup_month"]).withColumn(
-        "est_count",
-        (F.col("c") + F.floor(F.col("month_trips") / (2 * (counters + 1)))).cast("bigint"),
-    )
-    ranked = est.withColumn(
-        "rank",
-        F.row_number().over(month.orderBy(F.col("est_count").desc(), "pu_location_id", "do_location_id")),
+    pair = F.shiftleft(F.col("pu_location_id").cast("bigint"), 32) + F.col("do_location_id")
+    months = (
+        trips.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
+        .select(temporal.pickup_year().alias("pickup_year"), temporal.pickup_month().alias("pickup_month"), pair.alias("pair"))
+        .groupBy("pickup_year", "pickup_month")
+        .agg(F.expr(f"approx_top_k(pair, {k}, {tracked})").alias("top"), F.count(F.lit(1)).alias("month_trips"))
     )
-    return ranked.where(F.col("rank") <= k).select(
+    return months.select("pickup_year", "pickup_month", F.posexplode("top").alias("place", "found"), "month_trips").select(
         "pickup_year",
         "pickup_month",
-        F.col("rank").cast("int").alias("rank"),
-        "pu_location_id",
-        "do_location_id",
-        "est_count",
+        (F.col("place") + 1).alias("rank"),
+        F.shiftright("found.item", 32).cast("int").alias("pu_location_id"),
+        F.col("found.item").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("do_location_id"),
+        F.col("found.count").alias("est_count"),
         "month_trips",
     )
 

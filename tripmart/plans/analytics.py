@@ -21,7 +21,7 @@ def _t(spark: SparkSession, tables_dir: str) -> TripTables:
     return open_tables(spark, tables_dir)
 
 
-def approx_distinct_trips_by_zone(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_trips_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct trips delivered per feed, pickup zone and day, before deduplication."""
     t = _t(spark, tables_dir)
     frames = []
@@ -35,7 +35,7 @@ def approx_distinct_trips_by_zone(spark: SparkSession, tables_dir: str, rsd: flo
             F.col(pu).alias("pu_location_id"),
             F.to_date(F.col(pickup).cast("timestamp")).alias("pickup_date"),
         ).withColumn("taxi_type", F.lit(feed.name))
-        frames.append(sketches.approx_distinct_keys(df, ["taxi_type", "pu_location_id", "pickup_date"], key, rsd))
+        frames.append(sketches.approx_distinct_keys(df, ["taxi_type", "pu_location_id", "pickup_date"], key))
     return combine.union_feeds(frames)
 
 
