@@ -6,14 +6,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-#: Rows are handled in slices of this many, so that no step copies a whole batch.
+#: Rows are handled in slices of at most this many rows and about this many bytes, so that
+#: no step copies a whole batch.
 SLICE_ROWS = 512
+SLICE_BYTES = 8 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.slice(at, SLICE_ROWS)
+        rows = max(1, min(SLICE_ROWS, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes)))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 def utf8(batch: pa.RecordBatch, name: str) -> list[bytes]:
