@@ -45,6 +45,21 @@ def test_whole_page():
     assert m.main_text("<nav>a", m.default_weights()) == ""
 
 
+def test_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><template><p>Not this.</p></template><script>var t;</script>"
+    article = "<article><p>First part.</p><p>Second part.</p></article>"
+    for start in ("<body>", "", "<img src=a.png>", "<body><head>"):
+        assert m.main_text(f"{head}{start}{article}</html>", m.default_weights()) == "First part. Second part."
+    assert [text for node in m.parse(f"{head} Loose text<p>More") for _, text in node.text] == [" Loose text", "More"]
+
+
+def test_stray_quotes_in_tags():
+    texts = lambda page: [text for node in m.parse(page) for _, text in node.text]
+    assert texts("""<p class="a"">One</p><p class="b"">Two</p>""") == ["One", "Two"]
+    assert texts("""<p class='a''>One</p><p title=it's>Two</p><p data-q=a=">Three</p><p id="c>Four</p>""") == ["One", "Two", "Three", "Four"]
+    assert texts("""<p title = "a>b" id='c>"d'>One</p><p class=>Two</p>""") == ["One", "Two"]
+
+
 def test_odd_rows_and_deep_pages(spark):
     deep = "<div>" * 5000 + "<article><p>Deep text here.</p></article>"
     rows = [(1, "u", None), (None, None, "<article><p>Some text.</p></article>"), (3, "u", deep), (3, "u", deep), (4, "u", "<article>" + "<p>One two.</p>" * 30_000)]

@@ -29,6 +29,8 @@ EPOCHS = 12
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style noscript template textarea title iframe object svg canvas select option button head".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
+#: Elements that can stand in a head; any other, or text, ends a head without an end tag.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that stand inside a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -37,7 +39,10 @@ INLINE = frozenset(
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table tbody thead body html div article section main aside nav header footer form".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A quote opens a value only after "="; any other one is a character like the rest, and the tag ends at the next ">".
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>|<[!?][^>]*>""", re.S
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -62,6 +67,8 @@ def parse(page: str) -> list[Node]:
     links = silent = at = place = 0
 
     def add(text: str) -> None:
+        if stack[-1][0] == "head" and text.strip():
+            close(len(stack) - 1)
         if text and not silent:
             node = nodes[stack[-1][1]]
             node.text.append((place, text))
@@ -81,6 +88,8 @@ def parse(page: str) -> list[Node]:
         if not found[2]:
             continue
         tag = found[2].lower()
+        if stack[-1][0] == "head" and not found[1] and tag not in IN_HEAD:
+            close(len(stack) - 1)
         if found[1]:
             opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if opened:
