@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tripmart.llm import quality
 
@@ -32,6 +33,19 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.quality_score <= 1 for r in found.values())
 
 
+def test_copies_do_not_fill_the_training_sample(spark):
+    rows = [(i, "same" if i % 3 == 0 else f"text {i}", 1) for i in range(6000)]
+    examples = spark.createDataFrame(rows, "source bigint, text string, label int")
+    sample = [r.text for r in quality.training_sample(examples, 600).collect()]
+    assert 500 < len(sample) < 700
+    assert 0.25 < sample.count("same") / len(sample) < 0.42
+    repeated = examples.withColumn("source", F.when(F.col("text") == "same", 0).otherwise(F.col("source")))
+    assert 500 < quality.training_sample(repeated, 600).count() < 700
+    few = examples.select(F.concat(F.lit("text "), F.col("source") % 3).alias("text"), "label")
+    assert quality.training_sample(few, 600).count() == 3
+    assert quality.training_sample(examples, 6000).count() == 6000
+
+
 def test_empty_cases(spark):
     model = quality.fit(spark.createDataFrame([], "text string, label int"))
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "!")], "doc_id bigint, text string")

@@ -54,7 +54,8 @@ def held_out() -> F.Column:
 def quality_model(spark: SparkSession, tables_dir: str) -> tuple:
     """The quality model, trained on labelled documents that are not held out."""
     labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out() & F.col("label").isNotNull())
-    return quality.fit(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels.distinct(), "doc_id").select("text", "label"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("source"))
+    return quality.fit(docs.join(labels.distinct(), "doc_id").select("source", "text", "label"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,24 +123,39 @@ def train(texts: list[bytes], labels: np.ndarray, alpha: float = 0.15, beta: flo
     return weights[:-1] * SCALE, float(weights[-1])
 
 
+def training_sample(examples: DataFrame, rows: int) -> DataFrame:
+    """``text``, ``label`` and ``draw`` of all labelled rows, or of about ``rows`` if there are more.
+
+    Rows are drawn by a hash of ``source``, or of the text without such a column, so that
+    copies of a text from several sources are drawn one by one.  Among more than ``rows``
+    rows, those with equal source, text and label count as one.
+    """
+    source = "source" if "source" in examples.columns else "text"
+    drawn = examples.where("label is not null").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"), F.xxhash64(F.lit("draw"), source).alias("draw")
+    )
+    total, distinct = drawn.agg(F.count("*"), F.count_distinct("draw")).first()
+    if total <= rows:
+        return drawn
+    return drawn.where(F.pmod("draw", F.lit(distinct)) < rows).distinct()
+
+
 def fit(examples: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
-    """Train on at most about ``rows`` rows of ``text`` and ``label`` (0 or 1), drawn by a hash.
+    """Train on at most about ``rows`` rows of ``text`` and ``label`` (0 or 1); see ``training_sample``.
 
     The same rows give the same weights, however they are partitioned.  Rows without
     a label are left out; without any labelled row, every weight is 0.
     """
-    examples = examples.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-    total = examples.select("label").count()
-    drawn = examples.withColumn("draw", F.xxhash64(F.lit("draw"), "text"))
-    if total > rows:
-        drawn = drawn.where(F.pmod("draw", F.lit(1_000_000)) < int(1_000_000 * rows / total))
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sample = pd.concat(parts).sort_values(["draw", "text", "label"])
+        held = [*parts]
+        if not held:
+            return
+        sample = pd.concat(held).sort_values(["draw", "text", "label"])
         weights, bias = train([x.encode() for x in sample["text"]], sample["label"].to_numpy())
         yield pd.DataFrame({"weights": [weights.astype("<f4").tobytes()], "bias": [bias]})
 
-    found = drawn.repartition(1).mapInPandas(run, "weights binary, bias double").first() if total else None
+    found = training_sample(examples, rows).repartition(1).mapInPandas(run, "weights binary, bias double").first()
     return (np.frombuffer(found.weights, "<f4").astype(float), found.bias) if found else (np.zeros(BUCKETS), 0.0)
 
 
