@@ -40,6 +40,19 @@ def test_edits_are_located(spark):
     assert found == [17, 40]
 
 
+def test_likeness_counts_equal_leaves(spark):
+    pairs = [("A.\nA.", "A."), ("A. B. A.", "B. A. A."), ("A. A. A. B.", "A. A. C."), ("", ""), ("A.", "")]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    found = rows.select(merkle.likeness(merkle.counted_leaves(F.col("a")), merkle.counted_leaves(F.col("b")))).collect()
+    assert [round(r[0], 6) for r in found] == [round(x, 6) for x in (2 / 3, 1, 4 / 7, 1, 0)]
+
+
+def test_white_space_changes_the_fingerprint(spark):
+    texts = ["a. b", "a.  b", "a.\tb", " a. b", "a. b ", "a.\nb", "a.\n\nb", "a. b\n", "a.b", "", " ", "  ", "\n", "\t", "a. b\r"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert rows.select(merkle.root(merkle.paragraphs(F.col("text")))).distinct().count() == len(texts)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c"), (None, None)], "doc_id bigint, text string")
     assert merkle.edit_report(docs).count() == 4

@@ -1,16 +1,18 @@
 """Document fingerprints: Merkle trees over the paragraphs and sections of a text.
 
-A paragraph is a line.  ``SECTION_PARAGRAPHS`` paragraphs make a section, and the
-root is a digest of the section hashes: equal roots mean equal texts.  Where roots
-differ, only differing sections need a look to find the edited paragraphs.  Below
-paragraphs, phrases (words up to a punctuation mark, ``PHRASE_WORDS`` at most) tell
-how much two texts have in common.
+The leaves are phrases: words up to a punctuation mark, ``PHRASE_WORDS`` at most.  A
+paragraph is a line, and its hash is taken over its leaves' hashes.  ``SECTION_PARAGRAPHS``
+paragraphs make a section, and the root is a digest of the section hashes: equal roots
+mean equal texts.  Where roots differ, only differing sections need a look to find the
+edited paragraphs, and the leaves tell how much two texts have in common.
 
 Everything here is made of Spark's own column functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +21,38 @@ from tripmart.llm.ordering import slice_edges, slice_number
 SECTION_PARAGRAPHS = 8
 PHRASE_WORDS = 12
 _PHRASE = rf"(?:\S*[^\s.!?,;:|][ \t]+){{0,{PHRASE_WORDS - 1}}}\S+"
+#: White space is a leaf too, except for one space between phrases, so that the leaves hold the whole text.
+_LEAF = rf"{_PHRASE}|\s{{2,}}|[^\S ]|^ | \z"
 #: Documents are put in order in slices of about this many.
 SLICE_ROWS = 1000
 
 
+def leaves(text: Column) -> Column:
+    """The hashes of every paragraph's leaves, an array for each paragraph."""
+    return F.transform(F.split(text, "\n"), lambda p: F.transform(F.regexp_extract_all(p, F.lit(_LEAF), F.lit(0)), lambda x: F.xxhash64(x)))
+
+
 def paragraphs(text: Column) -> Column:
     """The hash of every paragraph."""
-    return F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p))
+    return F.transform(leaves(text), lambda p: F.xxhash64(p))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def counted_leaves(text: Column) -> Column:
+    """All leaves of a text as distinct hashes: equal leaves are numbered (none for an empty text)."""
+
+    def number(found: Column, starts: Column) -> Column:
+        end = lambda i: F.coalesce(F.get(starts, i + 1), F.size(found)) - 1
+        return F.flatten(F.transform(starts, lambda a, i: F.transform(F.sequence(a, end(i)), lambda at: F.xxhash64(F.get(found, at), at - a))))
 
+    def first_places(found: Column) -> Column:
+        return F.array_compact(F.transform(found, lambda x, i: F.when(F.get(found, i - 1) == x, F.lit(None)).otherwise(i)))
 
-def phrases(text: Column) -> Column:
-    """The distinct hashes of the text's phrases (none for a blank text)."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_PHRASE), F.lit(0)), lambda p: F.xxhash64(p)))
+    return _with(F.sort_array(F.flatten(leaves(text))), lambda found: _with(first_places(found), lambda starts: number(found, starts)))
 
 
 def sections(hashes: Column) -> Column:
@@ -61,13 +83,13 @@ def edited_paragraphs(before: Column, after: Column) -> Column:
 
 
 def likeness(one: Column, two: Column) -> Column:
-    """The share of phrases that two texts have in common, 0 to 1; 1 if neither has any."""
+    """The share of leaves that two texts have in common, in any order, 0 to 1; 1 if neither has any."""
     total = F.size(one) + F.size(two)
     return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(one, two)) / total)
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``next_text`` and ``next_phrases``, those of the next lower ``doc_id``.
+    """``docs`` with ``next_text`` and ``next_leaves``, those of the next lower ``doc_id``.
 
     After the lowest comes the highest.  Rows with the same ``doc_id`` follow each other
     in a fixed order, and rows without one come last.  Each slice of the order is a
@@ -87,7 +109,7 @@ def with_next(docs: DataFrame) -> DataFrame:
         .select("*", "place.*")
         .drop("place")
         .withColumn("next_text", F.lead("text").over(order))
-        .withColumn("next_phrases", F.lead("phrases").over(order))
+        .withColumn("next_leaves", F.lead("leaves").over(order))
         .where(~F.col("guest"))
         .drop("slice", "guest")
     )
@@ -106,19 +128,19 @@ def edit_report(docs: DataFrame) -> DataFrame:
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
     return (
-        with_next(texts.withColumn("phrases", phrases(F.col("text"))))
+        with_next(texts.withColumn("leaves", counted_leaves(F.col("text"))))
         .withColumn("edited", edited)
         .withColumn("before", paragraphs(F.col("text")))
         .withColumn("after", paragraphs(F.col("edited")))
-        .withColumn("edited_phrases", phrases(F.col("edited")))
+        .withColumn("edited_leaves", counted_leaves(F.col("edited")))
         .select(
             "doc_id",
             F.char_length("text").cast("bigint").alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
             root(F.col("before")).alias("fingerprint"),
             root(F.col("after")).alias("edited_fingerprint"),
-            likeness(F.col("phrases"), F.col("edited_phrases")).alias("near_edited"),
-            likeness(F.col("phrases"), F.col("next_phrases")).alias("near_next"),
+            likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
+            likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"),
             F.get(edited_paragraphs(F.col("before"), F.col("after")), F.lit(0)).alias("first_edited_paragraph"),
         )
     )
