@@ -31,6 +31,7 @@ _TYPES = {
     "timestamp": T.TimestampType(),
     "timestamp_ntz": T.TimestampNTZType(),
     "date": T.DateType(),
+    "boolean": T.BooleanType(),
 }
 
 
@@ -271,6 +272,9 @@ CONSOLIDATED_COLUMNS = (
 CONSOLIDATED_SCHEMA = struct(CONSOLIDATED_COLUMNS)
 CONSOLIDATED_NAMES = [n for n, _ in CONSOLIDATED_COLUMNS]
 
+# Every trip's versions across landings: consolidated columns, then what holds for the version.
+TRIP_VERSION_SCHEMA = struct((*CONSOLIDATED_COLUMNS, ("superseded_ts", "timestamp"), ("is_valid", "boolean")))
+
 
 # Zone lookup CSV columns and their conformed names and types.
 ZONE_RAW_COLUMNS = (
@@ -290,6 +294,18 @@ ZONE_LANDED_SCHEMA = struct(list(ZONE_RAW_COLUMNS) + [("ingestion_ts", "timestam
 ZONE_DIM_SCHEMA = struct([(n, t) for _, n, t in ZONE_CONFORMED])
 ZONE_LABELS = ("borough", "zone", "service_zone")
 
+# Every landed edition of the zone lookup.
+ZONE_EDITION_SCHEMA = struct(
+    (
+        ("LocationID", "bigint"),
+        ("Borough", "string"),
+        ("Zone", "string"),
+        ("service_zone", "string"),
+        ("effective_date", "date"),
+        ("ingestion_ts", "timestamp"),
+    )
+)
+
 # Landing ledger: one row per landing of a monthly file.
 LEDGER_SCHEMA = struct(
     (

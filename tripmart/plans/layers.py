@@ -72,6 +72,18 @@ class Layout:
     def zone_dim(self) -> str:
         return self._p("gold", "gold_zone_lookup_dim")
 
+    @property
+    def trip_history(self) -> str:
+        return self._p("gold", "gold_trip_version_history")
+
+    @property
+    def daily_summaries(self) -> str:
+        return self._p("gold", "gold_trip_daily_summaries")
+
+    @property
+    def zone_label_periods(self) -> str:
+        return self._p("gold", "gold_zone_label_periods")
+
     @property
     def quarantine(self) -> str:
         return self._p("silver", "quarantine")
