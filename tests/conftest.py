@@ -61,7 +61,7 @@ def duck_for(tables_dir: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("yellow_trips", "green_trips", "taxi_zones", "trip_loads"):
+    for name in ("yellow_trips", "green_trips", "taxi_zones", "trip_loads", "zone_editions"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
