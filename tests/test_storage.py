@@ -6,6 +6,7 @@ import os
 import threading
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import GOLDEN_ZONES, LOAD1, write_tables, yellow_row
@@ -222,3 +223,24 @@ def test_readers_always_find_a_whole_version(spark, scratch):
     stop.set()
     reader.join()
     assert seen <= {((("k", 1), ("v", 1.5)),), ((("k", 2),),)} and seen
+
+
+def test_publishing_over_a_table_keeps_its_rows(spark, scratch, monkeypatch):
+    name = f"owned_{uuid.uuid4().hex[:8]}"
+    spark.range(3).write.saveAsTable(name)
+    root, news = os.path.join(scratch, name), spark.range(5)
+    with monkeypatch.context() as broken:
+        run = type(spark).sql
+
+        def failing(session, text, *args, **kwargs):
+            if text.startswith("CREATE OR REPLACE VIEW"):
+                raise RuntimeError("no view")
+            return run(session, text, *args, **kwargs)
+
+        broken.setattr(type(spark), "sql", failing)
+        with pytest.raises(RuntimeError):
+            catalog.publish_table(spark, news, name, root)
+    assert spark.table(name).count() == 3
+    catalog.publish_table(spark, news, name, root)
+    old = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_before_")]
+    assert spark.table(name).count() == 5 and [spark.table(t).count() for t in old] == [3]

@@ -30,7 +30,7 @@ from tripmart.feeds import FEEDS, TRIP_KEY, ZONE_DIM_SCHEMA, Feed
 from tripmart.functions import temporal
 from tripmart.operators import combine, facts, refine
 from tripmart.plans import layers
-from tripmart.plans.landing import path_exists, plan_entries
+from tripmart.plans.landing import path_exists, plan_entries, withdrawn_loads
 from tripmart.plans.layers import Layout
 from tripmart.session import materialize, pin_utc
 from tripmart.sources import readers, writers
@@ -38,12 +38,12 @@ from tripmart.sources import readers, writers
 MERGED_LOADS_SCHEMA = "load_id bigint, feed string, ingestion_ts timestamp"
 
 
-def _key_match(left: DataFrame, right: DataFrame, prefix: str = "_k_"):
+def key_match(left: DataFrame, right: DataFrame, prefix: str = "_k_"):
     """Null-safe equality on every trip key part (NULL parts are equal)."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in TRIP_KEY])
 
 
-def _keys(df: DataFrame, prefix: str = "_k_") -> DataFrame:
+def trip_keys(df: DataFrame, prefix: str = "_k_") -> DataFrame:
     return df.select(*[F.col(k).alias(f"{prefix}{k}") for k in TRIP_KEY]).distinct()
 
 
@@ -93,27 +93,26 @@ def replace_partitions(
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def merge_feed(
+def replace_trips(
     spark: SparkSession,
     feed: Feed,
-    new_rows: DataFrame,
+    winners: DataFrame,
+    keys: DataFrame,
     silver_path: str,
     work: str,
     touched_path: str,
 ) -> None:
-    """Upsert and delete one feed's silver trips by key from the rows of newer landings.
+    """Give the trips named by ``keys`` their new winning deliveries in one feed's silver table.
 
-    First stores the trips that leave or enter silver, with their pickup date and
-    file period, at ``touched_path``.  Newer deliveries that are invalid and replace
-    nothing touch no partition.
+    ``winners`` holds those deliveries; a trip without one, or with an invalid one, leaves
+    silver.  First stores the trips that leave or enter silver, with their pickup date and
+    file period, at ``touched_path``.  Invalid winners that replace nothing touch no partition.
     """
-    winners = materialize(refine.keep_latest(refine.conform_trips(new_rows, feed), feed))
-    keys = _keys(winners)
     old = layers.read_silver(spark, feed, silver_path)
-    old_hit = old.join(keys, _key_match(old, keys), "left_semi")
+    old_hit = old.join(keys, key_match(old, keys), "left_semi")
     valid_new = refine.validate(winners)
     affected = old_hit.select("year", "month").union(valid_new.select("year", "month")).distinct()
-    kept = old.join(affected, ["year", "month"], "left_semi").join(keys, _key_match(old, keys), "left_anti")
+    kept = old.join(affected, ["year", "month"], "left_semi").join(keys, key_match(old, keys), "left_anti")
     content = kept.unionByName(valid_new.select(*feed.conformed_names))
     touched = (
         old_hit.select(*TRIP_KEY, "year", "month")
@@ -125,16 +124,24 @@ def merge_feed(
     replace_partitions(spark, content, silver_path, ["year", "month"], affected, work)
 
 
+def merge_feed(spark: SparkSession, feed: Feed, new_rows: DataFrame, silver_path: str, work: str, touched_path: str) -> None:
+    """Upsert and delete one feed's silver trips by key from the rows of newer landings."""
+    winners = materialize(refine.keep_latest(refine.conform_trips(new_rows, feed), feed))
+    replace_trips(spark, feed, winners, trip_keys(winners), silver_path, work, touched_path)
+
+
 def merge_new_landings(spark: SparkSession, ledger: DataFrame, layout: Layout) -> DataFrame:
     """Merge every landed but not yet merged ledger entry into the stored silver tables.
 
-    Entries are taken in ``load_id`` order; an entry already merged is
-    skipped, so repeating a merge changes nothing.  Returns the touched trips that
+    Entries are taken in ``load_id`` order; an entry already merged, held by the last full
+    build or withdrawn is skipped, so repeating a merge changes nothing.  Returns the touched trips that
     no gold refresh has used yet.
     """
     pin_utc(spark)
-    done = merged_loads(spark, layout)
-    done_ids = {r.load_id for r in done.select("load_id").collect()}
+    built = layers.built_landings(spark, layout)
+    known = ledger.join(built, ["feed", "ingestion_ts"], "left_semi").select("load_id", "feed", "ingestion_ts")
+    done = merged_loads(spark, layout).unionByName(known)
+    done_ids = {r.load_id for r in done.unionByName(withdrawn_loads(spark, layout)).select("load_id").collect()}
     last_done = done.agg(F.max("ingestion_ts")).first()[0]
     pending = [e for e in plan_entries(ledger) if e.load_id not in done_ids]
     work = f"{layout.state}/work"
@@ -176,6 +183,12 @@ def pending_trips(spark: SparkSession, layout: Layout) -> DataFrame:
     return touched.join(spark.read.schema("batch string").parquet(used).distinct(), "batch", "left_anti")
 
 
+def mark_refreshed(batches: DataFrame, layout: Layout) -> None:
+    """Record that the gold tables hold the trips of these batches."""
+    if not batches.isEmpty():
+        batches.write.mode("append").parquet(f"{layout.state}/refreshed")
+
+
 def refresh_gold_incremental(spark: SparkSession, layout: Layout, touched: DataFrame | None = None) -> None:
     """Rewrite the consolidated table's touched file periods and both facts' touched dates.
 
@@ -202,5 +215,5 @@ def refresh_gold_incremental(spark: SparkSession, layout: Layout, touched: DataF
     replace_partitions(
         spark, demand, layout.demand_fact, ["pickup_day"], dates.select(F.col("pickup_date").alias("pickup_day")), work
     )
-    touched.select("batch").distinct().write.mode("append").parquet(f"{layout.state}/refreshed")
+    mark_refreshed(touched.select("batch").distinct(), layout)
 

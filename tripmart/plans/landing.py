@@ -100,6 +100,12 @@ def landed_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     return out
 
 
+def withdrawn_loads(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Ledger entries whose landing was withdrawn; they stay withdrawn."""
+    schema, path = "load_id bigint, feed string, ingestion_ts timestamp", f"{layout.state}/withdrawn_loads"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def backfill(
     spark: SparkSession,
     ledger: DataFrame,
@@ -107,7 +113,7 @@ def backfill(
     layout: Layout,
     resume: bool = True,
 ) -> DataFrame:
-    """Land every plan entry in ``load_id`` order; with ``resume``, skip entries already landed.
+    """Land every plan entry in ``load_id`` order; with ``resume``, skip entries already landed or withdrawn.
 
     Stops at the first missing raw file with an error naming it; landings made
     before it stay, and a rerun continues where it stopped.  Returns one row
@@ -115,10 +121,11 @@ def backfill(
     """
     pin_utc(spark)
     entries = plan_entries(ledger)
+    withdrawn = {r.load_id for r in withdrawn_loads(spark, layout).select("load_id").collect()}
     actions = []
     for e in entries:
         f = feed_named(e.feed)
-        if resume and is_landed(spark, layout.bronze(f), e):
+        if resume and (e.load_id in withdrawn or is_landed(spark, layout.bronze(f), e)):
             actions.append((e.load_id, "skipped"))
             continue
         raw = raw_path_for(e)

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.feeds import (
     CONSOLIDATED_SCHEMA,
@@ -26,7 +27,7 @@ from tripmart.feeds import (
     struct,
 )
 from tripmart.operators import combine, facts, refine
-from tripmart.session import pin_utc
+from tripmart.session import materialize, pin_utc
 from tripmart.sources import readers, writers
 
 REVENUE_TABLE = "gold_trip_revenue_daily_fact"
@@ -210,20 +211,43 @@ def read_demand_fact(spark: SparkSession, path: str, with_averages: bool = False
 # Layer entry points ----------------------------------------------------
 
 
+BUILT_SCHEMA = "feed string, ingestion_ts timestamp"
+
+
+def built_landings(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The landings that the last full build of the silver tables read."""
+    from tripmart.plans.landing import path_exists
+
+    path = f"{layout.state}/built_landings"
+    return spark.read.schema(BUILT_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], BUILT_SCHEMA)
+
+
 def refresh_silver(spark: SparkSession, layout: Layout) -> list[tuple[str, int]]:
-    """Rebuild clean trips of every feed and the conformed zones from everything landed."""
+    """Rebuild clean trips of every feed and the conformed zones from everything landed.
+
+    Records which landings that was, so that later merges take up only newer ones.  The
+    modelling layer then needs a full refresh too.
+    """
+    landed = [spark.read.parquet(layout.bronze(feed)).select(F.lit(feed.name).alias("feed"), "ingestion_ts") for feed in FEEDS]
+    found = materialize(combine.union_feeds(landed).distinct())
     counts = [
         (f"silver_{feed.name}", build_silver(spark, feed, layout.bronze(feed), layout.silver(feed)))
         for feed in FEEDS
     ]
     counts.append(("silver_zones", build_silver_zones(spark, layout.bronze_zones, layout.silver_zones)))
+    writers.overwrite_snapshot(found, f"{layout.state}/built_landings")
     return counts
 
 
 def refresh_gold(spark: SparkSession, layout: Layout, database: str | None = None) -> list[tuple[str, int]]:
-    """Build the consolidated trips, both facts and the zone dimension, then publish both facts."""
+    """Build the consolidated trips, both facts and the zone dimension, then publish both facts.
+
+    Trips touched by earlier merges count as refreshed afterwards.
+    """
+    from tripmart.plans.incremental import mark_refreshed, pending_trips
     from tripmart.sources import catalog
 
+    touched = materialize(pending_trips(spark, layout).select("batch").distinct())
     counts = [
         ("gold_trips", build_gold_trips(spark, {f: layout.silver(f) for f in FEEDS}, layout.gold_trips)),
         ("gold_revenue_fact", build_revenue_fact(spark, layout.gold_trips, layout.revenue_fact)),
@@ -233,6 +257,7 @@ def refresh_gold(spark: SparkSession, layout: Layout, database: str | None = Non
             build_demand_fact(spark, layout.gold_trips, layout.zone_dim, layout.demand_fact),
         ),
     ]
+    mark_refreshed(touched, layout)
     rev = catalog.publish_table(
         spark, read_revenue_fact(spark, layout.revenue_fact), REVENUE_TABLE, layout.published, database
     )

@@ -27,15 +27,24 @@ def publish_table(
 ) -> str:
     """Write ``df`` as a new version under ``root/name`` and make ``name`` show it.
 
-    Returns the qualified name.
+    Returns the qualified name.  A table of that name (say, from an earlier tool) is renamed,
+    never dropped, and gets its name back if the view can't be made.
     """
     version_path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version_path)
     table = qualified(name, database)
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
-        spark.sql(f"DROP TABLE {table}")  # a table of that name from elsewhere; views replace each other
     columns = ", ".join(f"`{c}`" for c in df.columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{version_path}`")
+    show = f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{version_path}`"
+    if not spark.catalog.tableExists(table) or spark.catalog.getTable(table).tableType == "VIEW":
+        spark.sql(show)
+        return table
+    kept = qualified(f"{name}_before_{uuid.uuid4().hex[:12]}", database)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {kept}")
+    try:
+        spark.sql(show)
+    except Exception:
+        spark.sql(f"ALTER TABLE {kept} RENAME TO {table}")
+        raise
     return table
 
 
