@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, tables_dir)`` and returns its full result.  ``documents`` has
 ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``, ``pages`` has ``page_id``,
-``url`` and ``html``, and ``benchmark`` has ``item_id`` and ``text``.
+``url`` and ``html``, ``benchmark`` has ``item_id`` and ``text``, and ``embeddings`` has
+``vec_id``, ``embedding`` and ``label``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, main_text, merkle, quality, simhash, substrings, tiling, token_counts, token_files, warc
+from tripmart.llm import bpe, main_text, merkle, quality, simhash, substrings, tiling, token_counts, token_files, vector_codes, vectors, warc, whitening
 from tripmart.session import new_workspace
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -20,6 +21,10 @@ END_ID = 2
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 TOKEN_LIMIT = 1024
+#: Embeddings are measured in steps of one part in this many.
+VECTOR_SCALE = 1024
+VECTOR_OFFSET = 100_000
+COMPONENTS = 8
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +108,48 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counted_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.with_token_counts(read(spark, tables_dir, "documents"), tokenizer_path(), TOKEN_LIMIT)
+
+
+def stored_vectors(spark: SparkSession, tables_dir: str, offset: int = 0) -> DataFrame:
+    """Embeddings as whole numbers, stored once for all passes over them."""
+    path = new_workspace(spark, "vectors")
+    found = vectors.whole_numbers(read(spark, tables_dir, "embeddings"), "embedding", VECTOR_SCALE, offset)
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the main components, each of variance one.
+
+    ``deviation`` is a vector's squared distance from the mean, times the squared number of
+    vectors; it is NULL where that doesn't fit a long.
+    """
+    rows = stored_vectors(spark, tables_dir, VECTOR_OFFSET)
+    model = whitening.fit(rows, COMPONENTS)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    n, sums = F.lit(model.rows).cast("bigint"), F.array(*[F.lit(int(s)).cast("bigint") for s in model.sums])
+
+    def add_square(total: F.Column, x: F.Column) -> F.Column:
+        return F.try_add(total, F.try_multiply(x, x))
+
+    apart = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return (
+        whitening.with_whitened(rows, model)
+        .select("vec_id", F.aggregate(apart, F.lit(0).cast("bigint"), add_square).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+            F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+        )
+    )
+
+
+def coded_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product codes of every embedding, with their errors added up by label."""
+    coded, books = vector_codes.fit_codes(stored_vectors(spark, tables_dir), "vec_id", "embedding")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same_label")
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256")
+    )
