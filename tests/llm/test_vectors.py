@@ -38,7 +38,7 @@ def test_whitening_matches_the_covariance(spark):
     np.testing.assert_allclose(np.abs((model.components * axes).sum(axis=1)), 1, rtol=1e-10)
     assert model.total_variance == pytest.approx(values.sum())
     got = whitening.with_whitened(table, model)
-    assert got.columns == ["vec_id", "embedding", "whitened"]
+    assert got.columns == ["vec_id", "whitened"]
     found = np.array([r.whitened for r in got.orderBy("vec_id").collect()])
     np.testing.assert_allclose(np.cov(found.T, bias=True), np.eye(6), atol=1e-9)
     assert whitening.identity_error(table, model) < 1e-9

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import bpe, main_text, merkle, quality, simhash, substrings, tiling, token_counts, token_files, vector_codes, vectors, warc, whitening
+from tripmart.llm import bpe, licenses, main_text, merkle, quality, simhash, substrings, tiling, token_counts, token_files, vector_codes, vectors, warc, whitening
 from tripmart.session import new_workspace
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -135,9 +135,10 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     apart = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
     explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    measured = rows.select("vec_id", "embedding", F.aggregate(apart, F.lit(0).cast("bigint"), add_square).alias("deviation"))
     return (
-        whitening.with_whitened(rows, model)
-        .select("vec_id", F.aggregate(apart, F.lit(0).cast("bigint"), add_square).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        whitening.with_whitened(measured, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
         .select(
             "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
             F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
@@ -153,3 +154,8 @@ def coded_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
         "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256")
     )
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document mentions."""
+    return licenses.license_mentions(read(spark, tables_dir, "documents"))

@@ -131,11 +131,12 @@ def identity_error(table: DataFrame, model: Whitening, vector: str = "embedding"
 
 
 def with_whitened(table: DataFrame, model: Whitening, vector: str = "embedding") -> DataFrame:
-    """Every row with ``whitened``, its coordinates along the components, each of variance one.
+    """Every row with ``whitened`` for its vector: coordinates along the components, each of variance one.
 
     The other columns stay, except one named ``whitened``; repeated rows stay repeated.
     """
-    rows = table.select(F.struct(*[F.col(f"`{c}`") for c in table.columns if c != "whitened"]).alias("row"), F.col(vector).alias("vector"))
+    others = [F.col(f"`{c}`") for c in table.columns if c not in (vector, "whitened")]
+    rows = table.select(F.struct(*others).alias("row"), F.col(vector).alias("vector"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
