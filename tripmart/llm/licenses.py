@@ -74,7 +74,9 @@ def template_places(spark: SparkSession, phrases: tuple = PHRASES, notices: tupl
 
 def _mentions(texts: DataFrame, places: DataFrame) -> DataFrame:
     """What was found in each text, by its key; texts without any hit have no row."""
-    found = texts.select(*_KEY, F.posexplode(_runs(words_of(F.col("text")))).alias("place", "run")).select(*_KEY, "place", "run.*")
+    # A column of its own, so that each text is split once and not for every use of its words.
+    split = texts.select(*_KEY, words_of(F.col("text")).alias("words"))
+    found = split.select(*_KEY, F.posexplode(_runs(F.col("words"))).alias("place", "run")).select(*_KEY, "place", "run.*")
     found = found.where(f"w{GRAM_WORDS - 1} IS NOT NULL").withColumn("hash", F.xxhash64(*_WORDS))
     known = places.select("template", "label", "exact", "runs", "at", F.xxhash64(*_WORDS).alias("known"), *[F.col(w).alias(f"known_{w}") for w in _WORDS])
     if places.limit(MAX_BROADCAST_PLACES + 1).count() <= MAX_BROADCAST_PLACES:
