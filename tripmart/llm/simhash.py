@@ -32,6 +32,8 @@ SEED = 42
 MAX_BUCKET = 64
 #: Shingle hashes are counted in blocks of this many.
 _BLOCK = 1 << 17
+#: Variants shared by more than two fingerprints are sent to every task only up to this many.
+MAX_BROADCAST_VARIANTS = 1_000_000
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _LANES = np.arange(8, dtype=np.int64) * 256
@@ -105,7 +107,10 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     )
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     twos = shared.where("n = 2").where(close).select("a", "b")
-    held = materialize(variants.join(shared.where("n > 2").select("slot", "kept", "n"), ["slot", "kept"]))
+    more = shared.where("n > 2").select("slot", "kept", "n")
+    if more.limit(MAX_BROADCAST_VARIANTS + 1).count() <= MAX_BROADCAST_VARIANTS:
+        more = F.broadcast(more)  # spares the variants a second shuffle
+    held = materialize(variants.join(more, ["slot", "kept"]))
     few = held.where(F.col("n") <= MAX_BUCKET)
     some = (
         few.select("slot", "kept", F.col("simhash").alias("a"))
