@@ -2,6 +2,7 @@ import collections
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tripmart.llm import substrings
@@ -34,9 +35,10 @@ def corpus() -> list[str | None]:
     return [*texts, texts[-1], texts[-4], "z y " * 40]
 
 
-@pytest.mark.parametrize(("window", "most"), [(35, 20_000), (35, 3), (12, 20_000), (5, 4)])
-def test_matches_brute_force(spark, monkeypatch, window, most):
+@pytest.mark.parametrize(("window", "most", "sent"), [(35, 20_000, 0), (35, 3, 9_999), (35, 3, 0), (12, 20_000, 0), (5, 4, 9_999)])
+def test_matches_brute_force(spark, monkeypatch, window, most, sent):
     monkeypatch.setattr(substrings, "MAX_ANCHOR", most)
+    monkeypatch.setattr(substrings, "MAX_BROADCAST_DIGESTS", sent)
     monkeypatch.setattr(substrings, "SLAB_WORDS", 900)
     texts = corpus()
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, ranges int")
@@ -55,3 +57,9 @@ def test_white_space_around_a_cut_stays():
     ranges = [{"start": 1, "stop": 3}, {"start": 2, "stop": 4}]
     assert substrings.cut(b" a\tb c d\n e  f ", ranges)[:3] == (6, 3, b"a e  f")
     assert substrings.cut(b" a  b ", None)[:3] == (2, 0, b" a  b ")
+
+
+def test_digests_are_listed_by_both_halves():
+    known = np.array([[1, 1, 1, 5], [2, 4, 9, 0]])
+    one, two = np.array([1, 1, 1, 5, 5, 6, 0]), np.array([9, 2, 3, 0, 1, 0, 2])
+    assert substrings._listed(one, two, known).tolist() == [True, True, False, True, False, False, False]

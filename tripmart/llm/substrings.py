@@ -12,12 +12,14 @@ backwards through that index, which yields how often every window occurs.
 
 An anchor with more than ``MAX_ANCHOR`` occurrences would fill a shard alone.  Its
 windows are counted as 128-bit digests instead, by an ordinary aggregate that
-combines repeats before it shuffles.
+combines repeats before it shuffles.  What repeats around such anchors is mostly the same
+few passages, so their digests are sent to the texts; only if they are too many do all
+windows travel to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -34,6 +36,8 @@ WINDOW = 35
 #: Words of the grams whose least hash anchors a window.
 ANCHOR_WORDS = 8
 MAX_ANCHOR = 20_000
+#: Digests of repeated windows are sent to every task only up to this many.
+MAX_BROADCAST_DIGESTS = 2_000_000
 #: An index holds about this many words, or one anchor's passages if they are more.
 SLAB_WORDS = 400_000
 #: Longer passages are cut (with the overlap that keeps every window whole).
@@ -88,42 +92,54 @@ def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _passage_rows(window: int, crowded: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Passages around repeated anchors, or the window digests of crowded anchors."""
+def _window_digests(text: bytes, wanted: list[int], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both halves of the digests of all windows with a wanted anchor, and where these begin."""
+    words = hashed_words(text)[2]
+    at = np.flatnonzero(np.isin(anchors(words, window)[0].view(np.int64), wanted))
+    one = gram_hashes(words, window).view(np.int64)[at]
+    two = gram_hashes(mix64(words ^ np.uint64(WINDOW)), window).view(np.int64)[at]
+    return one, two, at
 
-    def passages(text: bytes, wanted: list[int]) -> Iterator[tuple[int, int, bytes]]:
-        starts, ends, words = hashed_words(text)
-        least = anchors(words, window)[0].view(np.int64)
-        heads, stops = _runs(least)
-        for i in np.flatnonzero(np.isin(least[heads], wanted)).tolist():
-            for at in range(heads[i], stops[i], PASSAGE_WINDOWS):
-                last = min(at + PASSAGE_WINDOWS, stops[i]) + window - 2
-                yield int(least[heads[i]]), at, text[starts[at] : ends[last]]
 
-    def digests(text: bytes, wanted: list[int]) -> Iterator[tuple[int, int, int]]:
-        words = hashed_words(text)[2]
-        at = np.flatnonzero(np.isin(anchors(words, window)[0].view(np.int64), wanted))
-        one = gram_hashes(words, window).view(np.int64)[at]
-        two = gram_hashes(mix64(words ^ np.uint64(WINDOW)), window).view(np.int64)[at]
-        yield from zip(one.tolist(), two.tolist(), at.tolist(), strict=True)
+def _near_rows(names: list[str], found_in: Callable[[bytes, list[int]], Iterable[tuple]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rows that ``found_in`` finds around the wanted anchors of every text, with the text's keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, found = [], []
             for row, (text, wanted) in enumerate(zip(utf8(batch, "text"), batch.column("anchors").to_pylist(), strict=True)):
-                for x in (digests if crowded else passages)(text, wanted):
+                for x in found_in(text, wanted):
                     rows.append(row)
                     found.append(x)
             if rows:
                 keys = [batch.column(k).take(pa.array(rows)) for k in KEY]
                 parts = [pa.array(x) for x in zip(*found, strict=True)]
-                if not crowded:
-                    parts[2] = parts[2].cast(pa.string())
-                yield pa.RecordBatch.from_arrays(keys + parts, [*KEY, "a", "b" if crowded else "start", "start" if crowded else "passage"])
+                yield pa.RecordBatch.from_arrays(keys + [x.cast(pa.string()) if pa.types.is_binary(x.type) else x for x in parts], [*KEY, *names])
 
     return run
 
 
+def _passages(text: bytes, wanted: list[int], window: int) -> Iterator[tuple[int, int, bytes]]:
+    """Passages around repeated anchors: anchor, first word and text."""
+    starts, ends, words = hashed_words(text)
+    least = anchors(words, window)[0].view(np.int64)
+    heads, stops = _runs(least)
+    for i in np.flatnonzero(np.isin(least[heads], wanted)).tolist():
+        for at in range(heads[i], stops[i], PASSAGE_WINDOWS):
+            last = min(at + PASSAGE_WINDOWS, stops[i]) + window - 2
+            yield int(least[heads[i]]), at, text[starts[at] : ends[last]]
+
+
+def _listed(one: np.ndarray, two: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which digests are among ``known``, two rising rows of halves."""
+    low, high = np.searchsorted(known[0], one), np.searchsorted(known[0], one, "right")
+    found = np.zeros(len(one), bool)
+    for step in range(int((high - low).max(initial=0))):
+        at = np.minimum(low + step, len(known[0]) - 1)
+        found |= (low + step < high) & (known[1][at] == two)
+    return found
+
+
 def _repeated_spans(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Word ranges covered by windows that begin at the given rising places."""
     new = np.flatnonzero(np.concatenate(([True], np.diff(starts) > 1)))
@@ -184,21 +200,36 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = materialize(places.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
     crowded = repeated.where(F.col("n") > MAX_ANCHOR)
 
-    def near(wanted: DataFrame, digests: bool, schema: str) -> DataFrame:
+    def near(wanted: DataFrame, found_in: Callable[[bytes, list[int]], Iterable[tuple]], schema: str) -> DataFrame:
         hits = places.select(*KEY, "anchor").join(wanted.select("anchor"), "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
-        return texts.join(hits, KEY).select(*KEY, "text", "anchors").mapInArrow(_passage_rows(window, digests), f"{key_types}, {schema}")
+        names = [x.split()[0] for x in schema.split(", ")]
+        return texts.join(hits, KEY).select(*KEY, "text", "anchors").mapInArrow(_near_rows(names, found_in), f"{key_types}, {schema}")
 
     found = (
-        near(repeated.where(F.col("n") <= MAX_ANCHOR), False, "a bigint, start bigint, passage string")
+        near(repeated.where(F.col("n") <= MAX_ANCHOR), lambda text, wanted: _passages(text, wanted, window), "a bigint, start bigint, passage string")
         .repartition("a")
         .sortWithinPartitions("a")
         .mapInArrow(_search(window), f"{key_types}, start bigint, stop bigint")
     )
-    if not crowded.isEmpty():
-        windows = near(crowded, True, "a bigint, b bigint, start bigint")
-        again = windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        found = found.union(windows.join(again, ["a", "b"]).select(*KEY, "start", (F.col("start") + window).alias("stop")))
-    return found
+    if crowded.isEmpty():
+        return found
+
+    def digests(text: bytes, wanted: list[int]) -> Iterable[tuple]:
+        return zip(*[x.tolist() for x in _window_digests(text, wanted, window)], strict=True)
+
+    windows = near(crowded, digests, "a bigint, b bigint, start bigint")
+    again = materialize(windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b"))
+    if again.limit(MAX_BROADCAST_DIGESTS + 1).count() > MAX_BROADCAST_DIGESTS:
+        return found.union(windows.join(again, ["a", "b"]).select(*KEY, "start", (F.col("start") + window).alias("stop")))
+    pairs = again.toPandas().sort_values(["a", "b"]).to_numpy(np.int64).T
+    known = texts.sparkSession.sparkContext.broadcast(np.ascontiguousarray(pairs))
+
+    def repeats(text: bytes, wanted: list[int]) -> Iterable[tuple]:
+        one, two, at = _window_digests(text, wanted, window)
+        starts = at[_listed(one, two, known.value)]
+        return zip(*[x.tolist() for x in _repeated_spans(starts, window)], strict=True) if len(starts) else ()
+
+    return found.union(near(crowded, repeats, "start bigint, stop bigint"))
 
 
 def cut(text: bytes, ranges: list[dict] | None) -> tuple[int, int, bytes, str]:
