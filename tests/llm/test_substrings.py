@@ -38,7 +38,7 @@ def corpus() -> list[str | None]:
 @pytest.mark.parametrize(("window", "most", "sent"), [(35, 20_000, 0), (35, 3, 9_999), (35, 3, 0), (12, 20_000, 0), (5, 4, 9_999)])
 def test_matches_brute_force(spark, monkeypatch, window, most, sent):
     monkeypatch.setattr(substrings, "MAX_ANCHOR", most)
-    monkeypatch.setattr(substrings, "MAX_BROADCAST_DIGESTS", sent)
+    monkeypatch.setattr(substrings, "MAX_BROADCAST", sent)
     monkeypatch.setattr(substrings, "SLAB_WORDS", 900)
     texts = corpus()
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, ranges int")

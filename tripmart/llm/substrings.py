@@ -13,8 +13,8 @@ backwards through that index, which yields how often every window occurs.
 An anchor with more than ``MAX_ANCHOR`` occurrences would fill a shard alone.  Its
 windows are counted as 128-bit digests instead, by an ordinary aggregate that
 combines repeats before it shuffles.  What repeats around such anchors is mostly the same
-few passages, so their digests are sent to the texts; only if they are too many do all
-windows travel to them.
+few passages, so the anchors and then the repeated digests are sent to the texts; only if
+they are too many do texts and windows travel to them.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,9 @@ WINDOW = 35
 #: Words of the grams whose least hash anchors a window.
 ANCHOR_WORDS = 8
 MAX_ANCHOR = 20_000
-#: Digests of repeated windows are sent to every task only up to this many.
-MAX_BROADCAST_DIGESTS = 2_000_000
+#: Very common anchors, and digests of windows that repeat around them, are sent to every
+#: task only up to this many.
+MAX_BROADCAST = 2_000_000
 #: An index holds about this many words, or one anchor's passages if they are more.
 SLAB_WORDS = 400_000
 #: Longer passages are cut (with the overlap that keeps every window whole).
@@ -101,14 +103,20 @@ def _window_digests(text: bytes, wanted: list[int], window: int) -> tuple[np.nda
     return one, two, at
 
 
-def _near_rows(names: list[str], found_in: Callable[[bytes, list[int]], Iterable[tuple]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The rows that ``found_in`` finds around the wanted anchors of every text, with the text's keys."""
+def _near_rows(
+    names: list[str], found_in: Callable[[bytes, list[int]], Iterable[tuple]], shared: Broadcast | None = None
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rows that ``found_in`` finds around the wanted anchors of every text, with the text's keys.
+
+    Anchors are wanted in all texts (``shared``), or those in the text's column ``anchors``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, found = [], []
-            for row, (text, wanted) in enumerate(zip(utf8(batch, "text"), batch.column("anchors").to_pylist(), strict=True)):
-                for x in found_in(text, wanted):
+            wanted = batch.column("anchors").to_pylist() if shared is None else [shared.value] * batch.num_rows
+            for row, (text, near) in enumerate(zip(utf8(batch, "text"), wanted, strict=True)):
+                for x in found_in(text, near):
                     rows.append(row)
                     found.append(x)
             if rows:
@@ -190,6 +198,14 @@ def _search(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+def _sent(table: DataFrame) -> Broadcast | None:
+    """The columns of a table of whole numbers, its rows in order, for use in all tasks; None if there are too many."""
+    if table.limit(MAX_BROADCAST + 1).count() > MAX_BROADCAST:
+        return None
+    rows = table.toPandas().sort_values(table.columns).to_numpy(np.int64)
+    return table.sparkSession.sparkContext.broadcast(np.ascontiguousarray(rows.T))
+
+
 def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """Word ranges ``[start, stop)`` covered by repeated windows, with the keys of their text.
 
@@ -200,7 +216,9 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = materialize(places.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
     crowded = repeated.where(F.col("n") > MAX_ANCHOR)
 
-    def near(wanted: DataFrame, found_in: Callable[[bytes, list[int]], Iterable[tuple]], schema: str) -> DataFrame:
+    def near(wanted: DataFrame, found_in: Callable[[bytes, list[int]], Iterable[tuple]], schema: str, shared: Broadcast | None = None) -> DataFrame:
+        if shared is not None:
+            return texts.select(*KEY, "text").mapInArrow(_near_rows([x.split()[0] for x in schema.split(", ")], found_in, shared), f"{key_types}, {schema}")
         hits = places.select(*KEY, "anchor").join(wanted.select("anchor"), "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
         names = [x.split()[0] for x in schema.split(", ")]
         return texts.join(hits, KEY).select(*KEY, "text", "anchors").mapInArrow(_near_rows(names, found_in), f"{key_types}, {schema}")
@@ -213,23 +231,23 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     if crowded.isEmpty():
         return found
+    common = _sent(crowded.select("anchor"))
 
     def digests(text: bytes, wanted: list[int]) -> Iterable[tuple]:
         return zip(*[x.tolist() for x in _window_digests(text, wanted, window)], strict=True)
 
-    windows = near(crowded, digests, "a bigint, b bigint, start bigint")
+    windows = near(crowded, digests, "a bigint, b bigint, start bigint", common)
     again = materialize(windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b"))
-    if again.limit(MAX_BROADCAST_DIGESTS + 1).count() > MAX_BROADCAST_DIGESTS:
+    known = _sent(again)
+    if known is None:
         return found.union(windows.join(again, ["a", "b"]).select(*KEY, "start", (F.col("start") + window).alias("stop")))
-    pairs = again.toPandas().sort_values(["a", "b"]).to_numpy(np.int64).T
-    known = texts.sparkSession.sparkContext.broadcast(np.ascontiguousarray(pairs))
 
     def repeats(text: bytes, wanted: list[int]) -> Iterable[tuple]:
         one, two, at = _window_digests(text, wanted, window)
         starts = at[_listed(one, two, known.value)]
         return zip(*[x.tolist() for x in _repeated_spans(starts, window)], strict=True) if len(starts) else ()
 
-    return found.union(near(crowded, repeats, "start bigint, stop bigint"))
+    return found.union(near(crowded, repeats, "start bigint, stop bigint", common))
 
 
 def cut(text: bytes, ranges: list[dict] | None) -> tuple[int, int, bytes, str]:
