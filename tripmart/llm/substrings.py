@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import slices, utf8
 from tripmart.llm.wordindex import WordIndex, window_counts
-from tripmart.llm.words import gram_hashes, hashed_words, mix64, sliding_min, word_spans
+from tripmart.llm.words import HASH_BASE, gram_hashes, hashed_words, mix64, sliding_min, word_spans
 from tripmart.session import materialize
 
 WINDOW = 35
@@ -59,17 +59,23 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return heads, np.append(heads[1:], len(values))
 
 
-def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's anchor, and the hash at every place that anchors some window."""
+def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
+    """The least gram hash of every window."""
+    gram = min(ANCHOR_WORDS, window)
+    return sliding_min(gram_hashes(words, gram), window - gram + 1)
+
+
+def anchors(words: np.ndarray, window: int) -> np.ndarray:
+    """The hash at every place that anchors some window."""
     gram = min(ANCHOR_WORDS, window)
     grams = gram_hashes(words, gram)
     span = window - gram + 1
     least = sliding_min(grams, span)
     if not len(least):
-        return least, least
+        return least
     pad = np.full(span - 1, ~np.uint64(0))
     highest = ~sliding_min(np.concatenate((pad, ~least, pad)), span)
-    return least, grams[highest == grams]
+    return grams[highest == grams]
 
 
 def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -77,7 +83,7 @@ def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         for batch in slices(batches):
             values, counts, rows = [], [], []
             for row, text in enumerate(utf8(batch, "text")):
-                places = anchors(hashed_words(text)[2], window)[1]
+                places = anchors(hashed_words(text)[2], window)
                 if len(places):
                     value, count = np.unique(places, return_counts=True)
                     values.append(value.view(np.int64))
@@ -94,13 +100,20 @@ def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _window_digests(text: bytes, wanted: list[int], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both halves of the digests of all windows with a wanted anchor, and where these begin."""
+def _window_digests(text: bytes, wanted: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both halves of the digests of all windows with a wanted anchor, and where these begin.
+
+    ``wanted`` rises.  Only those windows are hashed, which most texts don't have.
+    """
     words = hashed_words(text)[2]
-    at = np.flatnonzero(np.isin(anchors(words, window)[0].view(np.int64), wanted))
-    one = gram_hashes(words, window).view(np.int64)[at]
-    two = gram_hashes(mix64(words ^ np.uint64(WINDOW)), window).view(np.int64)[at]
-    return one, two, at
+    least = window_anchors(words, window).view(np.int64)
+    place = np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)
+    at = np.flatnonzero(wanted[place] == least)
+    one, two = np.zeros((2, len(at)), np.uint64)
+    for i in range(window if len(at) else 0):
+        one = one * HASH_BASE + words[at + i]
+        two = two * HASH_BASE + mix64(words[at + i] ^ np.uint64(WINDOW))
+    return mix64(one).view(np.int64), mix64(two).view(np.int64), at
 
 
 def _near_rows(
@@ -130,7 +143,7 @@ def _near_rows(
 def _passages(text: bytes, wanted: list[int], window: int) -> Iterator[tuple[int, int, bytes]]:
     """Passages around repeated anchors: anchor, first word and text."""
     starts, ends, words = hashed_words(text)
-    least = anchors(words, window)[0].view(np.int64)
+    least = window_anchors(words, window).view(np.int64)
     heads, stops = _runs(least)
     for i in np.flatnonzero(np.isin(least[heads], wanted)).tolist():
         for at in range(heads[i], stops[i], PASSAGE_WINDOWS):
@@ -233,8 +246,8 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         return found
     common = _sent(crowded.select("anchor"))
 
-    def digests(text: bytes, wanted: list[int]) -> Iterable[tuple]:
-        return zip(*[x.tolist() for x in _window_digests(text, wanted, window)], strict=True)
+    def digests(text: bytes, wanted: np.ndarray | list[int]) -> Iterable[tuple]:
+        return zip(*[x.tolist() for x in _window_digests(text, np.sort(np.ravel(wanted)), window)], strict=True)
 
     windows = near(crowded, digests, "a bigint, b bigint, start bigint", common)
     again = materialize(windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b"))
@@ -242,8 +255,8 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     if known is None:
         return found.union(windows.join(again, ["a", "b"]).select(*KEY, "start", (F.col("start") + window).alias("stop")))
 
-    def repeats(text: bytes, wanted: list[int]) -> Iterable[tuple]:
-        one, two, at = _window_digests(text, wanted, window)
+    def repeats(text: bytes, wanted: np.ndarray | list[int]) -> Iterable[tuple]:
+        one, two, at = _window_digests(text, np.sort(np.ravel(wanted)), window)
         starts = at[_listed(one, two, known.value)]
         return zip(*[x.tolist() for x in _repeated_spans(starts, window)], strict=True) if len(starts) else ()
 

@@ -13,6 +13,8 @@ from functools import lru_cache
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
+#: Factor of the hashes of word runs.
+HASH_BASE = np.uint64(_BASE)
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 #: Buffers are hashed in blocks of about this many bytes.
 BLOCK_BYTES = 1 << 20
@@ -75,7 +77,7 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     out = np.zeros(len(words) - n + 1, np.uint64)
     for i in range(n):
-        out = out * np.uint64(_BASE) + words[i : len(words) - n + 1 + i]
+        out = out * HASH_BASE + words[i : len(words) - n + 1 + i]
     return mix64(out)
 
 
