@@ -19,7 +19,7 @@ they are too many do texts and windows travel to them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.batches import slices, utf8
 from tripmart.llm.wordindex import WordIndex, window_counts
-from tripmart.llm.words import HASH_BASE, gram_hashes, hashed_words, mix64, sliding_min, word_spans
+from tripmart.llm.words import HASH_BASE, gram_hashes, hashed_words, mix64, slabs, sliding_min, word_spans
 from tripmart.session import materialize
 
 WINDOW = 35
@@ -45,6 +45,9 @@ SLAB_WORDS = 400_000
 #: Longer passages are cut (with the overlap that keeps every window whole).
 PASSAGE_WINDOWS = 256
 
+#: Texts are read in blocks of about this many bytes.
+BLOCK_BYTES = 1 << 18
+
 KEY = ["text_key", "text_check"]
 
 
@@ -59,96 +62,101 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return heads, np.append(heads[1:], len(values))
 
 
-def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """The least gram hash of every window."""
-    gram = min(ANCHOR_WORDS, window)
-    return sliding_min(gram_hashes(words, gram), window - gram + 1)
-
-
-def anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """The hash at every place that anchors some window."""
-    gram = min(ANCHOR_WORDS, window)
-    grams = gram_hashes(words, gram)
-    span = window - gram + 1
-    least = sliding_min(grams, span)
-    if not len(least):
-        return least
-    pad = np.full(span - 1, ~np.uint64(0))
-    highest = ~sliding_min(np.concatenate((pad, ~least, pad)), span)
-    return grams[highest == grams]
+class Texts:
+    """The words of several texts in one row, since numpy is slow on many short ones."""
+
+    def __init__(self, held: list[bytes], window: int) -> None:
+        self.joined = b"\n".join(held)
+        self.starts, self.ends, self.words = hashed_words(self.joined)
+        begins = np.cumsum([0, *[len(x) + 1 for x in held[:-1]]])
+        #: The text of each word, and each text's first word.
+        self.owner = np.searchsorted(begins, self.starts, "right") - 1
+        self.first = np.searchsorted(self.starts, begins)
+        self.window, self.gram = window, min(ANCHOR_WORDS, window)
+        self.grams = gram_hashes(self.words, self.gram)
+        #: The least gram hash of every window, and whether the window lies in one text.
+        self.least = sliding_min(self.grams, window - self.gram + 1)
+        self.whole = self.owner[: len(self.least)] == self.owner[window - 1 :]
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every place that anchors some window."""
+        if not self.whole.any():
+            return self.owner[:0], self.grams[:0]
+        span = self.window - self.gram + 1
+        pad = np.full(span - 1, ~np.uint64(0))
+        highest = ~sliding_min(np.concatenate((pad, np.where(self.whole, ~self.least, ~np.uint64(0)), pad)), span)
+        at = np.flatnonzero(highest == self.grams)
+        return self.owner[at], self.grams[at]
+
+    def anchored(self, wanted: np.ndarray) -> np.ndarray:
+        """Which windows have one of the anchors ``wanted``, which rise."""
+        least = self.least.view(np.int64)
+        return self.whole & (wanted[np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)] == least)
 
 
 def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            values, counts, rows = [], [], []
-            for row, text in enumerate(utf8(batch, "text")):
-                places = anchors(hashed_words(text)[2], window)
-                if len(places):
-                    value, count = np.unique(places, return_counts=True)
-                    values.append(value.view(np.int64))
-                    counts.append(count)
-                    rows.append(np.full(len(value), row))
-            if values:
-                row = pa.array(np.concatenate(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(k).take(row) for k in KEY]
-                    + [pa.array(np.concatenate(values)), pa.array(np.concatenate(counts).astype(np.int32))],
-                    [*KEY, "anchor", "n"],
-                )
+            for first, held in slabs(utf8(batch, "text"), BLOCK_BYTES):
+                rows, found = Texts(held, window).anchors()
+                if len(rows):
+                    keys = [batch.column(k).take(pa.array(rows + first)) for k in KEY]
+                    yield pa.RecordBatch.from_arrays([*keys, pa.array(found.view(np.int64))], [*KEY, "anchor"])
 
     return run
 
 
-def _window_digests(text: bytes, wanted: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both halves of the digests of all windows with a wanted anchor, and where these begin.
-
-    ``wanted`` rises.  Only those windows are hashed, which most texts don't have.
-    """
-    words = hashed_words(text)[2]
-    least = window_anchors(words, window).view(np.int64)
-    place = np.minimum(np.searchsorted(wanted, least), len(wanted) - 1)
-    at = np.flatnonzero(wanted[place] == least)
-    one, two = np.zeros((2, len(at)), np.uint64)
-    for i in range(window if len(at) else 0):
-        one = one * HASH_BASE + words[at + i]
-        two = two * HASH_BASE + mix64(words[at + i] ^ np.uint64(WINDOW))
-    return mix64(one).view(np.int64), mix64(two).view(np.int64), at
-
-
 def _near_rows(
-    names: list[str], found_in: Callable[[bytes, list[int]], Iterable[tuple]], shared: Broadcast | None = None
+    names: list[str], found_in: Callable[[Texts, np.ndarray], tuple], window: int, shared: Broadcast | None = None
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The rows that ``found_in`` finds around the wanted anchors of every text, with the text's keys.
+    """The rows that ``found_in`` finds around wanted anchors, with the keys of their text.
 
-    Anchors are wanted in all texts (``shared``), or those in the text's column ``anchors``.
+    Anchors are wanted everywhere (``shared``), or those in the column ``anchors``; an anchor
+    that one text lists is wanted in all that have it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, found = [], []
-            wanted = batch.column("anchors").to_pylist() if shared is None else [shared.value] * batch.num_rows
-            for row, (text, near) in enumerate(zip(utf8(batch, "text"), wanted, strict=True)):
-                for x in found_in(text, near):
-                    rows.append(row)
-                    found.append(x)
-            if rows:
-                keys = [batch.column(k).take(pa.array(rows)) for k in KEY]
-                parts = [pa.array(x) for x in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays(keys + [x.cast(pa.string()) if pa.types.is_binary(x.type) else x for x in parts], [*KEY, *names])
+            for first, held in slabs(utf8(batch, "text"), BLOCK_BYTES):
+                if shared is None:
+                    wanted = np.unique(batch.column("anchors").slice(first, len(held)).flatten().to_numpy())
+                else:
+                    wanted = shared.value[0]
+                rows, *found = found_in(Texts(held, window), wanted)
+                if len(rows):
+                    keys = [batch.column(k).take(pa.array(np.asarray(rows) + first)) for k in KEY]
+                    yield pa.RecordBatch.from_arrays([*keys, *[x if isinstance(x, pa.Array) else pa.array(x) for x in found]], [*KEY, *names])
 
     return run
 
 
-def _passages(text: bytes, wanted: list[int], window: int) -> Iterator[tuple[int, int, bytes]]:
-    """Passages around repeated anchors: anchor, first word and text."""
-    starts, ends, words = hashed_words(text)
-    least = window_anchors(words, window).view(np.int64)
-    heads, stops = _runs(least)
-    for i in np.flatnonzero(np.isin(least[heads], wanted)).tolist():
-        for at in range(heads[i], stops[i], PASSAGE_WINDOWS):
-            last = min(at + PASSAGE_WINDOWS, stops[i]) + window - 2
-            yield int(least[heads[i]]), at, text[starts[at] : ends[last]]
+def _passages(texts: Texts, wanted: np.ndarray) -> tuple:
+    """Passages around wanted anchors: text, anchor, first word and words."""
+    hits = texts.anchored(wanted)
+    least, owner = texts.least.view(np.int64), texts.owner[: len(hits)]
+    new = np.ones(len(hits), bool)
+    new[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | (hits[1:] != hits[:-1])
+    heads = np.flatnonzero(new)
+    stops = np.append(heads[1:], len(hits))
+    places, words = [], []
+    for head, stop in zip(heads[hits[heads]].tolist(), stops[hits[heads]].tolist(), strict=True):
+        for at in range(head, stop, PASSAGE_WINDOWS):
+            last = min(at + PASSAGE_WINDOWS, stop) + texts.window - 2
+            places.append(at)
+            words.append(texts.joined[texts.starts[at] : texts.ends[last]])
+    at = np.array(places, np.int64)
+    return owner[at], least[at], at - texts.first[owner[at]], pa.array(words, pa.binary()).cast(pa.string())
+
+
+def _window_digests(texts: Texts, wanted: np.ndarray) -> tuple:
+    """Windows with a wanted anchor: text, both halves of a digest, and first word."""
+    at = np.flatnonzero(texts.anchored(wanted))
+    one, two = np.zeros((2, len(at)), np.uint64)
+    for i in range(texts.window if len(at) else 0):
+        one = one * HASH_BASE + texts.words[at + i]
+        two = two * HASH_BASE + mix64(texts.words[at + i] ^ np.uint64(WINDOW))
+    owner = texts.owner[at]
+    return owner, mix64(one).view(np.int64), mix64(two).view(np.int64), at - texts.first[owner]
 
 
 def _listed(one: np.ndarray, two: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -225,19 +233,19 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     ``texts`` has the columns of ``text_keys`` and ``text``.
     """
     key_types = f"{KEY[0]} bigint, {KEY[1]} int"
-    places = texts.mapInArrow(_anchor_rows(window), f"{key_types}, anchor bigint, n int")
-    repeated = materialize(places.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
+    places = texts.mapInArrow(_anchor_rows(window), f"{key_types}, anchor bigint")
+    repeated = materialize(places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     crowded = repeated.where(F.col("n") > MAX_ANCHOR)
 
-    def near(wanted: DataFrame, found_in: Callable[[bytes, list[int]], Iterable[tuple]], schema: str, shared: Broadcast | None = None) -> DataFrame:
+    def near(wanted: DataFrame, found_in: Callable[[Texts, np.ndarray], tuple], schema: str, shared: Broadcast | None = None) -> DataFrame:
+        run = _near_rows([x.split()[0] for x in schema.split(", ")], found_in, window, shared)
         if shared is not None:
-            return texts.select(*KEY, "text").mapInArrow(_near_rows([x.split()[0] for x in schema.split(", ")], found_in, shared), f"{key_types}, {schema}")
+            return texts.select(*KEY, "text").mapInArrow(run, f"{key_types}, {schema}")
         hits = places.select(*KEY, "anchor").join(wanted.select("anchor"), "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
-        names = [x.split()[0] for x in schema.split(", ")]
-        return texts.join(hits, KEY).select(*KEY, "text", "anchors").mapInArrow(_near_rows(names, found_in), f"{key_types}, {schema}")
+        return texts.join(hits, KEY).select(*KEY, "text", "anchors").mapInArrow(run, f"{key_types}, {schema}")
 
     found = (
-        near(repeated.where(F.col("n") <= MAX_ANCHOR), lambda text, wanted: _passages(text, wanted, window), "a bigint, start bigint, passage string")
+        near(repeated.where(F.col("n") <= MAX_ANCHOR), _passages, "a bigint, start bigint, passage string")
         .repartition("a")
         .sortWithinPartitions("a")
         .mapInArrow(_search(window), f"{key_types}, start bigint, stop bigint")
@@ -245,20 +253,20 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     if crowded.isEmpty():
         return found
     common = _sent(crowded.select("anchor"))
-
-    def digests(text: bytes, wanted: np.ndarray | list[int]) -> Iterable[tuple]:
-        return zip(*[x.tolist() for x in _window_digests(text, np.sort(np.ravel(wanted)), window)], strict=True)
-
-    windows = near(crowded, digests, "a bigint, b bigint, start bigint", common)
+    windows = near(crowded, _window_digests, "a bigint, b bigint, start bigint", common)
     again = materialize(windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b"))
     known = _sent(again)
     if known is None:
         return found.union(windows.join(again, ["a", "b"]).select(*KEY, "start", (F.col("start") + window).alias("stop")))
 
-    def repeats(text: bytes, wanted: np.ndarray | list[int]) -> Iterable[tuple]:
-        one, two, at = _window_digests(text, np.sort(np.ravel(wanted)), window)
-        starts = at[_listed(one, two, known.value)]
-        return zip(*[x.tolist() for x in _repeated_spans(starts, window)], strict=True) if len(starts) else ()
+    def repeats(texts: Texts, wanted: np.ndarray) -> tuple:
+        owner, one, two, start = _window_digests(texts, wanted)
+        again = _listed(one, two, known.value)
+        owner, start = owner[again], start[again]
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)
+        last = np.append(np.flatnonzero(new)[1:], len(owner)) - 1
+        return owner[new], start[new], start[last if len(owner) else []] + window
 
     return found.union(near(crowded, repeats, "start bigint, stop bigint", common))
 
