@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tripmart.feeds import YELLOW
-from tripmart.plans import analytics
+from tripmart.plans import analytics, reports
 from tripmart.plans.tables import TripTables
 
 
@@ -29,3 +29,10 @@ def test_demand_aggregates_before_broadcast_zone_joins(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(analytics.approx_distinct_trips_by_zone(spark, sf001))
     assert "fare_amount" not in plan and "tip_amount" not in plan
+
+
+def test_delivery_audits_sort_no_whole_rows(spark, sf001):
+    for audit in (reports.audit_row_counts, reports.deduplicated_trips, reports.load_reconciliation, reports.tied_deliveries, reports.redelivery_corrections):
+        assert "SortAggregate" not in _plan(audit(spark, sf001)), audit.__name__
+    for audit in (reports.audit_row_counts, reports.deduplicated_trips, reports.load_reconciliation):
+        assert "tip_amount" not in _plan(audit(spark, sf001)), audit.__name__

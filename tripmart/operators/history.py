@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.feeds import TRIP_KEY, Feed
 from tripmart.functions import rules, temporal
 from tripmart.operators.combine import align_feed
-from tripmart.operators.refine import tie_break_order
+from tripmart.operators.refine import best_of_landing
 
 DAY_MICROS = 86_400_000_000
 
@@ -25,10 +25,8 @@ def trip_versions(conformed: DataFrame, feed: Feed) -> DataFrame:
     ``is_valid``.  Rows of one landing are cut to one a trip before any shuffle, so a trip
     that fills every landing reaches its task as one row per landing.
     """
-    in_landing = Window.partitionBy(*TRIP_KEY, "ingestion_ts").orderBy(*tie_break_order(feed))
-    best = conformed.withColumn("_rank", F.row_number().over(in_landing)).where("_rank = 1").drop("_rank")
     trip = Window.partitionBy("taxi_type", *TRIP_KEY).orderBy("ingestion_ts")
-    return align_feed(best, feed).withColumns({"superseded_ts": F.lead("ingestion_ts").over(trip), "is_valid": rules.is_valid()})
+    return align_feed(best_of_landing(conformed, feed), feed).withColumns({"superseded_ts": F.lead("ingestion_ts").over(trip), "is_valid": rules.is_valid()})
 
 
 def in_force(at: Column) -> Column:

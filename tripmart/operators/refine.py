@@ -96,6 +96,12 @@ def keep_latest(conformed: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def best_of_landing(conformed: DataFrame, feed: Feed) -> DataFrame:
+    """Keep one row per trip and landing: the best by ``tie_break_order``."""
+    landing = Window.partitionBy(*TRIP_KEY, "ingestion_ts").orderBy(*tie_break_order(feed))
+    return conformed.withColumn("_rank", F.row_number().over(landing)).where("_rank = 1").drop("_rank")
+
+
 def validate(deduplicated: DataFrame) -> DataFrame:
     """Drop trips that lack a time or have a non-positive fare or distance.
 

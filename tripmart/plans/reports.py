@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, GREEN, TRIP_KEY, YELLOW
+from tripmart.functions import rules
 from tripmart.operators import audit, combine, reports
 from tripmart.plans.tables import TripTables, open_tables
 from tripmart.sources import writers
@@ -149,17 +150,9 @@ def _winning_counts(t: TripTables) -> DataFrame:
     frames = []
     for feed in FEEDS:
         d = audit.trip_deliveries(t.conformed(feed), feed)
-        w = F.col("winner")
-        valid = F.coalesce(
-            w["pickup_ts"].isNotNull()
-            & w["dropoff_ts"].isNotNull()
-            & (w["fare_amount"] > 0)
-            & (w["trip_distance"] > 0),
-            F.lit(False),
-        )
         frames.append(
-            d.groupBy(F.col("winner.ingestion_ts").alias("ingestion_ts"))
-            .agg(F.count(F.lit(1)).alias("winning_trips"), F.count_if(valid).alias("valid_trips"))
+            d.groupBy("ingestion_ts")
+            .agg(F.count(F.lit(1)).alias("winning_trips"), F.count_if(rules.is_valid()).alias("valid_trips"))
             .withColumn("feed", F.lit(feed.name))
         )
     return combine.union_feeds(frames)
