@@ -87,13 +87,24 @@ def test_a_file_without_a_ledger_entry_waits_for_it(spark, scratch):
     assert spark.read.parquet(f"{root}/landed").count() == 2
 
 
-def test_future_pickups_do_not_move_the_watermark(spark, scratch):
-    root = os.path.join(scratch, f"future-{uuid.uuid4().hex[:8]}")
-    row = lambda pickup, pu: yellow_row(1, pickup, pickup, pu, 2, 1, 1.0, 5.0, 0.0, 5.0, LOAD1, 1)
-    for n, rows in enumerate([[row("2031-01-01 00:00:00", 5)], [row("2025-01-01 10:15:00", 7)], [row("2025-01-09 10:15:00", 8)], [row("2025-01-10 10:15:00", 8)]], 1):
-        _drop(spark, f"{root}/drop", n, rows)
-        windows = st.hourly_pickup_windows(st.landed_stream(spark, YELLOW, f"{root}/drop/*/*/*.parquet"), YELLOW, "1 day")
-        _run(st.start_windows(windows, f"{root}/out", f"{root}/ckpt"))
-    assert 7 in {r.pu_location_id for r in spark.read.parquet(f"{root}/out").collect()}
+@pytest.mark.parametrize("files", [1, 3])
+def test_misdated_pickups_move_no_watermark(spark, scratch, files):
+    """Every file holds a test trip dated after its month; no month's own trips may be lost for it."""
+    root = os.path.join(scratch, f"misdated-{uuid.uuid4().hex[:8]}")
+
+    def row(pickup, pu, month):
+        return yellow_row(1, pickup, pickup, pu, 2, 1, 1.0, 5.0, 0.0, 5.0, LOAD2, month)
+
+    for month in (1, 2, 3, 4):
+        _drop(spark, f"{root}/drop", month, [row(f"2025-0{month}-15 10:15:00", month, month), row("2025-05-01 00:00:00", 99, month)])
+    windows = st.hourly_pickup_windows(st.landed_stream(spark, YELLOW, f"{root}/drop/*/*/*.parquet", files), YELLOW, "1 day")
+    _run(st.start_windows(windows, f"{root}/out", f"{root}/ckpt"))
+    assert {r.pu_location_id for r in spark.read.parquet(f"{root}/out").collect()} == {1, 2, 3}  # the last window is still open
     landed = spark.read.schema(YELLOW.landed_schema).parquet(f"{root}/drop/*/*/*.parquet")
-    assert [r.pu_location_id for r in st.future_pickups(landed, YELLOW).collect()] == [5]
+    assert [r.pu_location_id for r in st.misdated_pickups(landed, YELLOW).collect()] == [99] * 4
+
+
+def test_a_missing_fact_version_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        st.read_fact_version(spark, f"{scratch}/no-fact", "yellow", 3)
+    assert st.read_fact_version(spark, f"{scratch}/no-fact", "yellow", -1).isEmpty()

@@ -61,7 +61,8 @@ def heavy_zone_pairs(trips: DataFrame, k: int = 20, tracked: int = 10_000) -> Da
     One aggregate keeps ``tracked`` pairs per month.  An estimate is off by a few
     ``N / tracked`` at most for a month of N trips, and exact while fewer pairs occur.
     """
-    pair = F.shiftleft(F.col("pu_location_id").cast("bigint"), 32) + F.col("do_location_id")
+    low = F.lit((1 << 32) - 1)
+    pair = F.shiftleft(F.col("pu_location_id").cast("bigint"), 32).bitwiseOR(F.col("do_location_id").cast("bigint").bitwiseAND(low))
     months = (
         trips.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
         .select(temporal.pickup_year().alias("pickup_year"), temporal.pickup_month().alias("pickup_month"), pair.alias("pair"))
@@ -73,7 +74,7 @@ def heavy_zone_pairs(trips: DataFrame, k: int = 20, tracked: int = 10_000) -> Da
         "pickup_month",
         (F.col("place") + 1).alias("rank"),
         F.shiftright("found.item", 32).cast("int").alias("pu_location_id"),
-        F.col("found.item").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("do_location_id"),
+        F.shiftright(F.shiftleft("found.item", 32), 32).cast("int").alias("do_location_id"),
         F.col("found.count").alias("est_count"),
         "month_trips",
     )

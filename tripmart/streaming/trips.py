@@ -17,7 +17,7 @@ fact recomputes only the dates a batch touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import TRIP_KEY, Feed
@@ -179,8 +179,10 @@ def read_fact_version(spark: SparkSession, fact_root: str, feed_name: str, versi
     from tripmart.plans.landing import path_exists
 
     path = f"{fact_root}/{feed_name}/v={version}"
-    if version < 0 or not path_exists(spark, path):
+    if version < 0:
         return spark.createDataFrame([], REVENUE_FACT_SCHEMA)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"version {version} of the {feed_name} revenue fact is missing: {path}")
     return spark.read.schema(REVENUE_FACT_SCHEMA).parquet(path)
 
 
@@ -245,13 +247,19 @@ def start_alerts(alerts: DataFrame, path: str, checkpoint: str):
     )
 
 
+def _after_its_file() -> Column:
+    """Whether a pickup lies after the month of the file that delivered it."""
+    return F.col("pickup_ts") >= F.make_date("year", "month", F.lit(1)) + F.make_ym_interval(F.lit(0), F.lit(1))
+
+
 def hourly_pickup_windows(landed: DataFrame, feed: Feed, watermark: str = "2 days") -> DataFrame:
     """Pickups per zone in hourly event-time windows; rows later than the watermark are dropped.
 
-    A pickup dated after its own landing can't be right and would make every later row
-    count as late, so such rows are left to ``future_pickups``.
+    A pickup dated after its file's month comes from a broken clock or a test.  It would move
+    the watermark past months still to arrive, whose rows would then count as late, so such
+    rows are left to ``misdated_pickups``.  How many files a batch takes doesn't matter.
     """
-    conformed = refine.conform_trips(landed, feed).where(F.col("pickup_ts") <= F.col("ingestion_ts"))
+    conformed = refine.conform_trips(landed, feed).where(~_after_its_file())
     return (
         conformed.withWatermark("pickup_ts", watermark)
         .groupBy(F.window("pickup_ts", "1 hour"), "pu_location_id")
@@ -267,9 +275,9 @@ def hourly_pickup_windows(landed: DataFrame, feed: Feed, watermark: str = "2 day
     )
 
 
-def future_pickups(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Arriving rows whose pickup lies after their landing, which no window counts."""
-    conformed = refine.conform_trips(landed, feed).where(F.col("pickup_ts") > F.col("ingestion_ts"))
+def misdated_pickups(landed: DataFrame, feed: Feed) -> DataFrame:
+    """Arriving rows whose pickup lies after their file's month, which no window counts."""
+    conformed = refine.conform_trips(landed, feed).where(_after_its_file())
     return conformed.select(F.lit(feed.name).alias("taxi_type"), "ingestion_ts", "year", "month", *TRIP_KEY)
 
 
