@@ -67,3 +67,26 @@ def test_odd_rows_and_deep_pages(spark):
     got = m.with_main_text(pages).collect()
     assert [r.n_chars for r in got] == [0, 10, 15, 15, 30_000 * 9 - 1]
     assert m.with_main_text(pages.limit(0)).count() == 0
+
+
+def test_hand_written_pages():
+    """Pages laid out by hand, not by the generator that the weights were trained on."""
+    part = "The harbour opened again on Monday after the storm had passed over the coast, and ships left in the evening."
+    p = f"<p>{part}</p>"
+    menu = '<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
+
+    def text(body):
+        page = f"<html><head><title>t</title></head><body>{menu}{body}<footer>Copyright 2024 Daily</footer></body></html>"
+        return m.main_text(page, m.default_weights())
+
+    assert text(f"<a name=top><article><h1>Storm</h1>{p * 6}</article>") == " ".join(["Storm", *[part] * 6])
+    assert text(f"<article><a name=top><h1>Storm</h1>{p * 6}</article>") == " ".join(["Storm", *[part] * 6])
+    assert text(f"<div>{p}</div>") == part
+    assert text(p * 3) == " ".join([part] * 3)
+    links = '<ul><li><a href="x">Harbour report of the year</a></li><li><a href="y">Coast guard notes</a></li></ul>'
+    assert text(f"<article><h1>Storm</h1>{p}{links}{p}</article>") == f"Storm {part} Harbour report of the year Coast guard notes {part}"
+    assert text(f"<article>{p}<!-->{p}<!---><p>Last <!-- not this --!>words stand here.</p></article>") == f"{part} {part} Last words stand here."
+    comments = "<div><b>Uwe</b><p>Sehr guter Text, vielen Dank.</p></div><div><b>Ina</b><p>Das sehe ich anders als Sie.</p></div>"
+    german = f'<div class="inhalt"><h1>Sturm</h1>{p * 3}</div><div class="kommentare">{comments}</div><div class="fusszeile">Impressum und Datenschutz</div>'
+    assert text(german) == " ".join(["Sturm", *[part] * 3])
+    assert text(f'<article><h1>Storm</h1>{p}</article><div id="respond"><p>Great piece, thank you for writing this.</p></div>') == f"Storm {part}"

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from tripmart.llm.batches import slices, utf8
 from tripmart.llm.page_samples import MARK, labelled_pages
 
-TRAINING_PAGES = 800
+TRAINING_PAGES = 1200
+#: Share of their parts that no tag or name gives away, so that names stay a hint.
+UNNAMED = 0.2
 EPOCHS = 12
 
 #: Elements without an end tag, and elements whose content is not text.
@@ -41,16 +43,17 @@ CONTAINERS = frozenset("ul ol dl table tbody thead body html div article section
 
 #: A quote opens a value only after "="; any other one is a character like the rest, and the tag ends at the next ">".
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>|<[!?][^>]*>""", re.S
+    r"""<!--(?:-?>|.*?(?:--!?>|$))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>|<[!?][^>]*>""", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[^\W\d_]+")
+_HREF = re.compile(r"\bhref\s*=", re.I)
 
 
 class Node:
     """A block element with the runs of text that are its own."""
 
-    __slots__ = ("tag", "names", "parent", "main", "text", "linked", "first", "up", "belief")
+    __slots__ = ("tag", "names", "parent", "main", "text", "linked", "share", "density", "under")
 
     def __init__(self, tag: str, attributes: str, parent: int) -> None:
         self.tag, self.parent = tag, parent
@@ -58,12 +61,16 @@ class Node:
         self.main = MARK in attributes
         self.text: list[tuple[int, str]] = []  # place in the page, characters
         self.linked = 0
+        self.under = ""  # the parent's tag
+        #: The subtree's share of the page's text outside links, and the share of links in the subtree.
+        self.share = self.density = 0.0
 
 
 def parse(page: str) -> list[Node]:
     """The block elements of a page, parents before children, with their texts."""
     nodes = [Node("html", "", -1)]
-    stack: list[tuple[str, int]] = [("html", 0)]  # open elements with the node that gets their text
+    # Open elements with the node that gets their text, and whether they link somewhere.
+    stack: list[tuple[str, int, bool]] = [("html", 0, False)]
     links = silent = at = place = 0
 
     def add(text: str) -> None:
@@ -77,8 +84,8 @@ def parse(page: str) -> list[Node]:
 
     def close(down_to: int) -> None:
         nonlocal links, silent
-        for tag, _ in stack[down_to:]:
-            links -= tag == "a"
+        for tag, _, is_link in stack[down_to:]:
+            links -= is_link
             silent -= tag in SILENT
         del stack[down_to:]
 
@@ -114,21 +121,38 @@ def parse(page: str) -> list[Node]:
                 elif stack[i][0] in CONTAINERS:
                     break
             nodes.append(Node(tag, found[3], stack[-1][1]))
-            stack.append((tag, len(nodes) - 1))
+            stack.append((tag, len(nodes) - 1, False))
         else:
-            stack.append((tag, stack[-1][1]))
-        links += tag == "a"
+            if tag == "a" and links:  # links don't nest
+                close(next(i for i, x in enumerate(stack) if x[2]))
+            stack.append((tag, stack[-1][1], tag == "a" and bool(_HREF.search(found[3]))))
+        links += stack[-1][2]
         silent += tag in SILENT
     add(page[at:])
+    weigh(nodes)
     return nodes
 
 
+def weigh(nodes: list[Node]) -> None:
+    """Give every element its subtree's share of the page's text and of links."""
+    lengths = [sum(len(x) for _, x in n.text) for n in nodes]
+    linked = [n.linked for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        lengths[nodes[i].parent] += lengths[i]
+        linked[nodes[i].parent] += linked[i]
+    plain = max(1, lengths[0] - linked[0])
+    for node, length, links in zip(nodes, lengths, linked, strict=True):
+        node.under = nodes[node.parent].tag if node.parent >= 0 else ""
+        node.share, node.density = (length - links) / plain, links / max(1, length)
+
+
 def features(node: Node) -> list[str]:
     length = sum(len(x) for _, x in node.text)
     named = [f"name {x}" for x in dict.fromkeys(node.names)]
     size = 0 if not length else 1 + min(4, length.bit_length() // 2)
     links = 0 if not length else 1 + int(3 * node.linked / length)
-    return ["any", f"tag {node.tag}", f"size {size}", f"links {links}", *named]
+    share, density = int(6 * node.share**0.5), int(3 * node.density)
+    return ["any", f"tag {node.tag}", f"size {size}", f"links {links}", f"share {share}", f"density {density}", f"{node.tag} in {node.under}", *named]
 
 
 Weights = dict[str, float]
@@ -193,7 +217,7 @@ def train(pages: list[str], epochs: int = EPOCHS, rate: float = 0.3) -> Weights:
 
 @lru_cache(maxsize=1)
 def default_weights() -> Weights:
-    return train(labelled_pages(TRAINING_PAGES))
+    return train(labelled_pages(TRAINING_PAGES, unnamed=UNNAMED))
 
 
 def main_text(page: str, weights: Weights) -> str:

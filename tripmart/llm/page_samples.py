@@ -33,17 +33,19 @@ def _prose(rng: random.Random) -> str:
     return " ".join(_words(rng, rng.randrange(2, 25)).capitalize() + "." for _ in range(rng.choice((1, 1, 2, 4, 8))))
 
 
-def _named(rng: random.Random, tag: str, names: tuple[str, ...]) -> str:
-    """A start tag that shows what it holds by its name, its class or its id."""
+def _named(rng: random.Random, tag: str, names: tuple[str, ...], unnamed: float) -> str:
+    """A start tag that shows what it holds by its name, its class or its id, but for a share without any sign."""
+    if rng.random() < unnamed:  # as in a language that the lists above don't cover
+        return f'div class="{_words(rng, 1)}"' if rng.random() < 0.6 else "div"
     if tag in ("div", "section") or rng.random() < 0.4:
         name = rng.choice(names) + rng.choice(("", "", "-box", "-inner", "_1"))
         return f'{rng.choice((tag, "div"))} {rng.choice(("class", "id"))}="{name}"'
     return tag
 
 
-def _around(rng: random.Random) -> str:
+def _around(rng: random.Random, unnamed: float) -> str:
     tag = rng.choice([*AROUND])
-    start = _named(rng, tag, AROUND[tag])
+    start = _named(rng, tag, AROUND[tag], unnamed)
     if tag == "nav" or rng.random() < 0.25:
         inner = "<ul>" + "".join(f'<li><a href="/{i}">{_words(rng, rng.randrange(1, 4))}</a></li>' for i in range(rng.randrange(2, 9))) + "</ul>"
     elif tag == "section":
@@ -55,31 +57,40 @@ def _around(rng: random.Random) -> str:
     return f"<{start}>{inner}</{start.split()[0]}>"
 
 
-def _article(rng: random.Random) -> str:
+def _article(rng: random.Random, unnamed: float) -> str:
     mark = f" {MARK}"
-    start = rng.choice(("article", "main", _named(rng, "div", ARTICLE), _named(rng, "section", ARTICLE)))
+    start = rng.choice(("article", "main", _named(rng, "div", ARTICLE, unnamed), _named(rng, "section", ARTICLE, unnamed)))
     heading = lambda *tags: (tag := rng.choice(tags)) and f"<{tag}{mark}>{_words(rng, rng.randrange(2, 12))}</{tag}>"
-    parts = [heading("h1", "h1", "h2")] if rng.random() < 0.9 else []
+    parts = [heading("h1", "h1", "h2")] if rng.random() < 0.8 else []
     for _ in range(rng.choice((1, 1, 2, 4, 7, 13))):
         kind = rng.random()
         if kind < 0.8:
             parts.append(f"<p{mark}>{_prose(rng)}</p>")
         elif kind < 0.86:
             parts.append(f"<ul{mark}>" + "".join(f"<li{mark}>{_words(rng, rng.randrange(2, 15))}</li>" for _ in range(3)) + "</ul>")
-        elif kind < 0.9:
+        elif kind < 0.88:
+            parts.append(f"<ul{mark}>" + "".join(f'<li{mark}><a href="/{i}">{_words(rng, rng.randrange(2, 9))}</a></li>' for i in range(3)) + "</ul>")
+        elif kind < 0.91:
             parts.append(f"<blockquote{mark}><p{mark}>{_prose(rng)}</p></blockquote>")
         elif kind < 0.95:
             parts.append(heading("h2", "h3", "h3", "h4"))
         else:
-            parts.append(_around(rng))
+            parts.append(_around(rng, unnamed))
+    if rng.random() < unnamed:
+        return "".join(parts)  # straight into whatever holds the page
     return f"<{start}{mark}>{''.join(parts)}</{start.split()[0]}>"
 
 
-def labelled_pages(count: int, seed: int = 1) -> list[str]:
-    """Pages whose article elements carry the attribute ``MARK``."""
+def labelled_pages(count: int, seed: int = 1, unnamed: float = 0.0) -> list[str]:
+    """Pages whose article elements carry the attribute ``MARK``.
+
+    A share ``unnamed`` of their parts shows by no tag or name what it is.
+    """
     rng, pages = random.Random(seed), []
     for _ in range(count):
-        parts = [_around(rng) for _ in range(rng.randrange(1, 5))] + [_article(rng)] + [_around(rng) for _ in range(rng.randrange(1, 5))]
+        fewest = 0 if rng.random() < unnamed else 1
+        before, after = ([_around(rng, unnamed) for _ in range(rng.randrange(fewest, 5))] for _ in range(2))
+        parts = [*before, _article(rng, unnamed), *after]
         inner = "".join(parts)
         for _ in range(rng.choice((0, 0, 1, 2, 4))):
             inner = f'<div{rng.choice(("", ' class="wrapper"', ' class="container"', ' id="page"', ' class="row"'))}>{inner}</div>'
