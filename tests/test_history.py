@@ -14,7 +14,7 @@ from tests.fixtures import GOLDEN_ZONES, LOAD1, write_tables, yellow_row
 from tripmart.feeds import YELLOW
 from tripmart.operators import history as versions
 from tripmart.operators import labels, linkage, summaries
-from tripmart.plans import history
+from tripmart.plans import analytics, history
 from tripmart.plans import history_sql as H
 from tripmart.plans.tables import TripTables
 
@@ -24,6 +24,7 @@ CASES = [
     (history.revenue_settlement_curve, H.REVENUE_SETTLEMENT_CURVE_SQL),
     (history.charge_reversal_pairs, H.CHARGE_REVERSAL_PAIRS_SQL),
     (history.zone_label_history, H.ZONE_LABEL_HISTORY_SQL),
+    (analytics.demand_anomalies, H.DEMAND_ANOMALIES_SQL),
 ]
 
 

@@ -6,12 +6,14 @@ computed from the consolidated trips that Spark derives from them.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, TRIP_KEY
 from tripmart.functions import temporal
-from tripmart.operators import combine, graph, models, sketches
+from tripmart.operators import anomalies, combine, graph, models, sketches
 from tripmart.plans.tables import TripTables, open_tables
 from tripmart.session import checkpoint_root, materialize
 
@@ -94,3 +96,13 @@ def hourly_demand_forecast(spark: SparkSession, tables_dir: str, start: str = "2
     """Hourly pickups per borough for the week from ``start``: actual, last-week baseline, forecast."""
     t = _t(spark, tables_dir)
     return models.hourly_borough_forecast(t.with_zones(t.consolidated(), ("pu",)), start)
+
+
+def demand_anomalies(
+    spark: SparkSession,
+    tables_dir: str,
+    start: datetime = datetime(2024, 10, 1, tzinfo=timezone.utc),
+    end: datetime = datetime(2025, 4, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Hours in which a pickup zone had far more or fewer trips than in the same hour of other weeks."""
+    return anomalies.demand_anomalies(_t(spark, tables_dir).consolidated(), start, end)

@@ -118,3 +118,22 @@ FROM periods p LEFT JOIN trips t ON t.pu_location_id = p.location_id AND CAST(t.
  AND (p.valid_to IS NULL OR CAST(t.pickup_ts AS DATE) < p.valid_to)
 GROUP BY ALL
 """
+
+#: Lists every hour of every zone and compares it with the same hour of all weeks.
+DEMAND_ANOMALIES_SQL = CLEAN_TRIPS_CTE + """, hours AS (
+  SELECT unnest(generate_series(TIMESTAMP '2024-10-01', TIMESTAMP '2025-03-31 23:00:00', INTERVAL 1 HOUR)) AS hour_start
+), seen AS (
+  SELECT pu_location_id AS location_id, date_trunc('hour', pickup_ts) AS hour_start, count(*) AS trips
+  FROM trips WHERE pickup_ts >= TIMESTAMP '2024-10-01' AND pickup_ts < TIMESTAMP '2025-04-01' GROUP BY 1, 2
+), every AS (
+  SELECT z.location_id, h.hour_start, coalesce(s.trips, 0) AS trips
+  FROM (SELECT DISTINCT location_id FROM seen) z CROSS JOIN hours h
+  LEFT JOIN seen s ON s.location_id IS NOT DISTINCT FROM z.location_id AND s.hour_start = h.hour_start
+), based AS (
+  SELECT *, median(trips) OVER (PARTITION BY location_id, isodow(hour_start), hour(hour_start)) AS baseline FROM every
+), spread AS (
+  SELECT *, greatest(1.0, median(abs(trips - baseline)) OVER (PARTITION BY location_id, isodow(hour_start), hour(hour_start))) AS spread FROM based
+)
+SELECT location_id, timezone('UTC', hour_start) AS hour_start, trips, baseline, spread, (trips - baseline) / spread AS score
+FROM spread WHERE abs((trips - baseline) / spread) >= 5
+"""

@@ -85,6 +85,13 @@ class Layout:
     def zone_label_periods(self) -> str:
         return self._p("gold", "gold_zone_label_periods")
 
+    def held(self, feed: Feed) -> str:
+        return self._p("held", feed.name)
+
+    @property
+    def gate_decisions(self) -> str:
+        return self._p("held", "decisions")
+
     @property
     def quarantine(self) -> str:
         return self._p("silver", "quarantine")

@@ -130,6 +130,12 @@ class StoredTables(TripTables):
     def revenue_fact(self) -> DataFrame:
         return layers.read_revenue_fact(self.spark, self.layout.revenue_fact)
 
+    def demand_fact(self, with_averages: bool = False) -> DataFrame:
+        """The stored fact; one with averages, or of a mart without the fact, is computed from its trips."""
+        if with_averages or not path_exists(self.spark, self.layout.demand_fact):
+            return super().demand_fact(with_averages)
+        return layers.read_demand_fact(self.spark, self.layout.demand_fact)
+
 
 def open_tables(spark: SparkSession, folder: str) -> TripTables:
     """The layers of a folder: a stored mart if it holds one, else a folder of landed tables."""

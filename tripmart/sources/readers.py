@@ -55,10 +55,12 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, check: b
 
 
 def _cast(stored: DataFrame, schema: T.StructType, values: dict[str, str]) -> DataFrame:
-    """The declared columns with plain casts; ``values`` gives those that folder names hold."""
-    return stored.select(
-        *[(F.lit(values[f.name]) if f.name in values else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    """The declared columns with plain casts; ``values`` gives those that folder names hold.
+
+    Names match in any letter case; a column that is not stored is NULL.
+    """
+    stored_as = {c.lower(): F.col(f"`{c}`") for c in stored.columns} | {c.lower(): F.lit(v) for c, v in values.items()}
+    return stored.select(*[stored_as.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_raw_file(spark: SparkSession, path: str) -> DataFrame:
@@ -122,9 +124,11 @@ def partition_dirs(spark: SparkSession, path: str) -> list[tuple[str, dict[str,
 def read_by_period(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files in groups that agree on their types, cast each to ``schema``, and union them.
 
-    A group is a partition folder, or a single file where a folder's files disagree.
+    A group is a partition folder, or a single file where a folder's files disagree.  Columns are
+    matched by name in any letter case.  One that some groups lack is NULL in their rows;
+    one that all lack is an error.
     """
-    frames = []
+    frames, names = [], set()
     for folder, values in partition_dirs(spark, path):
         try:
             parts = [spark.read.option("mergeSchema", "true").parquet(folder)]
@@ -134,10 +138,11 @@ def read_by_period(spark: SparkSession, path: str, schema: T.StructType) -> Data
             files = spark.read.schema(schema).parquet(folder).inputFiles()
             parts = [spark.read.parquet(file) for file in files]
         for part in parts:
-            require_columns(sorted({*part.columns, *values}), schema.fieldNames(), folder)
+            names |= {c.lower() for c in (*part.columns, *values)}
             frames.append(_cast(part, schema, values))
     if not frames:
         return spark.createDataFrame([], schema)
+    require_columns([c for c in schema.fieldNames() if c.lower() in names], schema.fieldNames(), path)
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
