@@ -47,6 +47,20 @@ def test_likeness_counts_equal_leaves(spark):
     assert [round(r[0], 6) for r in found] == [round(x, 6) for x in (2 / 3, 1, 4 / 7, 1, 0)]
 
 
+def test_texts_without_spaces_have_many_leaves(spark):
+    rng = random.Random(5)
+    for letters in ([chr(0x4E00 + i) for i in range(400)] + list("的是了。，") * 9, list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/")):
+        kept, new, old = ("".join(rng.choice(letters) for _ in range(250_000)) for _ in range(3))
+        rows = spark.createDataFrame([(kept + old, kept + new), (kept + old, "xyz" + kept), (old, new)], "a string, b string")
+        found = [r[0] for r in rows.select(merkle.likeness(merkle.counted_leaves(F.col("a")), merkle.counted_leaves(F.col("b")))).collect()]
+        assert 0.4 < found[0] < 0.6 and 0.6 < found[1] < 0.7 and found[2] < 0.2
+
+
+def test_hashes_have_128_bits(spark):
+    row = spark.createDataFrame([("a b. c\n" * 20,)], "text string").select(merkle.paragraphs(F.col("text")).alias("p")).select("p", merkle.sections(F.col("p")).alias("s")).first()
+    assert {len(x) for x in [*row.p, *row.s]} == {32} and len(row.s) == 3
+
+
 def test_white_space_changes_the_fingerprint(spark):
     texts = ["a. b", "a.  b", "a.\tb", " a. b", "a. b ", "a.\nb", "a.\n\nb", "a. b\n", "a.b", "", " ", "  ", "\n", "\t", "a. b\r"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")

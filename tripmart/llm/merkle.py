@@ -1,7 +1,8 @@
 """Document fingerprints: Merkle trees over the paragraphs and sections of a text.
 
-The leaves are phrases: words up to a punctuation mark, ``PHRASE_WORDS`` at most.  A
-paragraph is a line, and its hash is taken over its leaves' hashes.  ``SECTION_PARAGRAPHS``
+The leaves are phrases: words up to a punctuation mark, ``PHRASE_WORDS`` at most.  Long runs
+without spaces, as in Chinese, end a leaf after frequent characters instead.  A
+paragraph is a line, and its 128-bit hash is taken over its leaves' hashes.  ``SECTION_PARAGRAPHS``
 paragraphs make a section, and the root is a digest of the section hashes: equal roots
 mean equal texts.  Where roots differ, only differing sections need a look to find the
 edited paragraphs, and the leaves tell how much two texts have in common.
@@ -23,18 +24,25 @@ PHRASE_WORDS = 12
 _PHRASE = rf"(?:\S*[^\s.!?,;:|][ \t]+){{0,{PHRASE_WORDS - 1}}}\S+"
 #: White space is a leaf too, except for one space between phrases, so that the leaves hold the whole text.
 _LEAF = rf"{_PHRASE}|\s{{2,}}|[^\S ]|^ | \z"
+#: Longer phrases are cut into pieces: up to one of these punctuation marks and frequent
+#: characters, ``PIECE_CHARS`` at most.  Both copies of a passage are cut at the same places.
+LONG_PHRASE = 256
+PIECE_CHARS = 64
+_ENDS = "。！？，；：、的是了のはにをe7Q/"
+_PIECE = rf"(?s)[^{_ENDS}]{{0,{PIECE_CHARS - 1}}}[{_ENDS}]|.{{1,{PIECE_CHARS}}}"
 #: Documents are put in order in slices of about this many.
 SLICE_ROWS = 1000
 
 
 def leaves(text: Column) -> Column:
-    """The hashes of every paragraph's leaves, an array for each paragraph."""
-    return F.transform(F.split(text, "\n"), lambda p: F.transform(F.regexp_extract_all(p, F.lit(_LEAF), F.lit(0)), lambda x: F.xxhash64(x)))
+    """The leaves of every paragraph, an array for each paragraph."""
+    pieces = lambda x: F.when(F.char_length(x) > LONG_PHRASE, F.regexp_extract_all(x, F.lit(_PIECE), F.lit(0))).otherwise(F.array(x))
+    return F.transform(F.split(text, "\n"), lambda p: F.flatten(F.transform(F.regexp_extract_all(p, F.lit(_LEAF), F.lit(0)), pieces)))
 
 
 def paragraphs(text: Column) -> Column:
-    """The hash of every paragraph."""
-    return F.transform(leaves(text), lambda p: F.xxhash64(p))
+    """The hash of every paragraph, 128 bits as hex digits."""
+    return F.transform(leaves(text), lambda p: F.md5(F.array_join(F.transform(p, lambda x: F.md5(x)), "")))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -52,20 +60,20 @@ def counted_leaves(text: Column) -> Column:
     def first_places(found: Column) -> Column:
         return F.array_compact(F.transform(found, lambda x, i: F.when(F.get(found, i - 1) == x, F.lit(None)).otherwise(i)))
 
-    return _with(F.sort_array(F.flatten(leaves(text))), lambda found: _with(first_places(found), lambda starts: number(found, starts)))
+    return _with(F.sort_array(F.transform(F.flatten(leaves(text)), lambda x: F.xxhash64(x))), lambda found: _with(first_places(found), lambda starts: number(found, starts)))
 
 
 def sections(hashes: Column) -> Column:
     """The hash of every section, given the paragraphs' hashes."""
     count = F.ceil(F.size(hashes) / F.lit(SECTION_PARAGRAPHS)).cast("int")
     return F.transform(
-        F.sequence(F.lit(0), count - 1), lambda i: F.xxhash64(F.slice(hashes, i * SECTION_PARAGRAPHS + 1, F.lit(SECTION_PARAGRAPHS)))
+        F.sequence(F.lit(0), count - 1), lambda i: F.md5(F.array_join(F.slice(hashes, i * SECTION_PARAGRAPHS + 1, F.lit(SECTION_PARAGRAPHS)), ""))
     )
 
 
 def root(hashes: Column) -> Column:
     """The fingerprint: 128 bits, as hex digits, over all section hashes."""
-    return F.left(F.sha2(F.array_join(F.transform(sections(hashes), lambda x: F.hex(x)), " "), 256), F.lit(32))
+    return F.left(F.sha2(F.array_join(sections(hashes), ""), 256), F.lit(32))
 
 
 def edited_paragraphs(before: Column, after: Column) -> Column:
