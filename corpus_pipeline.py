@@ -27,7 +27,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def fresh_words(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that stand elsewhere too; every document stays."""
     left = substrings.without_repeats(docs).withColumnRenamed("kept_text", "text")
-    return left.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"])).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.char_length("text").cast(dict(docs.dtypes)["n_chars"]))
+    return left.select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
