@@ -1,7 +1,9 @@
 import gzip
 import random
 
-from tripmart.llm import warc
+import pytest
+
+from tripmart.llm import jobs, warc
 from tripmart.session import new_workspace
 
 
@@ -54,3 +56,11 @@ def test_pages_round_trip(spark):
     key = lambda r: tuple(str(x) for x in r)
     assert sorted(((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got), key=key) == sorted(expected, key=key)
     assert warc.read_archives(warc.write_archives(pages.limit(0), new_workspace(spark, "warc"))).count() == 0
+
+
+def test_a_damaged_archive_is_no_silent_loss(spark):
+    found = spark.createDataFrame([("record", 1), ("record", 2)], "kind string, page_id int")
+    assert jobs.whole_records(found).count() == 2
+    damaged = found.union(spark.createDataFrame([("gap", None)], found.schema))
+    with pytest.raises(Exception, match="read back whole"):
+        jobs.whole_records(damaged).collect()

@@ -40,10 +40,16 @@ def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merkle.edit_report(read(spark, tables_dir, "documents"))
 
 
+def whole_records(found: DataFrame) -> DataFrame:
+    """The records read from archives that were just written; a damaged stretch is an error, not a lost page."""
+    damage = F.raise_error(F.lit("an archive that was just written can't be read back whole"))
+    return found.where(F.when(F.col("kind") == "record", F.lit(True)).otherwise(damage.cast("boolean")))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to web archives and read the archives back."""
     archives = warc.write_archives(read(spark, tables_dir, "pages"), new_workspace(spark, "warc"))
-    return warc.read_archives(archives).where("kind = 'record'").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return whole_records(warc.read_archives(archives)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
