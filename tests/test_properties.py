@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.fixtures import yellow_row
-from tripmart.feeds import YELLOW
+from tripmart.feeds import TRIP_KEY, YELLOW
 from tripmart.operators import audit, refine
 
 STAMPS = [datetime(2025, 2, 1, tzinfo=timezone.utc), datetime(2025, 3, 1, tzinfo=timezone.utc)]
@@ -84,11 +84,18 @@ def test_keep_latest_matches_brute_force(spark, draws):
             _norm(d["total_amount"]),
             _norm(d["trip_distance"]),
         )
-    # The aggregate form used by the audits and the stream picks the same winners.
-    agg = audit.trip_deliveries(conformed, YELLOW).select(*[F.col(f"winner.{c}") for c in YELLOW.conformed_names])
-    a = sorted(map(lambda x: tuple(map(_norm, x)), agg.collect()), key=str)
-    w = sorted(map(lambda x: tuple(map(_norm, x)), refine.keep_latest(conformed, YELLOW).collect()), key=str)
-    assert a == w
+    # The stream's aggregate picks the same winners, and the audits report the same of them.
+    winners = refine.keep_latest(conformed, YELLOW)
+    streamed = conformed.groupBy(*TRIP_KEY).agg(F.max(audit.ranking_struct(YELLOW)).alias("winner"))
+    reported = [*TRIP_KEY, "ingestion_ts", "year", "month", "fare_amount", "total_amount", "trip_distance"]
+    for found, columns in (
+        (streamed.select(*[F.col(f"winner.{c}") for c in YELLOW.conformed_names]), YELLOW.conformed_names),
+        (audit.trip_deliveries(conformed, YELLOW).select(*reported), reported),
+        (audit.trip_deliveries(conformed, YELLOW, versions=True).select(*reported), reported),
+    ):
+        a = sorted(map(lambda x: tuple(map(_norm, x)), found.collect()), key=str)
+        w = sorted(map(lambda x: tuple(map(_norm, x)), winners.select(*columns).collect()), key=str)
+        assert a == w
 
 
 def test_fact_laws(spark, sf01):
