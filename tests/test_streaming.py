@@ -108,3 +108,14 @@ def test_a_missing_fact_version_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         st.read_fact_version(spark, f"{scratch}/no-fact", "yellow", 3)
     assert st.read_fact_version(spark, f"{scratch}/no-fact", "yellow", -1).isEmpty()
+
+
+def test_a_batch_stores_one_file_for_each_pickup_date(spark, scratch):
+    root = os.path.join(scratch, f"files-{uuid.uuid4().hex[:8]}")
+    rows = [yellow_row(1, f"2025-01-06 10:{m:02}:00", "2025-01-06 11:05:00", 1, 2, 1, 1.0, 5.0, 0.0, 5.0, LOAD1, 1) for m in range(60)]
+    _drop(spark, f"{root}/drop", 1, rows)
+    landed = st.landed_stream(spark, YELLOW, f"{root}/drop/*/*/*.parquet")
+    _run(st.start_latest_trips(landed, YELLOW, f"{root}/changes", f"{root}/ckpt"))
+    changes = spark.read.parquet(f"{root}/changes")
+    assert changes.count() == 60
+    assert len(changes.inputFiles()) == 1

@@ -17,12 +17,14 @@ fact recomputes only the dates a batch touched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.feeds import TRIP_KEY, Feed
 from tripmart.functions import rules, temporal
 from tripmart.operators import audit, facts, refine
+from tripmart.session import settings
+from tripmart.sources import writers
 
 
 # Landing -------------------------------------------------------------------
@@ -35,14 +37,14 @@ def landing_stream(
     ledger: DataFrame,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw files arriving under ``drop_glob`` (``.../<load_id>/<file>/...``), stamped from the ledger.
+    """Raw files arriving under ``drop_glob`` (``.../<load_id>/<file>/...``, or ``load_id=<load_id>``), stamped from the ledger.
 
     The load id is read from each file's folder; the ledger gives that
     landing's stamp and file period.  A file without a ledger entry fails the batch, so
     it lands once the entry is there and the stream is restarted.
     """
     raw = _file_stream(spark, feed.raw_schema, drop_glob, max_files_per_trigger)
-    load_id = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/[^/]+/[^/]+$", 1).cast("bigint")
+    load_id = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:load_id=)?(\d+)/[^/]+/[^/]+$", 1).cast("bigint")
     tagged = raw.withColumn("load_id", load_id)
     stamps = ledger.select("load_id", "ingestion_ts", "year", "month")
     missing = F.raise_error(F.concat(F.lit("no ledger entry for load "), F.coalesce(F.col("load_id").cast("string"), F.lit("?"))))
@@ -91,9 +93,8 @@ def _flatten(updates: DataFrame, feed: Feed) -> DataFrame:
 
 def compact_changelog(changes: DataFrame, feed: Feed) -> DataFrame:
     """Current winner per trip from a changelog: the version of the highest batch id."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in feed.conformed_names]), F.col("batch_id"))
-    grouped = changes.groupBy(*[F.col(k).alias(f"_k_{k}") for k in TRIP_KEY]).agg(latest.alias("w"))
-    return grouped.select(*[F.col(f"w.{c}").alias(c) for c in feed.conformed_names])
+    newest_first = Window.partitionBy(*TRIP_KEY).orderBy(F.col("batch_id").desc())
+    return changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").select(*feed.conformed_names)
 
 
 def read_changelog(spark: SparkSession, path: str, feed: Feed, up_to_batch: int | None = None) -> DataFrame:
@@ -114,26 +115,43 @@ def current_silver(spark: SparkSession, changelog: str, feed: Feed) -> DataFrame
     )
 
 
+def write_changes(batch: DataFrame, feed: Feed, changelog: str, batch_id: int) -> None:
+    """Store one batch's winner changes by pickup date, one file a date however many tasks hold the state.
+
+    Batches with state run without adaptive execution, which ignores a ``rebalance`` hint.
+    """
+    rows = _flatten(batch, feed).repartition("pickup_date")
+    with writers.open_files(batch.sparkSession):
+        rows.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{changelog}/batch_id={batch_id}")
+
+
 def silver_sink(feed: Feed, changelog: str):
     """foreachBatch writer of winner changes, idempotent per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _flatten(batch, feed)
-        rows.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{changelog}/batch_id={batch_id}")
+        write_changes(batch, feed, changelog, batch_id)
 
     return write
 
 
+#: Winners of every trip ever delivered outgrow the executors' memory, so the state lies on their disks.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def _start_winners(landed: DataFrame, feed: Feed, write_batch, checkpoint: str):
+    """Start the stream of winner changes; one restarted from an older checkpoint keeps that one's kind of state."""
+    updates = winner_updates(landed, feed).writeStream.outputMode("update").foreachBatch(write_batch)
+    with settings(landed.sparkSession, STATE_ON_DISK):
+        return updates.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def start_latest_trips(landed: DataFrame, feed: Feed, changelog: str, checkpoint: str):
     """Keep the feed's clean trips current from a stream of landed rows."""
-    return (
-        winner_updates(landed, feed)
-        .writeStream.outputMode("update")
-        .foreachBatch(silver_sink(feed, changelog))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start_winners(landed, feed, silver_sink(feed, changelog), checkpoint)
 
 
 # Revenue fact ----------------------------------------------------------
@@ -152,13 +170,10 @@ def revenue_sink(feeds_by_name: dict[str, Feed], changelogs: dict[str, str], fac
 
         def write(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            rows = _flatten(batch, feed).persist()
-            rows.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{changelogs[name]}/batch_id={batch_id}")
-            touched = spark.createDataFrame(
-                [(r.pickup_date,) for r in rows.select("pickup_date").distinct().collect()], "pickup_date date"
-            )
-            rows.unpersist()
+            write_changes(batch, feed, changelogs[name], batch_id)
             changes = read_changelog(spark, changelogs[name], feed, batch_id)
+            written = changes.where(F.col("batch_id") == batch_id).select("pickup_date").distinct().collect()
+            touched = spark.createDataFrame([(r.pickup_date,) for r in written], "pickup_date date")
             in_touched = changes.join(F.broadcast(touched), "pickup_date", "left_semi")
             clean = refine.validate(compact_changelog(in_touched, feed))
             fresh = facts.daily_revenue(clean.withColumn("taxi_type", F.lit(name)))
@@ -210,14 +225,7 @@ def current_revenue_fact(spark: SparkSession, fact_root: str, feed_names: list[s
 
 
 def start_revenue_fact(landed: DataFrame, feed: Feed, sink, checkpoint: str):
-    return (
-        winner_updates(landed, feed)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink(feed.name))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start_winners(landed, feed, sink(feed.name), checkpoint)
 
 
 # Alerts and windows ------------------------------------------------------
