@@ -63,3 +63,11 @@ def test_digests_are_listed_by_both_halves():
     known = np.array([[1, 1, 1, 5], [2, 4, 9, 0]])
     one, two = np.array([1, 1, 1, 5, 5, 6, 0]), np.array([9, 2, 3, 0, 1, 0, 2])
     assert substrings._listed(one, two, known).tolist() == [True, True, False, True, False, False, False]
+
+
+def test_common_windows_are_added_up_within_a_block():
+    texts = substrings.Texts([b"a b c d e"] * 50 + [b"x"], 4)
+    wanted = np.unique(texts.least[texts.whole].view(np.int64))
+    rows, one, two, n = substrings._digest_counts(texts, wanted)
+    assert len(rows) == len(set(zip(one.tolist(), two.tolist(), strict=True))) == 2
+    assert n.tolist() == [50, 50]
