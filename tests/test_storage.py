@@ -244,3 +244,25 @@ def test_publishing_over_a_table_keeps_its_rows(spark, scratch, monkeypatch):
     catalog.publish_table(spark, news, name, root)
     old = [t.name for t in spark.catalog.listTables() if t.name.startswith(f"{name}_before_")]
     assert spark.table(name).count() == 5 and [spark.table(t).count() for t in old] == [3]
+
+
+def test_partitioned_writes_do_not_sort_rows_and_restore_the_session(spark, scratch):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "id % 3 AS p")
+    with writers.open_files(spark):
+        assert int(spark.conf.get(key)) > 3
+    assert spark.conf.get(key) == before
+    path = _folder(scratch, "open")
+    writers.append_partitioned(rows, path, ("p",))
+    # The ids of a partition keep their order in its one file.
+    assert [r.id for r in spark.read.parquet(f"{path}/p=1").collect()] == list(range(1, 1000, 3))
+
+
+def test_laid_out_rows_are_replaced_without_a_shuffle(spark, scratch):
+    source, path = _folder(scratch, "from"), _folder(scratch, "to")
+    rows = spark.range(0, 90, 1, 3).selectExpr("id", "id % 3 AS p")
+    writers.overwrite_partitioned(rows, source, ("p",))
+    stored = spark.read.parquet(source)
+    assert writers.overwrite_partitioned(stored, path, ("p",), laid_out=True) == 90
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(map(tuple, stored.collect()))

@@ -61,15 +61,17 @@ def replace_partitions(
     partition_cols: list[str],
     affected: DataFrame,
     work: str,
+    laid_out: bool = False,
 ) -> None:
     """Make the ``affected`` partitions of the table at ``path`` hold exactly ``content``.
 
     ``content`` must lie within ``affected``.  It is staged first, so it may
-    be derived from the table it replaces.
+    be derived from the table it replaces.  ``laid_out`` content comes from files of the
+    same partitions and needs no shuffle.
     """
     affected_parts = {tuple(r) for r in affected.select(*partition_cols).distinct().collect()}
     stage = f"{work}/stage-{uuid.uuid4().hex[:12]}"
-    content.write.mode("errorifexists").partitionBy(*partition_cols).parquet(stage)
+    writers.append_partitioned(content if laid_out else writers.clustered(content, partition_cols), stage, partition_cols)
     staged = spark.read.schema(content.schema).parquet(stage).select(*content.columns)
     staged_parts = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
     writers.overwrite_partitions_dynamic(staged, path, partition_cols)
@@ -111,9 +113,6 @@ def replace_trips(
     old = layers.read_silver(spark, feed, silver_path)
     old_hit = old.join(keys, key_match(old, keys), "left_semi")
     valid_new = refine.validate(winners)
-    affected = old_hit.select("year", "month").union(valid_new.select("year", "month")).distinct()
-    kept = old.join(affected, ["year", "month"], "left_semi").join(keys, key_match(old, keys), "left_anti")
-    content = kept.unionByName(valid_new.select(*feed.conformed_names))
     touched = (
         old_hit.select(*TRIP_KEY, "year", "month")
         .unionByName(valid_new.select(*TRIP_KEY, "year", "month"))
@@ -121,6 +120,10 @@ def replace_trips(
         .withColumn("taxi_type", F.lit(feed.name))
     )
     touched.write.parquet(touched_path)
+    # The stored trips name the partitions, so that silver is joined only once more.
+    affected = spark.read.schema(touched.schema).parquet(touched_path).select("year", "month").distinct()
+    kept = old.join(F.broadcast(affected), ["year", "month"], "left_semi").join(keys, key_match(old, keys), "left_anti")
+    content = kept.unionByName(valid_new.select(*feed.conformed_names))
     replace_partitions(spark, content, silver_path, ["year", "month"], affected, work)
 
 
@@ -203,7 +206,7 @@ def refresh_gold_incremental(spark: SparkSession, layout: Layout, touched: DataF
 
     silver = {f: layers.read_silver(spark, f, layout.silver(f)) for f in FEEDS}
     trips_content = combine.consolidate({f: df.join(months, ["year", "month"], "left_semi") for f, df in silver.items()})
-    replace_partitions(spark, trips_content, layout.gold_trips, ["year", "month"], months, work)
+    replace_partitions(spark, trips_content, layout.gold_trips, ["year", "month"], months, work, laid_out=True)
 
     trips = layers.read_gold_trips(spark, layout.gold_trips)
     in_dates = trips.join(F.broadcast(dates), temporal.pickup_date() == dates["pickup_date"], "left_semi")

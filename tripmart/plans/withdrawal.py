@@ -65,5 +65,5 @@ def withdraw_landing(spark: SparkSession, ledger: DataFrame, layout: Layout, loa
     if not periods.isEmpty():
         periods = materialize(periods)
         rest = stored.join(F.broadcast(periods), ["year", "month"], "left_semi").where(F.col("ingestion_ts") != stamp)
-        incremental.replace_partitions(spark, rest, layout.bronze(feed), ["year", "month"], periods, work)
+        incremental.replace_partitions(spark, rest, layout.bronze(feed), ["year", "month"], periods, work, laid_out=True)
     return load_id
