@@ -32,6 +32,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_delivery_audits_sort_no_whole_rows(spark, sf001):
+    # A table that another test has cached would show up in the plans with all its columns.
+    spark.catalog.clearCache()
     for audit in (reports.audit_row_counts, reports.deduplicated_trips, reports.load_reconciliation, reports.tied_deliveries, reports.redelivery_corrections):
         assert "SortAggregate" not in _plan(audit(spark, sf001)), audit.__name__
     for audit in (reports.audit_row_counts, reports.deduplicated_trips, reports.load_reconciliation):
