@@ -119,3 +119,20 @@ def test_a_batch_stores_one_file_for_each_pickup_date(spark, scratch):
     changes = spark.read.parquet(f"{root}/changes")
     assert changes.count() == 60
     assert len(changes.inputFiles()) == 1
+
+
+def test_an_older_delivery_that_arrives_later_replaces_nothing(spark, scratch):
+    """The change log alone tells each trip's winner, so a stream keeps no state of its own."""
+    root = os.path.join(scratch, f"older-{uuid.uuid4().hex[:8]}")
+    feeds, logs = {"yellow": YELLOW}, {"yellow": f"{root}/changes"}
+
+    def trip(fare, stamp):
+        return yellow_row(1, "2025-01-06 10:00:00", "2025-01-06 10:05:00", 1, 2, 1, 1.0, fare, 0.0, fare, stamp, 1)
+
+    for n, row in enumerate([trip(7.0, LOAD2), trip(5.0, LOAD1)], 1):
+        _drop(spark, f"{root}/drop", n, [row])
+        landed = st.landed_stream(spark, YELLOW, f"{root}/drop/*/*/*.parquet")
+        _run(st.start_revenue_fact(landed, YELLOW, st.revenue_sink(feeds, logs, f"{root}/fact"), f"{root}/ckpt"))
+        fact = st.current_revenue_fact(spark, f"{root}/fact", ["yellow"]).collect()
+        assert [(r.trip_count, r.total_trip_revenue) for r in fact] == [(1, 7.0)]
+    assert not os.path.exists(f"{root}/ckpt/state")

@@ -3,27 +3,24 @@
 Landing uses the file source and the Parquet file sink, whose commit log makes
 each arriving file land exactly once across restarts.
 
-The latest-delivery rule is a streaming aggregate: per trip key, the maximum
-of a struct ordered like the batch tie-break (``audit.ranking_struct``).  The
-aggregate's state lives in Spark's checkpointed state store, so each trip's
-current winner survives restarts, and ``max`` is order-free, so batches may
-split landings anywhere.  In update mode each micro-batch emits the trips
-whose winner changed; ``foreachBatch`` writes them under ``batch_id=<n>`` of a
-changelog, overwriting that folder if the batch is retried, so nothing is
-counted twice.  A trip's versions share its pickup date (the pickup time is
-part of the key), so the changelog is laid out by pickup date and the revenue
-fact recomputes only the dates a batch touched.
+The latest-delivery rule is order-free, so no state has to be kept beside the data:
+each micro-batch stores its own best delivery of every trip it brings, and the best of
+those is the trip's current one, however batches split the landings.  ``foreachBatch``
+writes them under ``batch_id=<n>`` of a changelog, overwriting that folder if the batch
+is retried, so nothing is counted twice.  A trip's versions share its pickup date (the
+pickup time is part of the key), so the changelog is laid out by pickup date and the
+revenue fact recomputes only the dates a batch touched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.feeds import TRIP_KEY, Feed
 from tripmart.functions import rules, temporal
-from tripmart.operators import audit, facts, refine
-from tripmart.session import settings
+from tripmart.operators import facts, refine
 from tripmart.sources import writers
 
 
@@ -80,29 +77,18 @@ def _file_stream(spark: SparkSession, schema, glob: str, max_files_per_trigger:
 # Latest delivery per trip ------------------------------------------------
 
 
-def winner_updates(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Streaming aggregate: per trip key, the best delivery seen so far (update mode)."""
-    conformed = refine.conform_trips(landed, feed)
-    return conformed.groupBy(*TRIP_KEY).agg(F.max(audit.ranking_struct(feed)).alias("winner"))
-
-
-def _flatten(updates: DataFrame, feed: Feed) -> DataFrame:
-    cols = [F.col(f"winner.{c}").alias(c) for c in feed.conformed_names]
-    return updates.select(*cols).withColumn("pickup_date", temporal.pickup_date())
-
-
 def compact_changelog(changes: DataFrame, feed: Feed) -> DataFrame:
-    """Current winner per trip from a changelog: the version of the highest batch id."""
-    newest_first = Window.partitionBy(*TRIP_KEY).orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").select(*feed.conformed_names)
+    """Current winner per trip from a changelog: the best of what its batches brought."""
+    return refine.keep_latest(changes.select(*feed.conformed_names), feed)
 
 
 def read_changelog(spark: SparkSession, path: str, feed: Feed, up_to_batch: int | None = None) -> DataFrame:
     from tripmart.plans.landing import path_exists
 
+    schema = T.StructType([*feed.conformed_schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("pickup_date", T.DateType())])
     if not path_exists(spark, path):
-        return spark.createDataFrame([], feed.conformed_schema).withColumn("batch_id", F.lit(0).cast("bigint"))
-    changes = spark.read.parquet(path)
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(schema).parquet(path)
     if up_to_batch is not None:
         changes = changes.where(F.col("batch_id") <= up_to_batch)
     return changes
@@ -116,13 +102,10 @@ def current_silver(spark: SparkSession, changelog: str, feed: Feed) -> DataFrame
 
 
 def write_changes(batch: DataFrame, feed: Feed, changelog: str, batch_id: int) -> None:
-    """Store one batch's winner changes by pickup date, one file a date however many tasks hold the state.
-
-    Batches with state run without adaptive execution, which ignores a ``rebalance`` hint.
-    """
-    rows = _flatten(batch, feed).repartition("pickup_date")
+    """Store the best delivery of each trip in a batch of landed rows, by pickup date."""
+    best = refine.keep_latest(refine.conform_trips(batch, feed), feed).withColumn("pickup_date", temporal.pickup_date())
     with writers.open_files(batch.sparkSession):
-        rows.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{changelog}/batch_id={batch_id}")
+        writers.clustered(best, ["pickup_date"]).write.mode("overwrite").partitionBy("pickup_date").parquet(f"{changelog}/batch_id={batch_id}")
 
 
 def silver_sink(feed: Feed, changelog: str):
@@ -134,24 +117,13 @@ def silver_sink(feed: Feed, changelog: str):
     return write
 
 
-#: Winners of every trip ever delivered outgrow the executors' memory, so the state lies on their disks.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-}
-
-
-def _start_winners(landed: DataFrame, feed: Feed, write_batch, checkpoint: str):
-    """Start the stream of winner changes; one restarted from an older checkpoint keeps that one's kind of state."""
-    updates = winner_updates(landed, feed).writeStream.outputMode("update").foreachBatch(write_batch)
-    with settings(landed.sparkSession, STATE_ON_DISK):
-        return updates.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _start_changes(landed: DataFrame, write_batch, checkpoint: str):
+    return landed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_latest_trips(landed: DataFrame, feed: Feed, changelog: str, checkpoint: str):
     """Keep the feed's clean trips current from a stream of landed rows."""
-    return _start_winners(landed, feed, silver_sink(feed, changelog), checkpoint)
+    return _start_changes(landed, silver_sink(feed, changelog), checkpoint)
 
 
 # Revenue fact ----------------------------------------------------------
@@ -173,14 +145,11 @@ def revenue_sink(feeds_by_name: dict[str, Feed], changelogs: dict[str, str], fac
             write_changes(batch, feed, changelogs[name], batch_id)
             changes = read_changelog(spark, changelogs[name], feed, batch_id)
             written = changes.where(F.col("batch_id") == batch_id).select("pickup_date").distinct().collect()
-            touched = spark.createDataFrame([(r.pickup_date,) for r in written], "pickup_date date")
-            in_touched = changes.join(F.broadcast(touched), "pickup_date", "left_semi")
-            clean = refine.validate(compact_changelog(in_touched, feed))
+            # As plain values the dates keep Spark from opening the files of all others.
+            touched = F.col("pickup_date").isin([r.pickup_date for r in written if r.pickup_date is not None])
+            clean = refine.validate(compact_changelog(changes.where(touched), feed))
             fresh = facts.daily_revenue(clean.withColumn("taxi_type", F.lit(name)))
-            previous = read_fact_version(spark, fact_root, name, batch_id - 1)
-            kept = previous.join(
-                F.broadcast(touched.select(F.col("pickup_date"))), "pickup_date", "left_anti"
-            )
+            kept = read_fact_version(spark, fact_root, name, batch_id - 1).where(~touched)
             version = kept.unionByName(fresh)
             version.write.mode("overwrite").parquet(f"{fact_root}/{name}/v={batch_id}")
 
@@ -225,7 +194,7 @@ def current_revenue_fact(spark: SparkSession, fact_root: str, feed_names: list[s
 
 
 def start_revenue_fact(landed: DataFrame, feed: Feed, sink, checkpoint: str):
-    return _start_winners(landed, feed, sink(feed.name), checkpoint)
+    return _start_changes(landed, sink(feed.name), checkpoint)
 
 
 # Alerts and windows ------------------------------------------------------
