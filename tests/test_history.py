@@ -14,7 +14,7 @@ from tests.fixtures import GOLDEN_ZONES, LOAD1, write_tables, yellow_row
 from tripmart.feeds import YELLOW
 from tripmart.operators import history as versions
 from tripmart.operators import labels, linkage, summaries
-from tripmart.plans import analytics, history
+from tripmart.plans import analytics, history, reports
 from tripmart.plans import history_sql as H
 from tripmart.plans.tables import TripTables
 
@@ -138,6 +138,12 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert len(expected) > 100 and sorted(map(str, got)) == sorted(map(str, expected))
 
 
+def test_near_duplicates_clean_and_count_their_trips_at_most_twice(spark, sf001):
+    """Each side of the comparison may count the records; a third time would shuffle all trips again."""
+    plan = linkage.near_duplicates(reports.consolidated_trips(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2
+
+
 def test_merged_summaries_stay_within_their_errors(spark, sf01):
     trips = TripTables(spark, sf01).consolidated().select("taxi_type", "pickup_ts", "pu_location_id", "do_location_id", "total_amount").cache()
     found = {(r.taxi_type, r.month_start): r for r in history.daily_sketch_store(spark, sf01).collect()}

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.feeds import TRIP_KEY, Feed
 
 MAX_SECONDS = 60
 MAX_MILES = 0.105
+#: Length of a block of time in which trips meet, in multiples of the tolerance.
+BLOCK = 5
 
 #: What tells two records of a ride apart, in the order that names the first of a pair.
 _RECORD = ("pickup_ts", "dropoff_ts", "taxi_type", "vendor_id", "trip_distance")
@@ -49,43 +51,48 @@ def near_duplicates(trips: DataFrame, max_seconds: int = MAX_SECONDS, max_miles:
     Both times differ by at most ``max_seconds``, the distance by less than ``max_miles``.
     The rows are those of comparing every trip with every other, once per unordered pair.
 
-    Trips meet by zones and blocks of ``max_seconds`` of pickup and dropoff time: the earlier
-    trip looks into its own and the next pickup block, and into the dropoff blocks around its
-    own.  So a busy pair of zones is split by the minute.  Equal records are compared once,
-    with their number, and pair with each other too.
+    Trips meet by zones and blocks of pickup and dropoff time, so a busy pair of zones is split
+    by the minute.  The earlier trip looks into every block that its partners may lie in.  Blocks
+    are ``BLOCK`` times as long as the tolerance, so most trips look only into their own.  Equal
+    records are compared once, with their number, and pair with each other too.
     """
     micros = max_seconds * 1_000_000
+
+    def block(time: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_micros(time) + shift) / (BLOCK * micros))
+
     records = (
         trips.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull() & F.col("trip_distance").isNotNull())
         .where((F.abs("trip_distance") < float("inf")) & F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull())
         .groupBy(*_ZONES, *_RECORD)
         .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumns({"_up": F.floor(F.unix_micros("pickup_ts") / micros), "_down": F.floor(F.unix_micros("dropoff_ts") / micros)})
     )
+
     def side(name: str) -> DataFrame:
-        return records.select(*_ZONES, "_up", "_down", *[F.col(c).alias(f"{name}_{c}") for c in (*_RECORD, "copies")])
+        return records.select(*_ZONES, *[F.col(c).alias(f"{name}_{c}") for c in (*_RECORD, "copies")])
 
     looks = (
         side("first")
-        .withColumn("_up", F.explode(F.array("_up", F.col("_up") + 1)))
-        .withColumn("_down", F.explode(F.array(F.col("_down") - 1, "_down", F.col("_down") + 1)))
+        .withColumn("_up", F.explode(F.sequence(block("first_pickup_ts"), block("first_pickup_ts", micros))))
+        .withColumn("_down", F.explode(F.sequence(block("first_dropoff_ts", -micros), block("first_dropoff_ts", micros))))
     )
+    others = side("second").withColumns({"_up": block("second_pickup_ts"), "_down": block("second_dropoff_ts")})
     apart = [F.unix_micros(f"second_{c}") - F.unix_micros(f"first_{c}") for c in ("pickup_ts", "dropoff_ts")]
 
     def order(name: str):
         return F.struct(*[F.col(f"{name}_{c}") for c in _RECORD[:3]], F.col(f"{name}_vendor_id").isNull(), F.col(f"{name}_vendor_id"), F.col(f"{name}_trip_distance"))
 
-    different = (
-        looks.join(side("second"), [*_ZONES, "_up", "_down"])
+    first, second = F.col("first_copies"), F.col("second_copies")
+    # A record also meets itself, once: then its copies pair with each other.
+    pairs = F.when(order("first") < order("second"), first * second).otherwise((first * (first - 1) / 2).cast("bigint"))
+    near = (
+        looks.join(others, [*_ZONES, "_up", "_down"])
         .where((apart[0] <= micros) & (F.abs(apart[1]) <= micros))
         .where(F.abs(F.col("first_trip_distance") - F.col("second_trip_distance")) < max_miles)
-        .where(order("first") < order("second"))
-        .withColumn("_pairs", F.col("first_copies") * F.col("second_copies"))
-    )
-    alike = records.where("copies > 1").select(
-        *_ZONES, *[F.col(c).alias(f"{name}_{c}") for name in ("first", "second") for c in _RECORD], (F.col("copies") * (F.col("copies") - 1) / 2).cast("bigint").alias("_pairs")
+        .where(order("first") <= order("second"))
+        .withColumn("_pairs", pairs)
+        .where("_pairs > 0")
     )
     columns = ("taxi_type", "vendor_id", "pickup_ts", "dropoff_ts", "trip_distance")
     found = [*_ZONES, *[f"{name}_{c}" for name in ("first", "second") for c in columns]]
-    both = different.select(*found, "_pairs").unionByName(alike.select(*found, "_pairs"))
-    return both.withColumn("_pair", F.explode(F.sequence(F.lit(1).cast("bigint"), "_pairs"))).select(*found)
+    return near.withColumn("_pair", F.explode(F.sequence(F.lit(1).cast("bigint"), "_pairs"))).select(*found)
