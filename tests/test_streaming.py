@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.fixtures import LOAD1, LOAD2, yellow_row
 from tripmart.feeds import YELLOW
+from tripmart.session import settings
 from tripmart.streaming import trips as st
 
 
@@ -136,3 +137,13 @@ def test_an_older_delivery_that_arrives_later_replaces_nothing(spark, scratch):
         fact = st.current_revenue_fact(spark, f"{root}/fact", ["yellow"]).collect()
         assert [(r.trip_count, r.total_trip_revenue) for r in fact] == [(1, 7.0)]
     assert not os.path.exists(f"{root}/ckpt/state")
+
+
+def test_window_state_has_no_more_parts_than_cores(spark, scratch):
+    root = os.path.join(scratch, f"parts-{uuid.uuid4().hex[:8]}")
+    cores = spark.sparkContext.defaultParallelism
+    _drop(spark, f"{root}/drop", 1, [yellow_row(1, "2025-01-06 10:00:00", "2025-01-06 10:05:00", 1, 2, 1, 1.0, 5.0, 0.0, 5.0, LOAD1, 1)])
+    with settings(spark, {"spark.sql.shuffle.partitions": str(2 * cores)}):
+        windows = st.hourly_pickup_windows(st.landed_stream(spark, YELLOW, f"{root}/drop/*/*/*.parquet"), YELLOW)
+        _run(st.start_windows(windows, f"{root}/out", f"{root}/ckpt"))
+    assert len([p for p in os.listdir(f"{root}/ckpt/state/0") if p.isdigit()]) == cores

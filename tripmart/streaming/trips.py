@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tripmart.feeds import TRIP_KEY, Feed
 from tripmart.functions import rules, temporal
 from tripmart.operators import facts, refine
+from tripmart.session import settings
 from tripmart.sources import writers
 
 
@@ -259,11 +260,14 @@ def misdated_pickups(landed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def start_windows(windows: DataFrame, path: str, checkpoint: str):
-    return (
-        windows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(path)
-    )
+    """Store the closed windows.
+
+    The state holds one row for each zone and open hour however many trips there are, so it
+    is split by the cluster's cores at most.  Each part costs files in every batch.
+    """
+    spark = windows.sparkSession
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    stored = windows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(parts)}):
+        return stored.trigger(availableNow=True).start(path)
 
