@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tripmart.feeds import YELLOW
-from tripmart.plans import analytics, reports
+from tripmart.plans import analytics, layers, reports
 from tripmart.plans.tables import TripTables
 
 
@@ -26,6 +26,12 @@ def test_demand_aggregates_before_broadcast_zone_joins(spark, sf001):
     assert "PythonEval" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_demand_groups_are_clustered_before_they_get_labels(spark, sf001):
+    t = TripTables(spark, sf001)
+    plan = _plan(layers.clustered_demand(t.consolidated(), t.zone_dim()))
+    assert plan.rfind("BroadcastHashJoin") < plan.find("REBALANCE_PARTITIONS_BY_COL")
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(analytics.approx_distinct_trips_by_zone(spark, sf001))
     assert "fare_amount" not in plan and "tip_amount" not in plan
