@@ -85,6 +85,15 @@ def _store(spark, scratch, rows):
     return layout
 
 
+def test_gold_tables_are_written_without_a_staged_copy(spark, scratch):
+    layout = _store(spark, scratch, [yellow_row(1, "2025-01-05 09:00:00", "2025-01-05 09:05:00", 1, 2, 1, 1.0, 9.0, 0.0, 9.0, LOAD1, 1)])
+    touched = layers.read_gold_trips(spark, layout.gold_trips).select("year", "month", F.to_date("pickup_ts").alias("pickup_date"), F.lit("b").alias("batch"))
+    before = sorted(tuple(r) for r in layers.read_revenue_fact(spark, layout.revenue_fact).collect())
+    incremental.refresh_gold_incremental(spark, layout, touched)
+    assert sorted(tuple(r) for r in layers.read_revenue_fact(spark, layout.revenue_fact).collect()) == before
+    assert not _files(f"{layout.state}/work")
+
+
 def test_invalid_news_touch_nothing_and_a_failed_refresh_is_made_up_for(spark, scratch, monkeypatch):
     first = [yellow_row(1, "2025-01-05 09:00:00", "2025-01-05 09:05:00", 1, 2, 1, 1.0, 9.0, 0.0, 9.0, LOAD1, 1)]
     layout = _store(spark, scratch, first)

@@ -7,10 +7,10 @@ trips: every trip key in the new rows is deleted from silver and its new
 winner inserted back if valid.  A trip whose newer delivery is invalid
 disappears; a still newer valid one brings it back.
 
-Only partitions holding a touched trip are rewritten.  New content is staged
-in the run's work folder first (a table cannot be overwritten while it is
-read), then swapped in with a dynamic partition overwrite; partitions left
-without rows are cleared with a static-partition ``INSERT OVERWRITE``.  A
+Only partitions holding a touched trip are rewritten, with a dynamic partition
+overwrite; partitions left without rows are cleared with a static-partition
+``INSERT OVERWRITE``.  Content derived from the table that it replaces is staged in
+the run's work folder first, since a table cannot be overwritten while it is read.  A
 trip's pickup time is part of its key, so the pickup dates a merge touches
 are exactly the dates whose facts can change.
 
@@ -23,10 +23,11 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripmart.feeds import FEEDS, TRIP_KEY, ZONE_DIM_SCHEMA, Feed
+from tripmart.feeds import FEEDS, TRIP_KEY, TRIP_SORT_KEY, ZONE_DIM_SCHEMA, Feed
 from tripmart.functions import temporal
 from tripmart.operators import combine, facts, refine
 from tripmart.plans import layers
@@ -40,11 +41,30 @@ MERGED_LOADS_SCHEMA = "load_id bigint, feed string, ingestion_ts timestamp"
 
 def key_match(left: DataFrame, right: DataFrame, prefix: str = "_k_"):
     """Null-safe equality on every trip key part (NULL parts are equal)."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in TRIP_KEY])
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in TRIP_SORT_KEY])
 
 
 def trip_keys(df: DataFrame, prefix: str = "_k_") -> DataFrame:
-    return df.select(*[F.col(k).alias(f"{prefix}{k}") for k in TRIP_KEY]).distinct()
+    return df.select(*[F.col(k).alias(f"{prefix}{k}") for k in TRIP_KEY])
+
+
+def in_periods(periods) -> Column:
+    """Whether a row lies in one of these (year, month) file periods.
+
+    As plain values they keep Spark from opening the files of all others.
+    """
+    return reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in sorted(periods)], F.lit(False))
+
+
+def store(df: DataFrame, work: str) -> DataFrame:
+    """Write ``df`` to the work folder and continue from the stored copy, whose unused columns cost nothing."""
+    path = f"{work}/rows-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def partition_values(df: DataFrame, partition_cols: list[str]) -> set[tuple]:
+    return {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
 
 
 def merged_loads(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -59,7 +79,7 @@ def replace_partitions(
     content: DataFrame,
     path: str,
     partition_cols: list[str],
-    affected: DataFrame,
+    affected: set[tuple],
     work: str,
     laid_out: bool = False,
 ) -> None:
@@ -69,26 +89,28 @@ def replace_partitions(
     be derived from the table it replaces.  ``laid_out`` content comes from files of the
     same partitions and needs no shuffle.
     """
-    affected_parts = {tuple(r) for r in affected.select(*partition_cols).distinct().collect()}
     stage = f"{work}/stage-{uuid.uuid4().hex[:12]}"
     writers.append_partitioned(content if laid_out else writers.clustered(content, partition_cols), stage, partition_cols)
     staged = spark.read.schema(content.schema).parquet(stage).select(*content.columns)
-    staged_parts = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
+    filled = partition_values(staged, partition_cols)
     writers.overwrite_partitions_dynamic(staged, path, partition_cols)
-    # Partitions that lost every row: clear them through a static-partition overwrite.
-    emptied = sorted(affected_parts - staged_parts)
+    clear_partitions(spark, content.schema, path, partition_cols, affected - filled)
+
+
+def clear_partitions(spark: SparkSession, schema: StructType, path: str, partition_cols: list[str], emptied: set[tuple]) -> None:
+    """Remove every row of these partitions through static-partition overwrites."""
     if not emptied:
         return
     table = f"tripmart_refresh_{uuid.uuid4().hex[:12]}"
-    data_cols = [f for f in content.schema.fields if f.name not in partition_cols]
-    part_fields = [content.schema[c] for c in partition_cols]
+    data_cols = [f for f in schema.fields if f.name not in partition_cols]
+    part_fields = [schema[c] for c in partition_cols]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_fields)
     spark.sql(
         f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{path}'"
     )
     try:
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for row in emptied:
+        for row in sorted(emptied):
             spec = ", ".join(f"`{c}` = '{v}'" for c, v in zip(partition_cols, row))
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nulls} WHERE false")
     finally:
@@ -121,15 +143,15 @@ def replace_trips(
     )
     touched.write.parquet(touched_path)
     # The stored trips name the partitions, so that silver is joined only once more.
-    affected = spark.read.schema(touched.schema).parquet(touched_path).select("year", "month").distinct()
-    kept = old.join(F.broadcast(affected), ["year", "month"], "left_semi").join(keys, key_match(old, keys), "left_anti")
+    affected = partition_values(spark.read.schema(touched.schema).parquet(touched_path), ["year", "month"])
+    kept = old.where(in_periods(affected)).join(keys, key_match(old, keys), "left_anti")
     content = kept.unionByName(valid_new.select(*feed.conformed_names))
     replace_partitions(spark, content, silver_path, ["year", "month"], affected, work)
 
 
 def merge_feed(spark: SparkSession, feed: Feed, new_rows: DataFrame, silver_path: str, work: str, touched_path: str) -> None:
     """Upsert and delete one feed's silver trips by key from the rows of newer landings."""
-    winners = materialize(refine.keep_latest(refine.conform_trips(new_rows, feed), feed))
+    winners = store(refine.keep_latest(refine.conform_trips(new_rows, feed), feed), work)
     replace_trips(spark, feed, winners, trip_keys(winners), silver_path, work, touched_path)
 
 
@@ -160,7 +182,7 @@ def merge_new_landings(spark: SparkSession, ledger: DataFrame, layout: Layout) -
             continue
         stamps = ledger.where(F.col("load_id").isin([e.load_id for e in entries])).select("ingestion_ts")
         # The file periods prune the scan to the new landings' folders.
-        periods = reduce(lambda a, b: a | b, [(F.col("year") == y) & (F.col("month") == m) for y, m in sorted({(e.year, e.month) for e in entries})])
+        periods = in_periods({(e.year, e.month) for e in entries})
         landed = readers.read_landed_trips(spark, layout.bronze(f), f).where(periods)
         new_rows = landed.join(F.broadcast(stamps), "ingestion_ts").select(*f.landed_schema.fieldNames())
         merge_feed(spark, f, new_rows, layout.silver(f), work, f"{layout.state}/touched/batch={uuid.uuid4().hex}")
@@ -198,25 +220,32 @@ def refresh_gold_incremental(spark: SparkSession, layout: Layout, touched: DataF
     ``touched`` defaults to all pending trips, which then count as used.
     """
     pin_utc(spark)
-    work = f"{layout.state}/work"
-    touched = materialize(pending_trips(spark, layout) if touched is None else touched)
-    months = touched.select("year", "month").distinct()
+    touched = pending_trips(spark, layout) if touched is None else touched
+    # Only where the trips lie matters here, which is far less than the trips themselves.
+    places = materialize(touched.select("year", "month", "pickup_date", "batch").distinct())
+    if places.isEmpty():
+        return
+    months = partition_values(places, ["year", "month"])
     # Trips without a pickup time are never valid, so they touch no fact date.
-    dates = materialize(touched.where(F.col("pickup_date").isNotNull()).select("pickup_date").distinct())
+    dates = places.where(F.col("pickup_date").isNotNull()).select("pickup_date").distinct()
+    touched_dates = partition_values(dates, ["pickup_date"])
 
-    silver = {f: layers.read_silver(spark, f, layout.silver(f)) for f in FEEDS}
-    trips_content = combine.consolidate({f: df.join(months, ["year", "month"], "left_semi") for f, df in silver.items()})
-    replace_partitions(spark, trips_content, layout.gold_trips, ["year", "month"], months, work, laid_out=True)
+    silver = {f: layers.read_silver(spark, f, layout.silver(f)).where(in_periods(months)) for f in FEEDS}
+    trips_content = combine.consolidate(silver)
+    filled = partition_values(trips_content, ["year", "month"])
+    writers.overwrite_partitions_dynamic(trips_content, layout.gold_trips, ["year", "month"])
+    clear_partitions(spark, trips_content.schema, layout.gold_trips, ["year", "month"], months - filled)
 
     trips = layers.read_gold_trips(spark, layout.gold_trips)
     in_dates = trips.join(F.broadcast(dates), temporal.pickup_date() == dates["pickup_date"], "left_semi")
-    revenue = facts.daily_revenue(in_dates)
-    replace_partitions(spark, revenue, layout.revenue_fact, ["pickup_date"], dates, work)
+    revenue = materialize(facts.daily_revenue(in_dates))
+    emptied = touched_dates - partition_values(revenue, ["pickup_date"])
+    writers.overwrite_partitions_dynamic(writers.clustered(revenue, ["pickup_date"]), layout.revenue_fact, ["pickup_date"])
+    clear_partitions(spark, revenue.schema, layout.revenue_fact, ["pickup_date"], emptied)
 
     zones = readers.read_declared(spark, layout.zone_dim, ZONE_DIM_SCHEMA)
-    demand = facts.demand_fact(in_dates, zones)
-    replace_partitions(
-        spark, demand, layout.demand_fact, ["pickup_day"], dates.select(F.col("pickup_date").alias("pickup_day")), work
-    )
-    mark_refreshed(touched.select("batch").distinct(), layout)
+    demand = layers.clustered_demand(in_dates, zones)
+    writers.overwrite_partitions_dynamic(demand, layout.demand_fact, ["pickup_day"])
+    clear_partitions(spark, demand.schema, layout.demand_fact, ["pickup_day"], emptied)
+    mark_refreshed(places.select("batch").distinct(), layout)
 

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.feeds import TRIP_KEY, feed as feed_named
+from tripmart.feeds import TRIP_SORT_KEY, feed as feed_named
 from tripmart.operators import refine
 from tripmart.plans import incremental, layers
 from tripmart.plans.landing import plan_entries, withdrawn_loads
@@ -46,12 +46,12 @@ def withdraw_landing(spark: SparkSession, ledger: DataFrame, layout: Layout, loa
 
     landed = readers.read_landed_trips(spark, layout.bronze(feed), feed)
     gone = refine.conform_trips(landed.where(F.col("ingestion_ts") == stamp), feed)
-    keys = incremental.trip_keys(gone)
+    keys = incremental.trip_keys(gone).distinct()
     others = refine.conform_trips(landed.where(F.col("ingestion_ts") != stamp), feed)
     left = materialize(refine.keep_latest(others.join(keys, incremental.key_match(others, keys), "left_semi"), feed))
     # A trip with a newer delivery keeps it, so nothing changes for it.
     newer = incremental.trip_keys(left.where(F.col("ingestion_ts") > stamp), "_n_")
-    changed = materialize(keys.join(newer, [keys[f"_k_{k}"].eqNullSafe(newer[f"_n_{k}"]) for k in TRIP_KEY], "left_anti"))
+    changed = materialize(keys.join(newer, [keys[f"_k_{k}"].eqNullSafe(newer[f"_n_{k}"]) for k in TRIP_SORT_KEY], "left_anti"))
     if not changed.isEmpty():
         fallback = left.where(F.col("ingestion_ts") < stamp)
         incremental.replace_trips(spark, feed, fallback, changed, layout.silver(feed), work, f"{layout.state}/touched/batch={uuid.uuid4().hex}")
@@ -61,9 +61,8 @@ def withdraw_landing(spark: SparkSession, ledger: DataFrame, layout: Layout, loa
         record = ledger.where(F.col("load_id") == load_id).select("load_id", "feed", "ingestion_ts")
         record.write.mode("append").parquet(f"{layout.state}/withdrawn_loads")
     stored = spark.read.option("mergeSchema", "true").parquet(layout.bronze(feed))
-    periods = stored.where(F.col("ingestion_ts") == stamp).select("year", "month").distinct()
-    if not periods.isEmpty():
-        periods = materialize(periods)
-        rest = stored.join(F.broadcast(periods), ["year", "month"], "left_semi").where(F.col("ingestion_ts") != stamp)
+    periods = incremental.partition_values(stored.where(F.col("ingestion_ts") == stamp), ["year", "month"])
+    if periods:
+        rest = stored.where(incremental.in_periods(periods) & (F.col("ingestion_ts") != stamp))
         incremental.replace_partitions(spark, rest, layout.bronze(feed), ["year", "month"], periods, work, laid_out=True)
     return load_id
