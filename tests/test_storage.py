@@ -6,6 +6,7 @@ import os
 import threading
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,17 @@ def _folder(scratch, name):
     return os.path.join(scratch, f"{name}-{uuid.uuid4().hex[:8]}")
 
 
+def test_partitioned_writes_hold_small_row_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "ROW_GROUP", {"parquet.block.size": "4096"})
+    rows = spark.range(0, 20000, 1, 1).select("id", F.lit(2025).alias("year"), F.lit(1).alias("month"))
+    for name, write in (("a", writers.append_partitioned), ("o", lambda df, path: writers.overwrite_partitioned(df, path, ("year", "month")))):
+        path = _folder(scratch, name)
+        write(rows, path)
+        files = [os.path.join(d, n) for d, _, names in os.walk(path) for n in names if n.endswith(".parquet")]
+        assert all(pq.ParquetFile(f).metadata.num_row_groups > 1 for f in files)
+        assert spark.read.parquet(path).count() == 20000
+
+
 def test_append_doubles_and_overwrite_removes_stale_partitions(spark, scratch):
     path = _folder(scratch, "t")
     a = spark.createDataFrame([(1, 2024, 10), (2, 2024, 11)], "v int, year int, month int")
