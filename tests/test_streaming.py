@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -88,6 +89,16 @@ def test_a_file_without_a_ledger_entry_waits_for_it(spark, scratch):
     assert spark.read.parquet(f"{root}/landed").count() == 2
 
 
+def test_landing_holds_small_row_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(st.writers, "ROW_GROUP", {"parquet.block.size": "4096"})
+    root = os.path.join(scratch, f"groups-{uuid.uuid4().hex[:8]}")
+    _drop(spark, f"{root}/drop", 1, [yellow_row(1, "2025-01-06 10:00:00", "2025-01-06 10:05:00", 1, 2, 1, 1.0, float(i), 0.0, i + 0.5, LOAD1, 1) for i in range(20000)])
+    ledger = spark.createDataFrame([(1, LOAD1, 2025, 1)], "load_id bigint, ingestion_ts timestamp, year int, month int")
+    _run(st.start_landing(st.landing_stream(spark, YELLOW, f"{root}/drop/*/*/*.parquet", ledger), f"{root}/landed", f"{root}/ckpt"))
+    files = [os.path.join(d, n) for d, _, names in os.walk(f"{root}/landed") for n in names if n.endswith(".parquet")]
+    assert files and all(pq.ParquetFile(f).metadata.num_row_groups > 1 for f in files)
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_misdated_pickups_move_no_watermark(spark, scratch, files):
     """Every file holds a test trip dated after its month; no month's own trips may be lost for it."""

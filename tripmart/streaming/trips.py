@@ -52,13 +52,9 @@ def landing_stream(
 
 def start_landing(stream: DataFrame, bronze_path: str, checkpoint: str):
     """Append arriving rows to the landed table through the exactly-once Parquet sink."""
-    return (
-        stream.writeStream.format("parquet")
-        .partitionBy("year", "month")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(bronze_path)
-    )
+    stored = stream.writeStream.format("parquet").partitionBy("year", "month")
+    with writers.open_files(stream.sparkSession):
+        return stored.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(bronze_path)
 
 
 def landed_stream(
