@@ -20,7 +20,7 @@ from tripmart.operators import refine
 from tripmart.plans import incremental, layers
 from tripmart.plans.landing import plan_entries, withdrawn_loads
 from tripmart.plans.layers import Layout
-from tripmart.session import materialize, pin_utc
+from tripmart.session import pin_utc
 from tripmart.sources import readers
 
 
@@ -46,12 +46,12 @@ def withdraw_landing(spark: SparkSession, ledger: DataFrame, layout: Layout, loa
 
     landed = readers.read_landed_trips(spark, layout.bronze(feed), feed)
     gone = refine.conform_trips(landed.where(F.col("ingestion_ts") == stamp), feed)
-    keys = incremental.trip_keys(gone).distinct()
+    keys = incremental.store(incremental.trip_keys(gone).distinct(), work)
     others = refine.conform_trips(landed.where(F.col("ingestion_ts") != stamp), feed)
-    left = materialize(refine.keep_latest(others.join(keys, incremental.key_match(others, keys), "left_semi"), feed))
+    left = incremental.store(refine.keep_latest(others.join(keys, incremental.key_match(others, keys), "left_semi"), feed), work)
     # A trip with a newer delivery keeps it, so nothing changes for it.
     newer = incremental.trip_keys(left.where(F.col("ingestion_ts") > stamp), "_n_")
-    changed = materialize(keys.join(newer, [keys[f"_k_{k}"].eqNullSafe(newer[f"_n_{k}"]) for k in TRIP_SORT_KEY], "left_anti"))
+    changed = incremental.store(keys.join(newer, [keys[f"_k_{k}"].eqNullSafe(newer[f"_n_{k}"]) for k in TRIP_SORT_KEY], "left_anti"), work)
     if not changed.isEmpty():
         fallback = left.where(F.col("ingestion_ts") < stamp)
         incremental.replace_trips(spark, feed, fallback, changed, layout.silver(feed), work, f"{layout.state}/touched/batch={uuid.uuid4().hex}")
