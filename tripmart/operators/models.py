@@ -1,22 +1,22 @@
 """Learned models over trips: duration and fare regressors, demand clusters, a demand forecast.
 
-Training uses Spark ML estimators, which scan the data in distributed passes;
-only fitted parameters live on the driver.  Accuracy is reported on a later,
+Training scans the data in distributed passes; only fitted parameters and sums
+of fixed size live on the driver.  Accuracy is reported on a later,
 held-out month against the simplest baseline (the training mean).
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import temporal
+from tripmart.operators import boosting
 from tripmart.session import materialize
 
 
@@ -36,7 +36,6 @@ def regression_report(
     cutoff,
     max_iter: int = 40,
     max_depth: int = 6,
-    seed: int = 7,
 ) -> DataFrame:
     """Fit gradient-boosted trees on the training month(s), score the test month.
 
@@ -46,7 +45,7 @@ def regression_report(
     spark = usable.sparkSession
     # Only what the model needs is stored, once, and both parts are read from it.
     data = materialize(usable.select("taxi_type", "pickup_ts", F.col(label).cast("double").alias("label"), *numeric_features))
-    train, test = split_by_month(data, cutoff)
+    train, test = split_by_month(boosting.gathered(data), cutoff)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
     n_train, mean = stats["n"], stats["mean"]
     n_test = test.count()
@@ -55,23 +54,17 @@ def regression_report(
             [(n_train, n_test, None, None, None)],
             "train_rows bigint, test_rows bigint, baseline_rmse double, model_rmse double, r2 double",
         )
-    indexer = StringIndexer(inputCol="taxi_type", outputCol="taxi_type_idx", handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=["taxi_type_idx", *numeric_features], outputCol="features", handleInvalid="keep"
-    )
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed, maxBins=300)
-    model = Pipeline(stages=[indexer, assembler, gbt]).fit(train)
-    scored = model.transform(test)
-    errs = scored.agg(
-        F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2)).alias("baseline_rmse"),
-        F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("model_rmse"),
-    )
-    return errs.select(
+    # The trees take the feed as a number; a feed without training rows gets one of its own.
+    feeds = StringIndexer(inputCol="taxi_type", outputCol="taxi_type_idx", handleInvalid="keep").fit(train)
+    features = ["taxi_type_idx", *numeric_features]
+    model = boosting.fit(feeds.transform(train), features, "label", max_iter, max_depth, max_bins=300)
+    model_rmse = math.sqrt(model.squared_error(feeds.transform(test), "label") / n_test)
+    return test.agg(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2)).alias("baseline_rmse")).select(
         F.lit(n_train).cast("bigint").alias("train_rows"),
         F.lit(n_test).cast("bigint").alias("test_rows"),
         "baseline_rmse",
-        "model_rmse",
-        (F.lit(1.0) - F.col("model_rmse") ** 2 / F.col("baseline_rmse") ** 2).alias("r2"),
+        F.lit(model_rmse).alias("model_rmse"),
+        (F.lit(1.0) - F.lit(model_rmse) ** 2 / F.col("baseline_rmse") ** 2).alias("r2"),
     )
 
 
