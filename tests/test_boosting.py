@@ -45,3 +45,20 @@ def test_training_does_not_start_a_task_for_every_small_partition(spark):
     tracker = spark.sparkContext.statusTracker()
     stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
     assert sum(i.numTasks for s in stages if (i := tracker.getStageInfo(s))) < 8 * 150
+
+
+def test_fares_of_a_feed_without_training_rows_are_scored(spark):
+    def trips(feed, start):
+        return spark.range(600).select(
+            F.lit(feed).alias("taxi_type"),
+            (F.lit(start) + F.make_interval(mins=F.col("id"))).alias("pickup_ts"),
+            *[F.lit(None).cast("int").alias(c) for c in ("ratecode_id", "pu_location_id", "do_location_id")],
+            (F.col("id") % 30 + 1.0).alias("trip_distance"),
+            F.lit(600).alias("trip_duration_seconds"),
+            (F.col("id") % 30 * 2 + 5.0).alias("fare_amount"),
+        )
+
+    both = trips("yellow", datetime(2025, 2, 1)).unionByName(trips("green", datetime(2025, 3, 1)))
+    r = models.fare_model_report(both).first()
+    assert (r.train_rows, r.test_rows) == (600, 600)
+    assert r.model_rmse < 0.05 * r.baseline_rmse
